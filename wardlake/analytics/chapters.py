@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import year_label
 from wardlake.functions.text import sorted_set
+from wardlake.operators.grouping import aggregate_per_id
 
 UNMAPPED = "Unmapped"
 
@@ -18,6 +19,12 @@ def code_prefix(code: Column) -> Column:
     return F.regexp_substr(bare, F.lit(r"^[A-Z]\d\d"))
 
 
+def with_lettered_ends_closed(chapters: DataFrame) -> DataFrame:
+    """Make a range such as O00-O9A, which otherwise matches nothing, end at O99."""
+    closed = F.regexp_replace("code_range", r"(?<=-[A-Z]\d)[A-Z]$", "9")
+    return chapters.withColumn("code_range", closed)
+
+
 def with_chapters(diagnoses: DataFrame, chapters: DataFrame) -> DataFrame:
     """Add ``code_prefix``, whether a range holds it (``is_mapped``) and the ``chapter_name``."""
     # There are 26 * 100 prefixes, which bounds the broadcast whatever the lookup holds.
@@ -48,7 +55,7 @@ def with_frequency_rank(counts: DataFrame) -> DataFrame:
 
 def chapters_per_patient(mapped: DataFrame) -> DataFrame:
     """Each patient's distinct chapters, sorted."""
-    return mapped.groupBy("patient_id").agg(sorted_set("chapter_name").alias("chapter_names"))
+    return aggregate_per_id(mapped, "patient_id", sorted_set("chapter_name").alias("chapter_names"))
 
 
 def comorbidity_pairs(mapped: DataFrame) -> DataFrame:
@@ -57,15 +64,12 @@ def comorbidity_pairs(mapped: DataFrame) -> DataFrame:
     Patients are first counted per distinct set of chapters. Pairs are formed within those sets,
     whose size the chapter lookup bounds, and so does the table that the windows run over.
     """
-    chapter_sets = (
-        chapters_per_patient(mapped.where(f"patient_id IS NOT NULL AND chapter_name != '{UNMAPPED}'"))
-        .groupBy("chapter_names")
-        .count()
-    )
+    usable = mapped.where(f"patient_id IS NOT NULL AND chapter_name != '{UNMAPPED}'")
+    chapter_sets = chapters_per_patient(usable).groupBy(F.expr("chapter_names AS names")).count()
     # A chapter paired with itself counts its patients, and a set's first pair counts the set.
     together = (
-        chapter_sets.selectExpr("*", "posexplode(chapter_names) AS (i, chapter_a)")
-        .selectExpr("*", "posexplode(slice(chapter_names, i + 1, size(chapter_names))) AS (j, chapter_b)")
+        chapter_sets.selectExpr("*", "posexplode(names) AS (i, chapter_a)")
+        .selectExpr("*", "posexplode(slice(names, i + 1, size(names))) AS (j, chapter_b)")
         .groupBy("chapter_a", "chapter_b")
         .agg(
             F.expr("sum(count) AS patient_count"),

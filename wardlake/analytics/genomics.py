@@ -1,13 +1,12 @@
 """Variant calls: their significance, their quality, and how thresholds change what is kept."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE
+from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE, ReliableCallRule
 from wardlake.operators.joins import broadcast_if_small
 
 # Classifications, spelled exactly.
@@ -65,13 +64,12 @@ def threshold_sweep(
     ``calls`` holds each call once, reliable or not. All settings are counted in one pass, and only
     the few calls that could put a patient at risk are grouped by patient.
     """
-    settings = list(enumerate(product(depths, bands)))
     tracked = broadcast_if_small(genes.selectExpr("gene", "true AS is_tracked").distinct())
     pathogenic = is_classified_pathogenic()
     per_patient, totals = [], []
-    for n, (depth, (low, high)) in settings:
-        rule = replace(
-            DEFAULT_CALL_RULE, read_depth_min=depth, allele_frequency_min=low, allele_frequency_max=high
+    for n, (depth, (low, high)) in enumerate(product(depths, bands)):
+        rule = ReliableCallRule(
+            read_depth_min=depth, allele_frequency_min=low, allele_frequency_max=high
         )
         passes = rule.meets_thresholds()
         per_patient.append(F.count_if(passes).alias(f"reliable_{n}"))

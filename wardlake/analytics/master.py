@@ -5,20 +5,31 @@ here combines on the map side: a patient with a third of all rows sends one row
 collected sets are bounded by the vocabulary of sites, tests, codes, drugs and genes.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.analytics.genomics import is_classified_pathogenic
 from wardlake.cleaning.recipes import PATIENT_COLUMNS
 from wardlake.functions.text import joined_set
+from wardlake.operators.grouping import aggregate_per_id
 from wardlake.operators.joins import union_all
 
-COVERAGE_FLAGS = ("has_demographics", "has_labs", "has_diagnoses", "has_medications", "has_variants")
+COVERAGE_FLAGS = (
+    "has_demographics",
+    "has_labs",
+    "has_diagnoses",
+    "has_medications",
+    "has_variants",
+)
 
 
 def summarize_labs(lab_results: DataFrame) -> DataFrame:
     """Per patient: results, distinct tests, mean value over all tests, latest date and sites."""
-    return lab_results.groupBy("patient_id").agg(
+    return aggregate_per_id(
+        lab_results,
+        "patient_id",
         F.expr("count(lab_result_id) AS lab_result_count"),
         F.expr("bigint(size(collect_set(test_name))) AS distinct_lab_tests"),
         F.expr("avg(test_value) AS avg_lab_value"),
@@ -29,7 +40,9 @@ def summarize_labs(lab_results: DataFrame) -> DataFrame:
 
 def summarize_diagnoses(diagnoses: DataFrame) -> DataFrame:
     """Per patient: diagnoses, primary diagnoses, latest date and codes."""
-    return diagnoses.groupBy("patient_id").agg(
+    return aggregate_per_id(
+        diagnoses,
+        "patient_id",
         F.expr("count(diagnosis_id) AS diagnosis_count"),
         F.expr("count_if(is_primary) AS primary_diagnosis_count"),
         F.expr("max(diagnosis_date) AS latest_diagnosis_date"),
@@ -39,7 +52,9 @@ def summarize_diagnoses(diagnoses: DataFrame) -> DataFrame:
 
 def summarize_medications(medications: DataFrame) -> DataFrame:
     """Per patient: prescriptions, active prescriptions, latest start and drug names."""
-    return medications.groupBy("patient_id").agg(
+    return aggregate_per_id(
+        medications,
+        "patient_id",
         F.expr("count(medication_id) AS medication_count"),
         F.expr("count_if(status = 'active') AS active_medication_count"),
         F.expr("max(start_date) AS latest_medication_start_date"),
@@ -49,7 +64,9 @@ def summarize_medications(medications: DataFrame) -> DataFrame:
 
 def summarize_variants(variants: DataFrame) -> DataFrame:
     """Per patient: reliable calls, pathogenic calls, latest sample and genes."""
-    return variants.groupBy("patient_id").agg(
+    return aggregate_per_id(
+        variants,
+        "patient_id",
         F.expr("count(variant_id) AS reliable_variant_count"),
         F.count_if(is_classified_pathogenic()).alias("pathogenic_variant_count"),
         F.expr("max(sample_date) AS latest_genomics_sample_date"),
@@ -67,7 +84,7 @@ def build_master(
     """One row for every patient that any table names; a source without them leaves nulls.
 
     The five parts hold a patient at most once each and share no column but the id. Stacking them
-    and grouping once therefore equals four full outer joins, with one shuffle at most.
+    and grouping once therefore equals four full outer joins, in a single shuffle.
     """
     parts = union_all(
         [
@@ -79,12 +96,9 @@ def build_master(
         ]
     )
     filled = (f"any_value({name}, true) AS {name}" for name in parts.columns[1:])
-    return (
-        parts.where("patient_id IS NOT NULL")
-        .groupBy("patient_id")
-        .agg(*map(F.expr, filled))
-        .withColumn("has_patient_demographics", F.expr("source_dataset IS NOT NULL"))
-    )
+    identified = parts.where("patient_id IS NOT NULL")
+    master = aggregate_per_id(identified, "patient_id", *map(F.expr, filled))
+    return master.withColumn("has_patient_demographics", F.expr("source_dataset IS NOT NULL"))
 
 
 def source_coverage(
@@ -107,3 +121,29 @@ def source_coverage(
         .groupBy(*map(F.expr, flags))
         .agg(F.expr("count(*) AS patient_count"))
     )
+
+
+def unlinked_records(patients: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named table that has rows: those without a patient id, and those of unregistered ids.
+
+    The master leaves the first kind out, and shows the second without demographics.
+    """
+    per_patient = (
+        union_all(
+            rows.select(F.lit(name).alias("table_name"), "patient_id")
+            for name, rows in records.items()
+        )
+        .groupBy("table_name", "patient_id")
+        .count()
+    )
+    return (
+        per_patient.join(patients.selectExpr("patient_id", "true AS known"), "patient_id", "left")
+        .withColumn("unregistered", F.expr("patient_id IS NOT NULL AND known IS NULL"))
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("sum(IF(patient_id IS NULL, count, 0)) AS rows_without_patient"),
+            F.expr("sum(IF(unregistered, count, 0)) AS rows_of_unregistered"),
+            F.expr("count_if(unregistered) AS unregistered_patients"),
+        )
+    )

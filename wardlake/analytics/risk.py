@@ -11,6 +11,7 @@ from wardlake.analytics.genomics import is_classified_pathogenic
 from wardlake.analytics.labs import with_limits
 from wardlake.functions.text import sorted_set
 from wardlake.operators.dedup import first_per_key
+from wardlake.operators.grouping import aggregate_per_id
 from wardlake.operators.joins import broadcast_if_small, join_skewed, union_all
 from wardlake.storage.scratch import materialize
 
@@ -42,14 +43,12 @@ def diabetes_cohort(lab_results: DataFrame, lab_ranges: DataFrame) -> DataFrame:
 
 def oncology_cohort(variants: DataFrame, genes: DataFrame) -> DataFrame:
     """Patients with a pathogenic call in a tracked gene, with those genes and their cancers."""
-    return (
-        _risk_variants(variants, genes)
-        .groupBy("patient_id")
-        .agg(
-            sorted_set("gene").alias("pathogenic_genes"),
-            F.expr("count(variant_id) AS variant_count"),
-            F.expr("sort_array(array_distinct(flatten(collect_set(cancers)))) AS associated_cancers"),
-        )
+    return aggregate_per_id(
+        _risk_variants(variants, genes),
+        "patient_id",
+        sorted_set("gene").alias("pathogenic_genes"),
+        F.expr("count(variant_id) AS variant_count"),
+        F.expr("sort_array(array_distinct(flatten(collect_set(cancers)))) AS associated_cancers"),
     )
 
 
@@ -133,5 +132,5 @@ def _risk_variants(variants: DataFrame, genes: DataFrame) -> DataFrame:
     tracked = first_per_key(genes, "gene", [F.desc("row_seq")]).selectExpr(
         "gene", "array_distinct(array_compact(associated_cancers)) AS cancers"
     )
-    pathogenic = variants.where(is_classified_pathogenic()).select("variant_id", "patient_id", "gene")
-    return pathogenic.join(broadcast_if_small(tracked), "gene")
+    calls = variants.where(is_classified_pathogenic()).select("variant_id", "patient_id", "gene")
+    return calls.join(broadcast_if_small(tracked), "gene")

@@ -45,15 +45,13 @@ _READINGS = """
 
 # A two-digit year is the latest such year that lies at most one year after the delivery.
 _FULL_YEAR = """
-    IF(length(parts[0]) = 2,
-       string(year(received_at) + 1 - pmod(year(received_at) + 1 - int(parts[0]), 100)), parts[0])"""
-
-_TIME_OF_DAY = """
-    CASE WHEN _clock[0] = '' THEN ''
-         WHEN _clock[3] = '' THEN ' ' || _clock[0] || ':' || _clock[1] || _clock[2]
-         ELSE ' ' || (int(_clock[0]) % 12 + IF(_clock[3] = 'p', 12, 0)) || ':' || _clock[1] || _clock[2]
+    CASE WHEN length(parts[0]) != 2 THEN parts[0]
+         ELSE string(year(received_at) + 1 - pmod(year(received_at) + 1 - int(parts[0]), 100))
     END"""
 
+_HOUR = "IF(_clock[3] = '', int(_clock[0]), int(_clock[0]) % 12 + IF(_clock[3] = 'p', 12, 0))"
+_TIME_OF_DAY = f"IF(_clock[0] = '', '', ' ' || {_HOUR} || ':' || _clock[1] || _clock[2])"
+
 
 def recover_dates(cells: DataFrame) -> DataFrame:
     """Read ``date_text``, given ``day_first`` and the row's ``received_at``.

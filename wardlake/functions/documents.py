@@ -9,11 +9,7 @@ _CSV_FIELD = r'(?:"(?:[^"]+|"")*+")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _CSV_RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 # Spark's JSON parser is lenient by default; a delivered document has to be standard JSON.
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def csv_records(content: Column) -> Column:
@@ -38,25 +34,50 @@ def csv_fields(record: Column) -> Column:
 
 
 def json_elements(content: Column) -> Column:
-    """The elements of a JSON array, each as text; null unless the whole cell is a valid array."""
-    return _whole_json(content, "array<string>")
+    """The elements of a JSON array: the text of each that is an object, null for the others.
+
+    The result is null unless the whole cell is a valid array.
+    """
+
+    def elements(document: Column) -> Column:
+        return F.from_json(document, "array<string>")
+
+    objects = F.zip_with(elements(content), elements(_strings_indented(content)), _if_object)
+    return F.when(_is_json(content), objects)
 
 
 def json_members(content: Column) -> Column:
     """The (key, value) pairs of a JSON object in document order, repeated names included.
 
-    Values are text. The result is null unless the whole cell is a valid object.
+    Values are as in ``json_elements``. The result is null unless the whole cell is a valid object.
     """
-    return F.map_entries(_whole_json(content, "map<string, string>"))
-
-
-def _whole_json(content: Column, data_type: str) -> Column:
-    # from_json stops after the first value and salvages parts of a broken one. Inside an
-    # envelope, trailing text and broken parts both show up as a rejected record.
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), content, F.lit(',"closed":true}')),
-        f"body {data_type}, closed boolean, rejected string",
-        _STRICT_JSON,
-    )
-    intact = F.filter(F.array(envelope), lambda parsed: parsed.closed & parsed.rejected.isNull())
-    return F.get(intact, 0).body
+
+    def members(document: Column) -> Column:
+        return F.map_entries(F.from_json(document, "map<string, string>"))
+
+    def entry(member: Column, indented: Column) -> Column:
+        value = _if_object(member.value, indented.value)
+        return F.struct(member.key.alias("key"), value.alias("value"))
+
+    entries = F.zip_with(members(content), members(_strings_indented(content)), entry)
+    return F.when(_is_json(content), entries)
+
+
+def _is_json(content: Column) -> Column:
+    """Whether a cell is exactly one JSON value.
+
+    from_json ignores what follows the first value. So the cell is parsed as the first element of
+    an array, and is whole if the only other element is the seal that was put after it.
+    """
+    seal = F.xxhash64(content).cast("string")
+    sealed = F.concat(F.lit("["), content, F.lit(',"'), seal, F.lit('"]'))
+    return F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2) == F.array(seal)
+
+
+def _strings_indented(content: Column) -> Column:
+    """The same document with a space at the start of each string, so none can pass as an object."""
+    return F.replace(content, F.lit('"'), F.lit('" '))
+
+
+def _if_object(value: Column, indented: Column) -> Column:
+    return F.when(indented.startswith("{"), value)

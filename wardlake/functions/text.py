@@ -24,15 +24,19 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 LIST_SEPARATOR = " | "
 
 
-def normalized_text(column: str) -> Column:
+def normalized_text(column: str, *, repair_first: bool = False) -> Column:
     """Clean a text cell: NFKC, trim, repair mojibake, collapse white space, null the null words.
 
     Most cells are clean already. They are recognized by one scan and skip the other steps.
+
+    NFKC garbles some mojibake, such as that of 'ü', beyond repair. ``repair_first`` tries a repair
+    before NFKC as well; it is off by default because it changes which names compare equal.
     """
     cell = quoted(column)
+    trimmed = _trimmed_nfkc(_repaired(cell) if repair_first else cell)
     collapsed = f"regexp_replace({_repaired('t')}, r'{_WHITE_SPACE_RUN}', ' ')"
     # A lambda over a one-element array names an intermediate value, so it is computed once.
-    tidied = f"transform(array({_trimmed_nfkc(cell)}), t -> {collapsed})"
+    tidied = f"transform(array({trimmed}), t -> {collapsed})"
     return F.expr(f"""
         CASE WHEN startswith({cell}, ' ') OR endswith({cell}, ' ') OR contains({cell}, '  ')
                   OR NOT {cell} RLIKE r'{_STABLE_TEXT}'

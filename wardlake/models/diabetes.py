@@ -9,6 +9,7 @@ from wardlake.analytics.chapters import code_prefix
 from wardlake.analytics.labs import with_limits
 from wardlake.analytics.risk import DIABETES_TESTS, signals_diabetes
 from wardlake.models.classifier import TRAIN, score_rows
+from wardlake.operators.grouping import aggregate_per_id
 from wardlake.operators.joins import union_all
 
 # Patients admitted from this day on are held out, which tests the model on later patients.
@@ -33,17 +34,19 @@ def predict_risk(
     Features are sex, decade of birth, diagnosis code prefixes, drugs, and where the patient's mean
     of each other test lies relative to its normal range.
     """
+    code = F.concat(F.lit("code "), code_prefix(F.col("icd10_code")))
     facts = union_all(
         [
             _lab_facts(lab_results, lab_ranges),
-            diagnoses.select(
-                "patient_id", F.concat(F.lit("code "), code_prefix(F.col("icd10_code"))).alias("feature")
-            ),
+            diagnoses.select("patient_id", code.alias("feature")),
             medications.selectExpr("patient_id", "'drug ' || lower(medication_name) AS feature"),
         ]
     )
-    histories = facts.groupBy("patient_id").agg(
-        F.expr("collect_set(feature) AS history"), F.expr("bool_or(triggers) AS triggers")
+    histories = aggregate_per_id(
+        facts,
+        "patient_id",
+        F.expr("collect_set(feature) AS history"),
+        F.expr("bool_or(triggers) AS triggers"),
     )
     examples = patients.join(histories, "patient_id", "left").selectExpr(
         "patient_id",

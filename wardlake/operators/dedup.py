@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import quoted
+from wardlake.operators.grouping import aggregate_per_id, hash_first
 from wardlake.operators.joins import match_key
 
 # Added by ``DuplicateRule.survivors_with``: how many copies a survivor stands for.
@@ -35,7 +36,8 @@ def first_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[Col
     Spark plans this filter as a group limit on both sides of the shuffle, and still prunes the
     columns that no later step uses.
     """
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    keys = [key] if isinstance(key, str) else key
+    rank = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
@@ -70,7 +72,9 @@ class DuplicateRule:
         """
         records = rows.drop(*summed)
         payload = F.struct(*(quoted(name) for name in records.columns if name != self.key))
-        merged = rows.groupBy(self.key).agg(
+        merged = aggregate_per_id(
+            rows,
+            self.key,
             F.min_by(payload, self.precedence(records)).alias("_best"),
             F.count("*").alias(COPIES),
             *(F.sum(name).alias(name) for name in summed),

@@ -43,11 +43,12 @@ def describe(
     ranked = ranges.join(_range_offsets(ranges, groups), [*groups, "range_no"]).withColumn(
         "values_up_to", F.col("values_before_range") + F.sum("weight").over(inside_range)
     )
+    variance = "sum(weight * pow(value - mean, 2)) / greatest(sum(weight) - 1, 1)"
     return ranked.groupBy(*groups).agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr("sum(weight) AS value_count"),
         F.expr("max(mean) AS mean"),
-        F.expr("sqrt(sum(weight * pow(value - mean, 2)) / greatest(sum(weight) - 1, 1)) AS std_dev"),
+        F.expr(f"sqrt({variance}) AS std_dev"),
         *(_quantile(p).alias(name) for name, p in quantiles.items()),
     )
 
@@ -58,10 +59,11 @@ def _range_offsets(ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
         F.expr("sum(weight) AS size"), F.expr("sum(weight * value) AS total")
     )
     group = Window.partitionBy(*groups)
+    running_size = F.sum("size").over(group.orderBy("range_no"))
     return totals.select(
         *groups,
         "range_no",
-        (F.sum("size").over(group.orderBy("range_no")) - F.col("size")).alias("values_before_range"),
+        (running_size - F.col("size")).alias("values_before_range"),
         F.sum("size").over(group).alias("group_size"),
         F.try_divide(F.sum("total").over(group), F.sum("size").over(group)).alias("mean"),
     )

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from wardlake.operators.joins import join_skewed, union_all
 from wardlake.storage.scratch import materialize
 
+# Three jumps make walks four times as long per stored pass. They share one shuffle of the walks.
+_JUMPS_PER_PASS = 3
+
 
 def link_to_least(members: DataFrame) -> DataFrame:
     """Edges (``node``, ``lesser``) from each ``node`` of a ``block`` to the block's least node.
@@ -42,25 +45,19 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
     """Follow (``node``, ``parent``) links, one per node, to a node that has none.
 
     Returns ``node``, ``root`` and ``depth``; the last two are null if the walk never ends. Each
-    pass doubles the steps taken. While some walk can end, the shortest such walk ends in the next
-    pass, so a pass that ends none proves that only loops are left.
+    pass strings several walks of the pass before together, and finished walks aren't written again.
+    While some walk can end, the shortest such walk ends in the next pass, so a pass that ends none
+    proves that only loops are left.
     """
     walking = materialize(
         links.selectExpr("node", "parent AS reached", "1L AS depth", "false AS ended")
     )
     ended = []
     while True:
-        onward = union_all([walking, *ended]).selectExpr(
-            "node AS reached", "reached AS next", "depth AS further", "ended AS ends"
-        )
-        walks = materialize(
-            join_skewed(walking, onward, "reached", "left").selectExpr(
-                "node",
-                "coalesce(next, reached) AS reached",
-                "depth + coalesce(further, 0) AS depth",
-                "coalesce(ends, true) AS ended",
-            )
-        )
+        known = union_all([walking, *ended])
+        for _ in range(_JUMPS_PER_PASS):
+            walking = _jump(walking, known)
+        walks = materialize(walking)
         ended.append(walks.where("ended"))
         walking = walks.where("NOT ended")
         if not walks.selectExpr("bool_or(ended) AND NOT bool_and(ended)").first()[0]:
@@ -68,6 +65,19 @@ def trace_to_roots(links: DataFrame) -> DataFrame:
             return union_all([rooted, walking.select("node")])
 
 
+def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
+    """Extend each walk by the known walk from the node it has reached; a root has none."""
+    onward = known.selectExpr(
+        "node AS reached", "reached AS next", "depth AS further", "ended AS ends"
+    )
+    return join_skewed(walks, onward, "reached", "left").selectExpr(
+        "node",
+        "coalesce(next, reached) AS reached",
+        "depth + coalesce(further, 0) AS depth",
+        "coalesce(ends, true) AS ended",
+    )
+
+
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.expr("min(lesser) AS least"))
 

@@ -21,16 +21,18 @@ def frequent_keys(rows: DataFrame, keys: Sequence[str], share: float) -> DataFra
     """
     tracked = math.ceil(16 / share)
     most_results = math.ceil(2 / share)
-    items = rows.select(F.to_json(F.struct(*keys)).alias("item"), F.spark_partition_id().alias("task"))
+    items = rows.select(
+        F.to_json(F.struct(*keys)).alias("item"), F.spark_partition_id().alias("task")
+    )
     sketches = items.groupBy(F.col("task") % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty input, which has no sketch to read.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total")
     )
     return (
-        merged.where("total > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_results}))", "total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_results}))", "total")
         .where(f"count >= {0.75 * share}D * total")
         .withColumn("key", F.from_json("item", rows.select(*keys).schema))
         .selectExpr("key.*", "count AS approx_count")

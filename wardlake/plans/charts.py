@@ -97,7 +97,7 @@ def chart_data_export(
 ) -> DataFrame:
     """Run ``export_charts``, first making the refined tables and the summary if they are absent."""
     lake = Lake.at(spark, lake_dir)
-    inputs = [lake.consumption(FIGURES_TABLE), *map(lake.refined, (PATIENT_MASTER, LAB_RESULTS, VARIANTS))]
-    if not all(table.is_complete() for table in inputs):
+    refined = map(lake.refined, (PATIENT_MASTER, LAB_RESULTS, VARIANTS))
+    if not all(table.is_complete() for table in (*refined, lake.consumption(FIGURES_TABLE))):
         analytics_summary(spark, source_dir, lake.root, as_of)
     return export_charts(spark, lake.root, as_of)

@@ -57,7 +57,8 @@ def raw_file_manifest(
 
     This manifest grows with the deliveries, so it is a table sorted by path and not a document.
     """
-    manifest = Table(spark, Lake.at(spark, lake_dir).path("quality", "delivery_manifest"), ("file_path",))
+    lake = Lake.at(spark, lake_dir)
+    manifest = Table(spark, lake.path("quality", "delivery_manifest"), sort_by=("file_path",))
     entries = deliveries.describe_landed(_versions(spark, source_dir))
     manifest.replace(entries.withColumn("processing_timestamp", F.lit(utc_now())))
     return manifest.read().select(*entries.columns)

@@ -77,6 +77,17 @@ def refined_zone_manifest(
     )
 
 
+def verify_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The raw and refined files that were changed, lost or added since the manifests were made."""
+    lake = Lake.at(spark, lake_dir)
+    return union_all(
+        verify_manifest(spark, lake.path(zone))
+        .where("status != 'intact'")
+        .select(F.lit(zone).alias("zone"), "file_name", "status")
+        for zone in ("raw", "refined")
+    )
+
+
 def write_refined_manifest(lake: Lake, timestamp: str) -> None:
     """List the files of the refined zone in its manifest."""
     tables = [lake.refined(table) for table in REFINED_TABLES]
@@ -84,14 +95,14 @@ def write_refined_manifest(lake: Lake, timestamp: str) -> None:
 
 
 def refined_table_sizes(lake: Lake) -> DataFrame:
-    """Per stored refined table: its rows, distinct record ids and distinct patients."""
+    """Per stored refined table: its rows, its record ids (each occurs once) and its patients."""
     return union_all(
         lake.refined(table)
         .read()
         .selectExpr(
             f"'{table.name}' AS table_name",
             "count(*) AS row_count",
-            f"count(DISTINCT {table.key}) AS key_count",
+            f"count({table.key}) AS key_count",
             "count(DISTINCT patient_id) AS patient_count",
         )
         for table in REFINED_TABLES

@@ -1,4 +1,5 @@
-SELECT file_path, upper(name) AS test_name, entry ->> 'unit' AS unit,
+-- DuckDB maps case letter by letter, which misses that the upper case of ß is SS.
+SELECT file_path, upper(replace(name, 'ß', 'ss')) AS test_name, entry ->> 'unit' AS unit,
     (entry ->> 'normal_low')::DOUBLE AS normal_low,
     (entry ->> 'normal_high')::DOUBLE AS normal_high,
     (entry ->> 'critical_low')::DOUBLE AS critical_low,

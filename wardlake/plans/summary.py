@@ -48,10 +48,11 @@ def analytics_summary(
     statistics, chapters, risk cohorts, anomalies and table sizes.
     """
     sources, lake = SourceFolder(spark, source_dir), Lake.at(spark, lake_dir)
-    needed = (*MASTER_INPUTS, layout.PATIENT_MASTER)
-    run_concurrently(
-        spark, [partial(ensure_refined, sources, lake, needed), partial(store_lookups, sources, lake)]
-    )
+    preparations = [
+        partial(ensure_refined, sources, lake, (*MASTER_INPUTS, layout.PATIENT_MASTER)),
+        partial(store_lookups, sources, lake),
+    ]
+    run_concurrently(spark, preparations)
     publish_summary(lake, as_of)
     return lake.consumption(FIGURES_TABLE).read()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.analytics import demographics, identity, linkage, master, notes
 from wardlake.functions.dates import DEFAULT_AS_OF
 from wardlake.models.segments import segment_patients
-from wardlake.tables import MASTER_INPUTS, open_tables
+from wardlake.tables import MASTER_INPUTS, RECIPE_OF_TABLE, open_tables
 
 
 def patient_ages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -58,6 +58,13 @@ def patient_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.source_coverage(*open_tables(spark, data_dir).several(*MASTER_INPUTS))
 
 
+def unlinked_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per clinical table, the records that name no patient or one whom no site has registered."""
+    tables = open_tables(spark, data_dir)
+    records = {table.name: tables.refined(table) for table in RECIPE_OF_TABLE}
+    return master.unlinked_records(tables.patients(), records)
+
+
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of patients by how much of each kind of care they receive."""
     return segment_patients(open_tables(spark, data_dir).patient_master())

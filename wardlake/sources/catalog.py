@@ -34,6 +34,17 @@ class Dataset:
         """The columns without which the dataset can't be used."""
         return [name for name in self.schema.names if name not in self.optional]
 
+    @property
+    def table_schema(self) -> StructType:
+        """The schema of the dataset as a table: names in lower case, then the lineage columns."""
+        return StructType([*_lower_case(self.schema), *_struct(*LINEAGE_TYPES.items())])
+
+
+def _lower_case(data_type: DataType) -> DataType:
+    if not isinstance(data_type, StructType):
+        return data_type
+    return _struct(*((field.name.lower(), _lower_case(field.dataType)) for field in data_type))
+
 
 def _struct(*columns: str | tuple[str, DataType]) -> StructType:
     """A schema whose columns are text unless given with a type."""

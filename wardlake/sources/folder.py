@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 from wardlake.functions.names import quoted
 from wardlake.operators.joins import scanned_bytes
 from wardlake.session import run_concurrently
-from wardlake.sources.catalog import LINEAGE_TYPES, REFERENCE_DATASETS, Dataset
+from wardlake.sources.catalog import LINEAGE_TYPES, REFERENCE_DATASETS, SOURCE_DATASETS, Dataset
 from wardlake.sources.formats import SourceError, file_format, read_delivered
 from wardlake.storage import files
 
@@ -108,6 +109,10 @@ def _spread_small_scan(rows: DataFrame) -> DataFrame:
 def _conform(rows: DataFrame, dataset: Dataset, from_csv: bool) -> DataFrame:
     stored = {field.name.lower(): field for field in rows.schema}
     declared = {field.name.lower(): field.dataType for field in dataset.schema}
+    if dataset in SOURCE_DATASETS:
+        # Numbers and dates that come as text stay text: cleaning parses them and audits the junk.
+        texts = {name.lower() for name, dtype in rows.dtypes if dtype == "string"}
+        declared |= dict.fromkeys(texts & declared.keys(), StringType())
     further = {
         field.name: field.dataType
         for name, field in stored.items()
@@ -123,16 +128,13 @@ def _conform(rows: DataFrame, dataset: Dataset, from_csv: bool) -> DataFrame:
 
 
 def _as_type(stored: StructField | None, declared: DataType, from_csv: bool) -> str:
-    """SQL for a stored column as its declared type."""
+    """SQL for a stored column as its declared type. Structs are read by field name, not cast."""
     if stored is None:
         return f"CAST(NULL AS {declared.simpleString()})"
     cell = quoted(stored.name)
-    is_text = isinstance(stored.dataType, StringType)
-    if is_text and from_csv:
+    if from_csv and isinstance(stored.dataType, StringType):
         cell = f"IF({cell} IN {CSV_NULL_TOKENS}, NULL, {cell})"
-    # Structs are read by field name, and dates in text are left to the mixed-format parser.
-    is_date_text = is_text and isinstance(declared, TimestampNTZType)
-    if stored.dataType == declared or isinstance(declared, StructType) or is_date_text:
+    if stored.dataType == declared or isinstance(stored.dataType, StructType):
         return cell
     is_temporal = isinstance(stored.dataType, DateType | TimestampType | TimestampNTZType)
     if is_temporal and isinstance(declared, StringType):
@@ -151,14 +153,17 @@ def _with_input_order(rows: DataFrame, source_format: str) -> DataFrame:
     CSV and JSON files with multi-line records are never split, so the reading task's row counter
     follows the file's order. The file list is one that Spark already holds for the scan.
     """
-    ranks = rows.sparkSession.createDataFrame(
-        list(enumerate(sorted(rows.inputFiles()))), "_file_rank bigint, _file string"
-    )
     place = (
         F.col("_metadata.row_index")
         if source_format == "parquet"
         else F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
     )
+    paths = sorted(rows.inputFiles())
+    if len(paths) <= 1:
+        return rows.withColumn("row_seq", place.cast("long"))
+    ranks = rows.sparkSession.createDataFrame(
+        pa.table({"_file": paths, "_file_rank": range(len(paths))})
+    )
     # The file list spells a local URI 'file:///x' where the metadata column has 'file:/x'.
     same_spelling = F.regexp_replace("_file", "^([^:]+):/+", "$1:/")
     return (

@@ -1,12 +1,16 @@
 """One reader per file format. Each returns the values as delivered, with text read as text."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlake.functions.documents import json_members
 from wardlake.functions.names import quoted
 from wardlake.sources.catalog import KEYED_DATASETS, LINEAGE_TYPES, SUPPORTED_FORMATS, Dataset
+from wardlake.storage import files
 
 # Standard CSV: quotes may enclose line breaks and are escaped by doubling.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
@@ -43,9 +47,19 @@ def keyed_entry(dataset: Dataset, member: Column) -> list[Column]:
 
 
 def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    # The footer's schema is used rather than the declared one, which would turn a missing column
-    # into silent nulls and hide further ones. ``SourceFolder.read`` then casts to declared types.
-    return spark.read.parquet(path)
+    """Read with the declared schema if the file's footer agrees with it, else as stored.
+
+    Forcing the declared schema would turn a missing column into silent nulls and hide further
+    ones. ``SourceFolder.read`` casts what was stored otherwise to the declared types.
+    """
+    declared = dataset.table_schema
+    if footer := files.parquet_footer(spark, path):
+        stored = pq.read_schema(pa.BufferReader(footer))
+        expected = {field.name: field.type for field in to_arrow_schema(declared)}
+        if all(expected.get(field.name) == field.type for field in stored):
+            present = StructType([declared[name] for name in stored.names])
+            return spark.read.schema(present).parquet(path)
+    return spark.read.option("mergeSchema", True).parquet(path)
 
 
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:

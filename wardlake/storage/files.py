@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,22 +36,35 @@ def depth(spark: SparkSession, path: str) -> int:
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole text of a small UTF-8 file."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.open(target)
-    try:
+    with closing(file_system.open(target)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+
+
+def parquet_footer(spark: SparkSession, path: str) -> bytes | None:
+    """The end of a Parquet file from its metadata on, without a Spark job; None for a folder."""
+    file_system, target = _resolve(spark, path)
+    status = file_system.getFileStatus(target)
+    if status.isDirectory():
+        return None
+    with closing(file_system.open(target)) as stream:
+
+        def last_bytes(count: int) -> bytes:
+            stream.seek(max(status.getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+
+        # The file ends in four bytes for the length of its metadata, and four magic bytes.
+        ending = last_bytes(8)
+        if not ending.endswith(b"PAR1"):
+            return None
+        return last_bytes(int.from_bytes(ending[:4], "little") + 8)
 
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str] = ()) -> None:
     """Create or replace a UTF-8 file from pieces of text, holding only one piece at a time."""
     file_system, target = _resolve(spark, path)
-    stream = file_system.create(target, True)
-    try:
+    with closing(file_system.create(target, True)) as stream:
         for piece in pieces:
             stream.write(piece.encode())
-    finally:
-        stream.close()
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:

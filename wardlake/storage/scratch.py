@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from wardlake.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[OwnFolder] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -16,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlake-"))
     return context.getCheckpointDir()
@@ -27,10 +31,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     A Parquet table serves better than ``checkpoint()`` here: readers can prune its columns, and
     the planner sees its true size when it decides on a broadcast, not an estimate that compounds
-    with every pass of a loop. The table is removed when the application ends.
+    with every pass of a loop. The table is removed when the application ends, at the latest.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if (folders := _short_lived.get()) is None:
+        folder.remove_at_exit()
+    else:
+        folders.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when the block ends."""
+    folders: list[OwnFolder] = []
+    token = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
