@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import ODD_ROWS, write_sources
 from wardlake.session import build_session
 from wardlake.storage.lake import Lake
 
@@ -16,6 +17,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny inputs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +38,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_sources(tmp_path_factory):
+    """A source folder with nothing but the made-up odd rows."""
+    return write_sources(tmp_path_factory.mktemp("odd"), ODD_ROWS)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     """An empty lake, under a name that has to be escaped in URIs."""
