@@ -104,7 +104,7 @@ ODD_FILES = [
     delivered("d1/diagnoses_icd10.csv", "superseded\n"),
     delivered(
         "d1/diagnoses_icd10.csv",
-        f"﻿\r\nextra,{DIAGNOSES_HEADER}\r\n\r\n"
+        f"\ufeff\r\nextra,{DIAGNOSES_HEADER}\r\n\r\n"
         'x,D1, p1 ,A10,#N/A,"<NA>","",N/A,"a, ""b""\r\n\r\nc"\r\n'
         "x,D2,1,2,3,4,5,6,7,too many\r\n"
         "x,D3\r\n"
@@ -114,7 +114,7 @@ ODD_FILES = [
     ),
     delivered("d1/diagnoses_icd10.CSV", DIAGNOSES_HEADER),
     delivered("d2/diagnoses_icd10.csv", "diagnosis_id,notes\nD9,lacks columns\n"),
-    delivered("d3/diagnoses_icd10.csv", "﻿\n\n"),
+    delivered("d3/diagnoses_icd10.csv", "\ufeff\n\n"),
     delivered("d1/old/diagnoses_icd10.csv", f"{DIAGNOSES_HEADER}\nD8\n"),
     delivered(
         "d1/site_beta_patients.JSON",
@@ -173,9 +173,9 @@ ODD_ROWS = {
         alpha("unborn", date_of_birth="2026-04-01T00:01", site="Unknown"),
         alpha("exactly 120", date_of_birth="1906-04-01"),
         alpha("over 120", date_of_birth="March 31, 1906", discharge_dt="20240229"),
-        alpha("same day", admission_dt="2024-03-09 10:00", last_name="MÃ¼ller �"),
+        alpha("same day", admission_dt="2024-03-09 10:00", last_name="MÃ¼ller \ufffd"),
         alpha(None),
-        alpha("null", first_name="� �"),
+        alpha("null", first_name="\ufffd \ufffd"),
     ],
     catalog.BETA_PATIENTS: [
         beta("tie", gender="Male", bloodtype="A-", contact={"phone": "3"}),
@@ -190,7 +190,7 @@ ODD_ROWS = {
         lab("both rules", "-1"),
         lab("negative zero", "-0.0", test_name="no range"),
         lab("overflow", "1e999"),
-        lab("junk", "5d", site_name="� �"),
+        lab("junk", "5d", site_name="\ufffd \ufffd"),
         lab("other unit", "4e3", test_unit="MG/L", collection_date="2024-03-09T23:59:59.9999999Z"),
         lab("no patient", "401", patient_ref=None, collection_date="12/31/9999"),
         lab("all invalid", "9", test_name="Narrow"),

@@ -24,11 +24,11 @@ def evaluate(spark, texts, column):
 def step_by_step(text):
     """Text normalization, done plainly. Returns the clean text and whether it was repaired."""
     trimmed = repaired = unicodedata.normalize("NFKC", text).strip()
-    if re.search("[ÃÂ�]|â€", trimmed):
+    if re.search("[ÃÂ\ufffd]|â€", trimmed):
         try:
             repaired = bytes(map(ord, trimmed)).decode()
         except ValueError:
-            repaired = trimmed.replace("�", "")
+            repaired = trimmed.replace("\ufffd", "")
     collapsed = " ".join(re.split(r"\s+", repaired))
     return None if collapsed.lower() in ("", *NULL_WORDS) else collapsed, repaired != trimmed
 
@@ -44,13 +44,14 @@ def test_normalization_examples(spark):
         "": None,
         " Not \t Available\n": None,
         "ＮａＮ": None,
+        **dict.fromkeys(map(str.title, NULL_WORDS)),
         "Nancy": "Nancy",
-        "\x1c a  b \x85": "a b",
-        "café": "café",
+        "\x1c a\u00a0\u2003b \x85": "a b",
+        "cafe\u0301": "café",
         "cafÃ©": "café",
         "MÃ¼ller": "MÃ1⁄4ller",
-        "x �": "x ",
-        "n�a": None,
+        "x \ufffd": "x ",
+        "n\ufffda": None,
     }
     assert evaluate(spark, cases, normalized_text("cell")) == cases
 
@@ -61,7 +62,7 @@ def test_no_character_is_wrongly_taken_for_clean(spark):
 
 
 def test_random_mixtures_of_dirt(spark):
-    pieces = [*" \t\n\r\x1f\x85\xa0 �ÃÂ©¼aN/é😀ﬁ́", "â€", "none", "â\x80\x83", "Ã©"]
+    pieces = [*" \t\n\r\x1f\x85\xa0\u2028\ufffdÃÂ©¼aN/é😀ﬁ\u0301", "â€", "none", "â\x80\x83", "Ã©"]
     dice = random.Random(1)
     texts = {"".join(dice.choices(pieces, k=dice.randint(1, 6))) for _ in range(4000)}
     assert_normalized_step_by_step(spark, texts)

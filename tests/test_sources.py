@@ -34,7 +34,7 @@ def sources(spark, folder):
 def test_csv_is_read_by_header_with_values_untouched(sources, folder):
     header = ",".join(reversed(catalog.DIAGNOSES.schema.names))
     record = '"a, ""b""\nc\\", x ,#N/A,Y,3/5/2024,A10,007,D1, Ward  5'
-    (folder / "diagnoses_icd10.CSV").write_text(f"﻿{header},Ward.Name\n{record}\n")
+    (folder / "diagnoses_icd10.CSV").write_text(f"\ufeff{header},Ward.Name\n{record}\n")
 
     delivered = sources.delivered(catalog.DIAGNOSES).first()
     assert delivered[:3] == ('a, "b"\nc\\', " x ", "#N/A")

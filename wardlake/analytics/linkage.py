@@ -45,7 +45,9 @@ def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataF
             contacts().alias("contacts"),
         )
     )
-    pairs = link_to_least(profiles.select("node", F.explode(_blocks()).alias("block")))
+    # Stored, because they are read twice and are far larger than the planner would estimate.
+    members = materialize(profiles.select("node", F.explode(_blocks()).alias("block")))
+    pairs = link_to_least(members)
     pairs = pairs.join(profiles.selectExpr("node", "struct(*) AS b"), "node")
     pairs = join_skewed(pairs, profiles.selectExpr("node AS lesser", "struct(*) AS a"), "lesser")
     score = " + ".join(f"{weight}D * coalesce({name}, 0.5D)" for name, weight in WEIGHTS.items())

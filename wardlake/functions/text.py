@@ -13,7 +13,11 @@ _WHITE_SPACE = "".join(f"\\u{point:04X}" for point in range(0x3001) if chr(point
 _WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1C-\x1F]+"
 
 # Printable ASCII, and the Latin letters that NFKC keeps and that never signal mojibake.
-_STABLE_TEXT = r"^[ -~\xC4-\u0131\u0141-\u0148\u014A-\u017E]+\z"
+_STABLE_TEXT = r"[ -~\xC4-ıŁ-ňŊ-ž]+\z"
+_NULL_WORD = rf"(?i:{'|'.join(NULL_WORDS)}|)\z"
+
+# Stable text without outer spaces that is no null word. All of those begin with N.
+_CLEAN_TEXT = rf"^(?! |(?=[nN]){_NULL_WORD}){_STABLE_TEXT}(?<! )"
 
 # Latin-1 text holding the lead byte of a two-byte UTF-8 sequence.
 _MISREAD_UTF8 = r"^(?=[^\xC2\xC3]*+[\xC2\xC3])[\x00-\xFF]*\z"
@@ -38,10 +42,9 @@ def normalized_text(column: str, *, repair_first: bool = False) -> Column:
     # A lambda over a one-element array names an intermediate value, so it is computed once.
     tidied = f"transform(array({trimmed}), t -> {collapsed})"
     return F.expr(f"""
-        CASE WHEN startswith({cell}, ' ') OR endswith({cell}, ' ') OR contains({cell}, '  ')
-                  OR NOT {cell} RLIKE r'{_STABLE_TEXT}'
-             THEN get(filter({tidied}, t -> t != '' AND NOT {_is_null_word('t')}), 0)
-             WHEN NOT {_is_null_word(cell)} THEN {cell}
+        CASE WHEN contains({cell}, '  ') OR NOT {cell} RLIKE r'{_CLEAN_TEXT}'
+             THEN get(filter({tidied}, t -> NOT t RLIKE r'^{_NULL_WORD}'), 0)
+             ELSE {cell}
         END""")
 
 
@@ -49,7 +52,7 @@ def has_encoding_fix(column: str) -> Column:
     """Whether ``normalized_text`` repairs mojibake in the raw cell; never null."""
     cell = quoted(column)
     return F.expr(f"""
-        CASE WHEN length({cell}) < octet_length({cell}) AND NOT {cell} RLIKE r'{_STABLE_TEXT}'
+        CASE WHEN length({cell}) < octet_length({cell}) AND NOT {cell} RLIKE r'^{_STABLE_TEXT}'
              THEN exists(array({_trimmed_nfkc(cell)}), t -> {_repaired('t')} != t)
              ELSE false
         END""")
@@ -84,9 +87,3 @@ def _repaired(text: str) -> str:
     return f"""
         IF({text} RLIKE r'{_MISREAD_UTF8}', coalesce({decoded}, {text}),
            replace({text}, '\\uFFFD'))"""
-
-
-def _is_null_word(text: str) -> str:
-    initials = sorted({case(word[0]) for word in NULL_WORDS for case in (str.lower, str.upper)})
-    could_be = " OR ".join(f"startswith({text}, '{initial}')" for initial in initials)
-    return f"(({could_be}) AND {text} RLIKE '^(?i:{'|'.join(NULL_WORDS)})$')"

@@ -80,8 +80,10 @@ def _cell_clipper(group: str, deviations: float) -> Callable[[pd.DataFrame], pd.
         while True:
             count = cells.weight.sum()
             mean = (cells.center * (cells.weight / count)).sum()
-            squares = (cells.weight * (cells.variance + (cells.center - mean) ** 2)).sum()
-            std_dev = np.sqrt(squares / max(count - 1, 1))
+            # hypot adds squares without overflowing on an absurdly large value.
+            spreads = np.hypot(np.sqrt(cells.variance), cells.center - mean).to_numpy()
+            shares = cells.weight.to_numpy() / max(count - 1, 1)
+            std_dev = np.hypot.reduce(spreads * np.sqrt(shares))
             low = max(low, mean - deviations * std_dev)
             high = min(high, mean + deviations * std_dev)
             inside = (cells.least >= low) & (cells.greatest <= high)

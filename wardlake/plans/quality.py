@@ -52,18 +52,14 @@ def quality_report(
     """Per source and in 'total': rows in and out, duplicates, null cells and encoding repairs."""
     sources, lake = SourceFolder(spark, source_dir), Lake.at(spark, lake_dir)
 
-    def measure_source(recipe: Recipe) -> tuple[DataFrame, Audit]:
-        return _measure(source_step(sources.read(recipe.dataset), recipe, call_rule))
+    def step(recipe: Recipe) -> AuditedStep:
+        return source_step(sources.read(recipe.dataset), recipe, call_rule)
 
-    jobs = [partial(measure_source, recipe) for recipe in ALL_RECIPES]
-    figures, audits = zip(*run_concurrently(spark, jobs), strict=True)
+    steps = run_concurrently(spark, [partial(step, recipe) for recipe in ALL_RECIPES])
+    figures, audits = _measure(steps)
     write_quality_report(lake, audits, call_rule)
-    return (
-        union_all(figures)
-        .rollup("dataset")
-        .agg(*(F.sum(counter).alias(counter) for counter in COUNTERS))
-        .fillna({"dataset": "total"})
-    )
+    sums = (F.sum(counter).alias(counter) for counter in COUNTERS)
+    return figures.rollup("dataset").agg(*sums).fillna({"dataset": "total"})
 
 
 def integration_audit(
@@ -71,16 +67,15 @@ def integration_audit(
 ) -> DataFrame:
     """Audit the merge of both sites' patients and the patient master, one row each."""
     tables, lake = SourceTables(SourceFolder(spark, source_dir)), Lake.at(spark, lake_dir)
-    jobs = [
-        lambda: _measure(unification_step(tables.site_patients())),
-        lambda: _measure(master_step(tables.patient_master())),
-    ]
-    figures, audits = zip(*run_concurrently(spark, jobs), strict=True)
+    steps = [unification_step(tables.site_patients()), master_step(tables.patient_master())]
+    figures, audits = _measure(steps)
     for audit in audits:
         audit.emit(lake)
-    return union_all(figures)
+    return figures
 
 
-def _measure(step: AuditedStep) -> tuple[DataFrame, Audit]:
-    figures = materialize(step.figures())
-    return figures, step.audit(figures.first().asDict())
+def _measure(steps: Sequence[AuditedStep]) -> tuple[DataFrame, list[Audit]]:
+    """The figures of all steps, one row each, as a stored table and as audit records."""
+    figures = materialize(union_all(step.figures() for step in steps))
+    by_dataset = {row.dataset: row.asDict() for row in figures.collect()}
+    return figures, [step.audit(by_dataset[step.dataset]) for step in steps]

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from wardlake.functions.documents import json_members
 from wardlake.functions.names import quoted
@@ -66,7 +66,7 @@ def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     # Spark maps a schema to CSV columns by position, so the schema follows the header. With
     # enforceSchema off, a file whose header differs fails the job instead of shifting columns.
     header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    reader = spark.read.schema(_text_schema(header))
+    reader = spark.read.schema(StructType([*map(_as_text, header)]))
     return reader.options(**_CSV_OPTIONS, enforceSchema=False).csv(path)
 
 
@@ -75,23 +75,36 @@ def _read_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
         return _read_keyed_json(spark, path, dataset)
     # JSON has no header: only a pass over the records tells which members are missing or extra.
     options = {"multiLine": True, "mode": "FAILFAST"}
-    members = spark.read.json(path, primitivesAsString=True, **options).columns
-    rows = spark.read.json(path, _text_schema(members or dataset.schema.names), **options)
+    found = spark.read.json(path, primitivesAsString=True, **options).schema or dataset.schema
     declared = {field.name.lower(): field.dataType for field in dataset.schema}
-    return rows.withColumns(
-        {
-            name: _nested_object(name, declared[name.lower()])
-            for name in rows.columns
-            if isinstance(declared.get(name.lower()), StructType)
-        }
-    )
+    schema, mixed = StructType(), {}
+    for member in found:
+        is_nested = isinstance(declared.get(member.name.lower()), StructType)
+        if is_nested and _has_fields(member.dataType, declared[member.name.lower()]):
+            schema.add(member)
+            continue
+        schema.add(_as_text(member.name))
+        if is_nested:
+            mixed[member.name] = _nested_object(member.name, declared[member.name.lower()])
+    return spark.read.json(path, schema, **options).withColumns(mixed)
+
+
+def _has_fields(found: DataType, declared: StructType) -> bool:
+    """Whether a member is an object in every record, with all declared fields as text."""
+    fields = found.fields if isinstance(found, StructType) else []
+    texts = {field.name.lower() for field in fields if isinstance(field.dataType, StringType)}
+    return texts.issuperset(map(str.lower, declared.names))
 
 
 def _nested_object(column: str, schema: StructType) -> Column:
     """Parse a member that should be an object. Anything else costs only this member's fields."""
-    members = F.from_json(quoted(column), "map<string, string>")
-    fields = (F.coalesce(members[name], members[name.lower()]).alias(name) for name in schema.names)
-    return F.when(members.isNotNull(), F.struct(*fields))
+
+    def as_struct(members: Column) -> Column:
+        fields = (F.coalesce(members[n], members[n.lower()]).alias(n) for n in schema.names)
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    # The lambda lets all fields share one parse.
+    return F.transform(F.array(F.from_json(quoted(column), "map<string, string>")), as_struct)[0]
 
 
 def _read_keyed_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -105,5 +118,6 @@ def _read_keyed_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
     )
 
 
-def _text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(name, LINEAGE_TYPES.get(name, StringType())) for name in names])
+def _as_text(name: str) -> StructField:
+    """A column of a CSV or JSON file; only the lineage columns are read as anything but text."""
+    return StructField(name, LINEAGE_TYPES.get(name, StringType()))
