@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.cleaning.recipes import UNKNOWN
+from wardlake.cleaning.recipes import UNKNOWN, UNKNOWN_SEX
 from wardlake.functions.dates import DAYS_PER_YEAR, age_in_days, age_in_years
 
 AGE_BINS = 30
@@ -29,16 +29,21 @@ def ages(patients: DataFrame, as_of: dt.date) -> DataFrame:
 
 def overview(patients: DataFrame, as_of: dt.date) -> DataFrame:
     """One row: the number of patients, their ages to two decimals, and the count of each sex."""
-    age_figures = (
-        F.expr(f"round({figure}(age_days) / {DAYS_PER_YEAR}D, 2) AS age_{figure}")
-        for figure in ("mean", "median", "min", "max")
-    )
-    return ages(patients, as_of).agg(
-        F.expr("count(*) AS total_patient_count"),
-        *age_figures,
-        F.expr("count_if(sex = 'F') AS female_count"),
-        F.expr("count_if(sex = 'M') AS male_count"),
-        F.expr("count_if(sex NOT IN ('F', 'M')) AS unknown_sex_count"),
+    days = {
+        "mean": "sum(age_days * count) / sum(count) FILTER (WHERE age_days IS NOT NULL)",
+        "median": "percentile(age_days, 0.5, count)",
+        "min": "min(age_days)",
+        "max": "max(age_days)",
+    }
+    sexes = {"female": "F", "male": "M", "unknown_sex": UNKNOWN_SEX}
+    counts = ages(patients, as_of).groupBy("age_days", "sex").count()
+    return counts.selectExpr(
+        "coalesce(sum(count), 0) AS total_patient_count",
+        *(f"round({sql} / {DAYS_PER_YEAR}D, 2) AS age_{name}" for name, sql in days.items()),
+        *(
+            f"coalesce(sum(count) FILTER (WHERE sex = '{code}'), 0) AS {name}_count"
+            for name, code in sexes.items()
+        ),
     )
 
 
