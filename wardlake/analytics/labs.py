@@ -30,7 +30,7 @@ def with_limits(lab_results: DataFrame, lab_ranges: DataFrame) -> DataFrame:
     on a limit, a missing value and a test without limits are not critical.
     """
     named = lab_ranges.withColumn("test_name", F.upper("test_name"))
-    limits = first_per_key(named, "test_name", [F.desc("row_seq")]).selectExpr(
+    limits = first_per_key(named, "test_name", order="row_seq DESC").selectExpr(
         "test_name",
         "unit AS range_unit",
         "normal_low",

@@ -129,7 +129,7 @@ def site_scorecard(
 
 def _risk_variants(variants: DataFrame, genes: DataFrame) -> DataFrame:
     """Pathogenic calls in tracked genes, each with its gene's distinct ``cancers``."""
-    tracked = first_per_key(genes, "gene", [F.desc("row_seq")]).selectExpr(
+    tracked = first_per_key(genes, "gene", order="row_seq DESC").selectExpr(
         "gene", "array_distinct(array_compact(associated_cancers)) AS cancers"
     )
     calls = variants.where(is_classified_pathogenic()).select("variant_id", "patient_id", "gene")

@@ -114,9 +114,7 @@ def clean(raw: DataFrame, recipe: Recipe, *, count_issues: bool = False) -> Data
 
 
 def _finished(field: Field, parsed: str) -> Column:
-    value = F.expr(quoted(parsed))
-    if field.recode:
-        value = field.recode(value)
+    value = field.recode.format(quoted(parsed)) if field.recode else quoted(parsed)
     if field.default is not None:
-        value = F.coalesce(value, F.lit(field.default))
-    return value.alias(field.name)
+        value = f"coalesce({value}, {field.default!r})"
+    return F.expr(f"{value} AS {quoted(field.name)}")

@@ -1,5 +1,7 @@
 """Views of what cleaning does to the raw rows, for those who answer for data quality."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,28 +10,22 @@ from wardlake.cleaning.recipes import Field, Kind, Recipe
 from wardlake.functions.names import quoted
 from wardlake.operators.dedup import DuplicateRule
 
+# A method of ``CellTrace`` that names a field's column at one step of cleaning.
+Step = Callable[[CellTrace, Field], str]
+
 
-def traced_cells(raw: DataFrame, recipe: Recipe, *names: str) -> DataFrame:
-    """One row per delivered cell of the named fields, which must parse to one type.
+def traced_cells(raw: DataFrame, recipe: Recipe, names: Sequence[str], **steps: Step) -> DataFrame:
+    """One row per cell of the named fields, with a column for each of the cleaning ``steps``.
 
-    Gives ``dataset``, ``column_name``, ``row_seq``, ``raw_value``, ``clean_value``,
-    ``encoding_fixed`` and ``parsed``. A replayed row appears once.
+    A cell is identified by its raw ``column_name`` and its ``row_seq``, so a replay appears once.
     """
-    fields = [field for field in recipe.fields if field.name in names]
-    trace = CellTrace(raw.dropDuplicates(["row_seq"]), fields)
-    cells = (
-        F.struct(
-            F.lit(field.path[-1]).alias("column_name"),
-            F.col(trace.delivered(field)).cast("string").alias("raw_value"),
-            F.col(trace.normalized(field)).cast("string").alias("clean_value"),
-            F.col(trace.encoding_fixed(field)).alias("encoding_fixed"),
-            F.col(trace.parsed(field)).alias("parsed"),
-        )
-        for field in fields
-    )
-    return trace.with_encoding_fixes().select(
-        F.lit(recipe.dataset.name).alias("dataset"), "row_seq", F.inline(F.array(*cells))
+    trace = CellTrace(raw, [field for field in recipe.fields if field.name in names])
+    cells = ", ".join(
+        f"'{field.path[-1]}', row_seq, " + ", ".join(step(trace, field) for step in steps.values())
+        for field in trace.fields
     )
+    stacked = f"stack({len(trace.fields)}, {cells}) AS (column_name, row_seq, {', '.join(steps)})"
+    return trace.with_encoding_fixes().selectExpr(stacked).distinct()
 
 
 def rejected_dates(raw: DataFrame, recipe: Recipe) -> DataFrame:

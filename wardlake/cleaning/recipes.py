@@ -40,12 +40,15 @@ class Undeclared(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One output column: normalized, parsed, recoded, then filled with ``default`` where null."""
+    """One output column: normalized, parsed, recoded, then filled with ``default`` where null.
+
+    ``recode`` is a SQL expression in which ``{0}`` stands for the parsed cell.
+    """
 
     name: str
     kind: Kind = Kind.TEXT
     source: tuple[str, ...] = ()
-    recode: Callable[[Column], Column] | None = None
+    recode: str | None = None
     default: str | None = None
 
     @property
@@ -69,13 +72,10 @@ class Recipe:
         return DuplicateRule(self.fields[0].name, ("row_seq",), (*LINEAGE_COLUMNS, *self.derived))
 
 
-def _sex_from_letter(code: Column) -> Column:
-    return F.when(code.isin("M", "F"), code)
-
-
-def _sex_from_word(word: Column) -> Column:
-    return F.when(F.lower(word) == "male", "M").when(F.lower(word) == "female", "F")
-
+_UPPER = "upper({0})"
+_LOWER = "lower({0})"
+_SEX_FROM_LETTER = "IF({0} IN ('M', 'F'), {0}, NULL)"
+_SEX_FROM_WORD = "CASE lower({0}) WHEN 'male' THEN 'M' WHEN 'female' THEN 'F' END"
 
 ALPHA_PATIENTS = Recipe(
     catalog.ALPHA_PATIENTS,
@@ -84,7 +84,7 @@ ALPHA_PATIENTS = Recipe(
         Field("first_name"),
         Field("last_name"),
         Field("date_of_birth", Kind.DATE),
-        Field("sex", recode=_sex_from_letter, default=UNKNOWN_SEX),
+        Field("sex", recode=_SEX_FROM_LETTER, default=UNKNOWN_SEX),
         Field("blood_group", default=UNKNOWN),
         Field("admission_date", Kind.DATE, source=("admission_dt",)),
         Field("discharge_date", Kind.DATE, source=("discharge_dt",)),
@@ -102,7 +102,7 @@ BETA_PATIENTS = Recipe(
         Field("first_name", source=("name", "given")),
         Field("last_name", source=("name", "family")),
         Field("date_of_birth", Kind.DATE, source=("birthdate",)),
-        Field("sex", source=("gender",), recode=_sex_from_word, default=UNKNOWN_SEX),
+        Field("sex", source=("gender",), recode=_SEX_FROM_WORD, default=UNKNOWN_SEX),
         Field("blood_group", source=("bloodtype",), default=UNKNOWN),
         Field("admission_date", Kind.DAY_FIRST_DATE, source=("encounter", "admissiondate")),
         Field("discharge_date", Kind.DAY_FIRST_DATE, source=("encounter", "dischargedate")),
@@ -119,7 +119,7 @@ LAB_RESULTS = Recipe(
         Field("lab_result_id"),
         Field("patient_id", source=("patient_ref",)),
         Field("site", source=("site_name",), default=UNKNOWN),
-        Field("test_name", recode=F.upper),
+        Field("test_name", recode=_UPPER),
         Field("test_value", Kind.NUMBER),
         Field("test_unit"),
         Field("collection_date", Kind.DATE),
@@ -147,11 +147,11 @@ MEDICATIONS = Recipe(
         Field("patient_id"),
         Field("medication_name"),
         Field("dosage"),
-        Field("route", recode=F.lower),
-        Field("frequency", recode=F.lower),
+        Field("route", recode=_LOWER),
+        Field("frequency", recode=_LOWER),
         Field("start_date", Kind.DATE),
         Field("end_date", Kind.DATE),
-        Field("status", recode=F.lower, default=UNKNOWN_STATE),
+        Field("status", recode=_LOWER, default=UNKNOWN_STATE),
     ),
 )
 VARIANTS = Recipe(

@@ -77,7 +77,8 @@ class ReliableCallRule:
         return F.expr(f"(allele_frequency BETWEEN {band}) IS NOT TRUE")
 
     def _bad_chromosome(self) -> Column:
-        return F.col("chromosome").isin(*self.valid_chromosomes).eqNullSafe(False)
+        valid = ", ".join(map(repr, self.valid_chromosomes))
+        return F.expr(f"(chromosome IN ({valid})) IS FALSE")
 
 
 DEFAULT_CALL_RULE = ReliableCallRule()

@@ -7,7 +7,7 @@ rows, such as null, sends one row per task. Copies are never blended.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import quoted
@@ -20,25 +20,19 @@ COPIES = "_copies"
 REPLACED = "_replaced"
 
 
-def filled_cells(columns: Iterable[str]) -> Column:
-    """How many of a row's cells in ``columns`` are not null."""
-    return F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns))
-
-
 def null_cells(columns: Sequence[str]) -> Column:
     """How many of a row's cells in ``columns`` are null."""
-    return len(columns) - filled_cells(columns)
+    return F.expr(f"{len(columns)} - {_filled_cells(columns)}")
 
 
-def first_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of each key in the given order.
+def first_per_key(rows: DataFrame, *keys: str, order: str) -> DataFrame:
+    """The first row of each key, where ``order`` is what would follow ORDER BY in SQL.
 
     Spark plans this filter as a group limit on both sides of the shuffle, and still prunes the
     columns that no later step uses.
     """
-    keys = [key] if isinstance(key, str) else key
-    rank = F.row_number().over(Window.partitionBy(*hash_first(*keys)).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {', '.join(hash_first(*keys))} ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 @dataclass(frozen=True)
@@ -54,16 +48,16 @@ class DuplicateRule:
 
     def score(self, rows: DataFrame) -> Column:
         """The completeness of a row of ``rows``."""
-        return filled_cells(name for name in rows.columns if name not in self.unscored)
+        return F.expr(self._score(rows))
 
     def precedence(self, rows: DataFrame) -> Column:
         """A value that is least for the preferred copy among ``rows``."""
-        return F.struct((-self.score(rows)).alias("emptiness"), *self.tie_breakers)
+        return F.expr(f"struct(-{self._score(rows)} AS emptiness, {', '.join(self.tie_breakers)})")
 
     def survivors(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
-        order = [self.score(rows).desc(), *map(F.asc, self.tie_breakers)]
-        return first_per_key(rows, self.key, order)
+        order = ", ".join([f"{self._score(rows)} DESC", *self.tie_breakers])
+        return first_per_key(rows, self.key, order=order)
 
     def survivors_with(self, rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
         """One row per key, with its number of copies and the ``summed`` columns added over them.
@@ -71,11 +65,11 @@ class DuplicateRule:
         An audit of the input can then be read off the survivors, without a second scan.
         """
         records = rows.drop(*summed)
-        payload = F.struct(*(quoted(name) for name in records.columns if name != self.key))
+        payload = ", ".join(quoted(name) for name in records.columns if name != self.key)
         merged = aggregate_per_id(
             rows,
             self.key,
-            F.min_by(payload, self.precedence(records)).alias("_best"),
+            F.min_by(F.expr(f"struct({payload})"), self.precedence(records)).alias("_best"),
             F.count("*").alias(COPIES),
             *(F.sum(name).alias(name) for name in summed),
         )
@@ -96,3 +90,10 @@ class DuplicateRule:
         rival = F.col(REPLACED)
         wins = rival.isNull() | (self.precedence(incoming) < rival.precedence)
         return match_key(incoming, rivals, self.key, "left").where(wins)
+
+    def _score(self, rows: DataFrame) -> str:
+        return _filled_cells(name for name in rows.columns if name not in self.unscored)
+
+
+def _filled_cells(columns: Iterable[str]) -> str:
+    return "(" + " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in columns) + ")"

@@ -4,16 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_first(*keys: str) -> list[Column | str]:
-    """The same grouping as ``keys``, but cheaper to sort by.
+def hash_first(*keys: str) -> list[str]:
+    """SQL for the same grouping as ``keys``, but cheaper to sort by.
 
     Spark sorts by the first eight bytes of the first column and compares whole rows on a tie.
     Ids tend to share those bytes; their hashes don't.
     """
-    return [F.xxhash64(*keys), *keys]
+    return [f"xxhash64({', '.join(keys)})", *keys]
 
 
 def aggregate_per_id(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Like ``rows.groupBy(key).agg(...)``, for aggregates that hold sets, texts or structs."""
     key_hash, _ = hash_first(key)
-    return rows.groupBy(key_hash.alias("_hash"), key).agg(*aggregates).drop("_hash")
+    return rows.groupBy(F.expr(f"{key_hash} AS _hash"), key).agg(*aggregates).drop("_hash")

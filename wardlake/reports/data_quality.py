@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.analytics import genomics, identity
 from wardlake.cleaning import profile, recipes
+from wardlake.cleaning.cells import CellTrace
 from wardlake.cleaning.free_form_dates import recover_dates
 from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE, ReliableCallRule
 from wardlake.operators.joins import union_all
@@ -17,42 +18,44 @@ from wardlake.tables import SourceTables
 
 def normalize_text_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names and diagnosis notes after text normalization, marking repaired mojibake."""
-    cells = _cells(
+    return _cells(
         SourceFolder(spark, source_dir),
         (recipes.ALPHA_PATIENTS, ["first_name", "last_name"]),
         (recipes.DIAGNOSES, ["notes"]),
+        clean_value=CellTrace.normalized,
+        encoding_fixed=CellTrace.encoding_fixed,
     )
-    return cells.select("column_name", "row_seq", "clean_value", "encoding_fixed")
 
 
 def parse_mixed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth, admission and diagnosis dates as parsed, each column with its day and month order."""
-    cells = _cells(
+    return _cells(
         SourceFolder(spark, source_dir),
         (recipes.BETA_PATIENTS, ["date_of_birth", "admission_date"]),
         (recipes.DIAGNOSES, ["diagnosis_date"]),
+        parsed=CellTrace.parsed,
     )
-    return cells.select("column_name", "row_seq", "parsed")
 
 
 def normalize_boolean_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yes/no flags as delivered, next to the true, false or null that they are read as."""
-    cells = _cells(
+    return _cells(
         SourceFolder(spark, source_dir),
         (recipes.DIAGNOSES, ["is_primary"]),
         (recipes.NOTES, ["is_addendum"]),
+        raw_value=CellTrace.delivered,
+        flag=CellTrace.parsed,
     )
-    return cells.selectExpr("column_name", "row_seq", "raw_value", "parsed AS flag")
 
 
 def coerce_numeric_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test values, allele frequencies and read depths as finite numbers, or null for junk."""
-    cells = _cells(
+    return _cells(
         SourceFolder(spark, source_dir),
         (recipes.LAB_RESULTS, ["test_value"]),
         (recipes.VARIANTS, ["allele_frequency", "read_depth"]),
+        numeric_value=CellTrace.parsed,
     )
-    return cells.selectExpr("column_name", "row_seq", "parsed AS numeric_value")
 
 
 def parse_free_form_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,9 +96,11 @@ def reliable_call_threshold_sweep(spark: SparkSession, source_dir: str) -> DataF
     return genomics.threshold_sweep(tables.survivors(recipes.VARIANTS), tables.genes())
 
 
-def _cells(sources: SourceFolder, *selection: tuple[recipes.Recipe, list[str]]) -> DataFrame:
+def _cells(
+    sources: SourceFolder, *selection: tuple[recipes.Recipe, list[str]], **steps: profile.Step
+) -> DataFrame:
     return union_all(
-        profile.traced_cells(sources.read(recipe.dataset), recipe, *names)
+        profile.traced_cells(sources.read(recipe.dataset), recipe, names, **steps)
         for recipe, names in selection
     )
 

@@ -60,9 +60,7 @@ def validate(versions: DataFrame) -> DataFrame:
         )
     )
     described = _with_layout(_directly_in_drops(versions).where(_is_expected()))
-    chosen = first_per_key(
-        described, ["drop_name", "dataset"], [F.desc("file_path"), F.desc("row_seq")]
-    )
+    chosen = first_per_key(described, "drop_name", "dataset", order="file_path DESC, row_seq DESC")
     missing = F.array_except(required, "column_names")
     status = F.when(missing.isNull(), "unreadable").when(F.size(missing) > 0, "missing_columns")
     return chosen.select(
@@ -79,7 +77,7 @@ def describe_landed(versions: DataFrame) -> DataFrame:
     described = _with_layout(_data_files(versions)).select(
         "file_path", "file_format", *fingerprint(), "record_count", "column_names", "row_seq"
     )
-    return first_per_key(described, "file_path", [F.asc("row_seq")]).drop("row_seq")
+    return first_per_key(described, "file_path", order="row_seq").drop("row_seq")
 
 
 def drift(versions: DataFrame) -> DataFrame:

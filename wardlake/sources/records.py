@@ -88,7 +88,7 @@ def parse_genes(versions: DataFrame) -> DataFrame:
 
 def _current(versions: DataFrame, pattern_below_drop: str) -> DataFrame:
     matching = versions.where(F.col("file_path").rlike(rf"^[^/]*/{pattern_below_drop}\z"))
-    return first_per_key(matching, "file_path", [F.desc("row_seq")])
+    return first_per_key(matching, "file_path", order="row_seq DESC")
 
 
 def _entries(files: DataFrame, parsed: Column, problem: str) -> DataFrame:
@@ -111,4 +111,4 @@ def _keyed_entries(versions: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _last_per_name(entries: DataFrame, name: str) -> DataFrame:
-    return first_per_key(entries, ["file_path", name], [F.desc("record_no")]).drop("record_no")
+    return first_per_key(entries, "file_path", name, order="record_no DESC").drop("record_no")

@@ -76,7 +76,7 @@ class VersionedTable:
             self._changes(number).read().drop(REPLACED).withColumn(_VERSION, F.lit(number))
             for number in range(snapshot_version + 1, version + 1)
         )
-        current = first_per_key(changes, self.key, [F.desc(_VERSION)]).where(~F.col(_DELETED))
+        current = first_per_key(changes, self.key, order=f"{_VERSION} DESC").where(~F.col(_DELETED))
         untouched = match_key(snapshot, changes.select(self.key), self.key, "left_anti")
         return union_all([untouched, current.drop(_DELETED, _VERSION)])
 
