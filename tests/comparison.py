@@ -1,6 +1,7 @@
 """Comparing results with each other and with their SQL statements."""
 
 import math
+import statistics
 from pathlib import Path
 
 import duckdb
@@ -51,6 +52,17 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert len(actual) == len(expected)
 
 
+def clip_plainly(values):
+    """Repeated exclusion beyond three deviations, one round at a time in exact arithmetic."""
+    kept, rounds = values, 0
+    while True:
+        mean, spread = statistics.mean(kept), statistics.stdev(kept) if len(kept) > 1 else 0.0
+        inside = [value for value in kept if abs(value - mean) <= 3 * spread]
+        if len(inside) == len(kept):
+            return len(values), len(kept), rounds, mean, spread
+        kept, rounds = inside, rounds + 1
+
+
 def _close(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=tolerance) or repr(a) == repr(b)

@@ -151,6 +151,7 @@ def test_free_form_dates(spark):
         **dict.fromkeys(hopeless, (None, None, "unrecoverable")),
         "3/5/2024 at 1:05 p.m.": (day.replace(hour=13, minute=5), "time", "recovered"),
         "3/5/2024 12:05:09 AM": (day.replace(minute=5, second=9), "time", "recovered"),
+        "2024-03-05T25:61": (day, "day", "recovered"),
         "25/12/2023": (dt.datetime(2023, 12, 25), "day", "swapped"),
         "1 Sept 61": (dt.datetime(1961, 9, 1), "day", "recovered"),
         "March 2024": (day.replace(day=1), "month", "recovered"),

@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import SqlResults, assert_same_rows, rows_of
-from tests.test_operators import clip_plainly
+from tests.comparison import SqlResults, assert_same_rows, clip_plainly, rows_of
 from wardlake.analytics.risk import DIABETES_TESTS
 from wardlake.models import diabetes, pathogenicity, segments
 from wardlake.reports import diagnoses, genomics, labs, patients, risk

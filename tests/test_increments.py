@@ -1,20 +1,22 @@
 """Merging deliveries into stored tables, including merges that are stopped halfway."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import SqlResults, assert_same_rows, rows_of
 from tests.made_up import lab, raw_rows
 from wardlake.cleaning import recipes
 from wardlake.cleaning.cells import clean
 from wardlake.plans import incremental
 from wardlake.plans.lab_store import merge_lab_results
 from wardlake.sources import catalog
+from wardlake.sources.folder import SourceFolder
 from wardlake.storage import partitions, versioned
-from wardlake.storage.lake import LAB_RESULTS
+from wardlake.storage.lake import LAB_RESULTS, PATIENT_MASTER, PATIENTS, VARIANTS
 from wardlake.storage.scratch import materialize, shared_folder, short_lived_scratch
 from wardlake.storage.table import Table
 from wardlake.tables import open_tables
@@ -151,6 +153,26 @@ def test_master_after_a_stopped_increment_equals_a_rebuilt_one(
     assert_same_rows(master.read().collect(), rebuilt)
 
 
+def test_increments_in_any_order_give_the_tables_of_a_full_refresh(spark, data_root, lake):
+    expected = SqlResults(data_root / "sf0.001")
+    sources, store = SourceFolder(spark, expected.folder), incremental.IncrementalMaster(lake)
+
+    def share(number, dataset):
+        return sources.read(dataset).where(f"pmod(hash(row_seq), 3) = {number}")
+
+    for number in range(3):
+        store.apply(partial(share, number))
+    statements = {
+        PATIENT_MASTER: "patient_master",
+        PATIENTS: "unify_patients",
+        LAB_RESULTS: "refine_lab_results",
+        VARIANTS: "refine_genomics_variants",
+    }
+    for table, statement in statements.items():
+        rows = store.refined(table)
+        expected.assert_matches(statement, rows.dtypes, rows.collect())
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_released(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     shared = Path(shared_folder(spark))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, clip_plainly, rows_of
 from wardlake.operators.clipping import clip_outliers
 from wardlake.operators.dedup import COPIES, REPLACED, DuplicateRule
 from wardlake.operators.distribution import describe
@@ -76,16 +76,6 @@ def test_quantiles_are_exact_across_many_ranges(spark, configure):
     assert_same_rows(described, [*expected, ("blank", 1, 0, *[None] * 6)])
 
 
-def clip_plainly(values):
-    kept, rounds = values, 0
-    while True:
-        mean, spread = statistics.mean(kept), statistics.stdev(kept) if len(kept) > 1 else 0.0
-        inside = [value for value in kept if abs(value - mean) <= 3 * spread]
-        if len(inside) == len(kept):
-            return len(values), len(kept), rounds, mean, spread
-        kept, rounds = inside, rounds + 1
-
-
 def test_clipping_equals_round_by_round_exclusion(spark):
     dice = random.Random(4)
     groups = {

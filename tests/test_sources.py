@@ -43,6 +43,17 @@ def test_csv_is_read_by_header_with_values_untouched(sources, folder):
     assert refined["Ward.Name"] == "Ward 5"
 
 
+@pytest.mark.parametrize("surplus", [",,,,,,x,y", ",,,,,,,y"])
+def test_short_csv_records_are_padded_but_long_ones_refused(spark, folder, surplus):
+    def read(name, record):
+        (folder / name).write_text(f"{DIAGNOSES_HEADER}\n{record}\n")
+        return read_delivered(spark, str(folder / name), catalog.DIAGNOSES)
+
+    assert rows_of(read("short.csv", 'D1,"a,,,,,,,,b"')) == [("D1", "a,,,,,,,,b", *[None] * 6)]
+    with pytest.raises(Exception, match="more fields than its header"):
+        read("long.csv", f"D1,p1{surplus}").count()
+
+
 def test_lineage_follows_file_order_when_a_source_has_none(sources, folder):
     parts = folder / "clinical_notes_metadata.csv"
     parts.mkdir()

@@ -50,7 +50,12 @@ _FULL_YEAR = """
     END"""
 
 _HOUR = "IF(_clock[3] = '', int(_clock[0]), int(_clock[0]) % 12 + IF(_clock[3] = 'p', 12, 0))"
-_TIME_OF_DAY = f"IF(_clock[0] = '', '', ' ' || {_HOUR} || ':' || _clock[1] || _clock[2])"
+# An impossible time is left out, which still recovers the day.
+_TIME_OF_DAY = f"""
+    CASE WHEN _clock[0] = '' THEN ''
+         WHEN int(_clock[0]) > 23 OR _clock[1] >= '60' OR _clock[2] >= ':60' THEN ''
+         ELSE ' ' || {_HOUR} || ':' || _clock[1] || _clock[2]
+    END"""
 
 
 def recover_dates(cells: DataFrame) -> DataFrame:

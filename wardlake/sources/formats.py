@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from wardlake.functions.documents import json_members
+from wardlake.functions.documents import csv_fields, json_members
 from wardlake.functions.names import quoted
 from wardlake.sources.catalog import KEYED_DATASETS, LINEAGE_TYPES, SUPPORTED_FORMATS, Dataset
 from wardlake.storage import files
 
 # Standard CSV: quotes may enclose line breaks and are escaped by doubling.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+# Where Spark puts the text of a CSV record whose number of fields differs from the header's.
+_MISFIT = "_misfit"
 
 
 class SourceError(ValueError):
@@ -63,11 +65,21 @@ def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame
 
 
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    # Spark maps a schema to CSV columns by position, so the schema follows the header. With
-    # enforceSchema off, a file whose header differs fails the job instead of shifting columns.
+    """Read all columns as text. Short records are padded, and an overlong one fails the job.
+
+    Spark maps a schema to CSV columns by position, so the schema follows the header. With
+    enforceSchema off, a file whose header differs fails the job instead of shifting columns.
+    """
     header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
-    reader = spark.read.schema(StructType([*map(_as_text, header)]))
-    return reader.options(**_CSV_OPTIONS, enforceSchema=False).csv(path)
+    rows = (
+        spark.read.schema(StructType([*map(_as_text, [*header, _MISFIT])]))
+        .options(**_CSV_OPTIONS, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
+        .csv(path)
+    )
+    misfit, last_cell = F.col(_MISFIT), F.col(quoted(header[-1]))
+    is_short = last_cell.isNull() & (F.size(csv_fields(misfit)) <= len(header))
+    refusal = F.raise_error(f"{path} has a record with more fields than its header")
+    return rows.where(F.when(misfit.isNull() | is_short, True).otherwise(refusal)).drop(_MISFIT)
 
 
 def _read_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:

@@ -67,6 +67,12 @@ def write_text(spark: SparkSession, path: str, pieces: Iterable[str] = ()) -> No
             stream.write(piece.encode())
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """A file's modification time, in milliseconds since the epoch."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getFileStatus(target).getModificationTime()
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, on file systems that allow it."""
     file_system, target = _resolve(spark, path)

@@ -33,6 +33,10 @@ class Table:
         """Whether a write has run to its end."""
         return files.exists(self.spark, files.join(self.path, _COMPLETE_MARKER))
 
+    def completed_at(self) -> int:
+        """When the last full write ended, in milliseconds since the epoch."""
+        return files.modified(self.spark, files.join(self.path, _COMPLETE_MARKER))
+
     def schema(self) -> StructType:
         """The declared schema."""
         if not self.is_complete():
