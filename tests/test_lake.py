@@ -22,12 +22,14 @@ from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
 from wardlake.sources.formats import SourceError
 from wardlake.storage.lake import LAB_RESULTS, REFINED_TABLES, VARIANTS, Lake
+from wardlake.streaming.backfill import stream_raw_landing
 
 
 @pytest.fixture(scope="module")
 def built(spark, odd_sources, tmp_path_factory):
     """The folder of a lake built from the odd rows. Tests that change it take a copy."""
     root = tmp_path_factory.mktemp("built") / "the lake+1"
+    stream_raw_landing(spark, odd_sources, root)
     lake_full_refresh(spark, odd_sources, root)
     return root
 

@@ -83,6 +83,7 @@ def test_clipping_equals_round_by_round_exclusion(spark):
         "cuts through cells": [1000 + dice.gauss(0, 0.01) for _ in range(3000)] + [0.0, 2000.0],
         "both signs": [dice.gauss(0, 1) ** 3 for _ in range(300)] + [0.0, -0.0],
         "one per round": [0.0] * 20 + [10.0**power for power in range(1, 60)],
+        **{f"on the cut at {c}": [c] * 17 + [c - 3, c + 3] for c in (0.0, 7.0, 100.0, 1e6)},
         "square overflows": [1.0, 2.0] * 10 + [1e300],
         "constant": [0.1] * 7,
         "single": [5.0],

@@ -84,8 +84,9 @@ def _cell_clipper(group: str, deviations: float) -> Callable[[pd.DataFrame], pd.
             spreads = np.hypot(np.sqrt(cells.variance), cells.center - mean).to_numpy()
             shares = cells.weight.to_numpy() / max(count - 1, 1)
             std_dev = np.hypot.reduce(spreads * np.sqrt(shares))
-            low = max(low, mean - deviations * std_dev)
-            high = min(high, mean + deviations * std_dev)
+            # The margin keeps rounding from pushing out a value that lies exactly on the cut.
+            reach = deviations * std_dev * (1 + 1e-13) + 4 * np.spacing(abs(mean))
+            low, high = max(low, mean - reach), min(high, mean + reach)
             inside = (cells.least >= low) & (cells.greatest <= high)
             outside = (cells.greatest < low) | (cells.least > high)
             finished = inside.all()

@@ -29,7 +29,10 @@ def land_sources(sources: SourceFolder, lake: Lake) -> set[str]:
 def write_raw_manifest(lake: Lake, timestamp: str) -> None:
     """List the files of the raw zone in its manifest."""
     tables = [lake.raw(dataset) for dataset in LANDED_DATASETS]
-    write_manifest(lake.spark, lake.path("raw"), tables, timestamp)
+    if lake.landed_files().exists():
+        tables.append(lake.landed_files())
+    schemas = {table.path: table.file_schema() for table in tables}
+    write_manifest(lake.spark, lake.path("raw"), schemas, timestamp)
 
 
 def raw_zone_landing(

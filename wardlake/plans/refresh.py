@@ -90,8 +90,8 @@ def verify_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def write_refined_manifest(lake: Lake, timestamp: str) -> None:
     """List the files of the refined zone in its manifest."""
-    tables = [lake.refined(table) for table in REFINED_TABLES]
-    write_manifest(lake.spark, lake.path("refined"), tables, timestamp)
+    schemas = {table.path: table.file_schema() for table in map(lake.refined, REFINED_TABLES)}
+    write_manifest(lake.spark, lake.path("refined"), schemas, timestamp)
 
 
 def refined_table_sizes(lake: Lake) -> DataFrame:

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from wardlake.sources.catalog import REFERENCE_DATASETS, Dataset
+from wardlake.sources.catalog import DELIVERED_FILES, REFERENCE_DATASETS, Dataset
 from wardlake.storage import files
+from wardlake.storage.append_only import AppendOnlyTable
 from wardlake.storage.scratch import shared_folder
 from wardlake.storage.table import Table
 
@@ -67,6 +68,10 @@ class Lake:
         zone = "raw/reference" if dataset in REFERENCE_DATASETS else "raw"
         return Table(self.spark, self.path(zone, dataset.name))
 
+    def landed_files(self) -> AppendOnlyTable:
+        """The first delivered version of each file from outside clinics."""
+        return AppendOnlyTable(self.spark, self.path("raw", DELIVERED_FILES.name), "file_path")
+
     def refined(self, table: RefinedTable) -> Table:
         """A cleaned table."""
         sort_by = (*table.cluster_by, table.key)

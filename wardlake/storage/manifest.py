@@ -1,7 +1,7 @@
 """Zone manifests: every data file with its row count, schema and SHA-256, and their check."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 from wardlake.storage import files
 from wardlake.storage.json_output import write_document
 from wardlake.storage.scratch import materialize
-from wardlake.storage.table import Table
 
 MANIFEST_NAME = "manifest.json"
 
@@ -21,8 +20,10 @@ _MANIFEST_SCHEMA = f"""files array<struct<
 _DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 
 
-def write_manifest(spark: SparkSession, zone: str, tables: Sequence[Table], timestamp: str) -> None:
-    """Describe all data files of ``tables``, which lie in the folder ``zone``, sorted by path.
+def write_manifest(
+    spark: SparkSession, zone: str, schemas: Mapping[str, StructType], timestamp: str
+) -> None:
+    """Describe all data files below ``zone``, sorted by path, given each table folder's schema.
 
     Executors hash the files and count their rows. The count reads no column, only footers.
     """
@@ -41,7 +42,7 @@ def write_manifest(spark: SparkSession, zone: str, tables: Sequence[Table], time
             "file_name",
             F.coalesce("row_count", F.lit(0)).alias("row_count"),
             "byte_count",
-            _columns_of_file(zone, tables).alias("schema"),
+            _columns_of_file(zone, schemas).alias("schema"),
             "sha256_checksum",
             F.lit(timestamp).alias("processing_timestamp"),
         )
@@ -84,16 +85,15 @@ def _relative_path(spark: SparkSession, zone: str, uri_column: str) -> Column:
     return F.url_decode(F.replace(below_zone, F.lit("+"), F.lit("%2B")))
 
 
-def _columns_of_file(zone: str, tables: Sequence[Table]) -> Column:
-    """The column list of the table that ``file_name`` lies in; folders hold the partition value."""
+def _columns_of_file(zone: str, schemas: Mapping[str, StructType]) -> Column:
+    """The column list of the table that ``file_name`` lies in."""
 
-    def if_inside(table: Table) -> Column:
+    def if_inside(folder: str) -> Column:
         columns = [
             {"name": field.name, "dtype": field.dataType.simpleString()}
-            for field in table.schema()
-            if field.name != table.partition_by
+            for field in schemas[folder]
         ]
-        folder = table.path.removeprefix(f"{zone}/")
-        return F.when(F.col("file_name").startswith(f"{folder}/"), json.dumps(columns))
+        prefix = folder.removeprefix(f"{zone}/") + "/"
+        return F.when(F.col("file_name").startswith(prefix), json.dumps(columns))
 
-    return F.from_json(F.coalesce(*map(if_inside, tables)), _COLUMN_LIST)
+    return F.from_json(F.coalesce(*map(if_inside, schemas)), _COLUMN_LIST)

@@ -44,6 +44,10 @@ class Table:
         declared = files.read_text(self.spark, files.join(self.path, _SCHEMA_FILE))
         return StructType.fromJson(json.loads(declared))
 
+    def file_schema(self) -> StructType:
+        """The columns inside the files; the partition value stands in the folder names."""
+        return StructType([field for field in self.schema() if field.name != self.partition_by])
+
     def declare(self, schema: StructType) -> None:
         """Set the schema that readers use."""
         files.write_text(self.spark, files.join(self.path, _SCHEMA_FILE), [schema.json()])
