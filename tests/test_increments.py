@@ -15,7 +15,7 @@ from wardlake.plans import incremental
 from wardlake.plans.lab_store import merge_lab_results
 from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
-from wardlake.storage import partitions, versioned
+from wardlake.storage import files, partitions, versioned
 from wardlake.storage.lake import LAB_RESULTS, PATIENT_MASTER, PATIENTS, VARIANTS
 from wardlake.storage.scratch import materialize, shared_folder, short_lived_scratch
 from wardlake.storage.table import Table
@@ -93,9 +93,11 @@ def test_merge_stopped_while_staging_leaves_the_table_as_it_was(table, delivery,
 
 def test_merge_stopped_while_overwriting_loses_nothing(spark, table, delivery, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(partitions, "_publish", stop)
+        patch.setattr(partitions.PartitionedTable, "_publish", stop)
         merge_lab_results(table, delivery)
     shutil.rmtree(Path(table.path, "collection_year=2023"))
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        table.read()
     merge_lab_results(table, delivery)
     assert contents(table) == MERGED
 
@@ -106,6 +108,18 @@ def test_merge_stopped_while_overwriting_loses_nothing(spark, table, delivery, m
     assert contents(table) == [("later", "2023", 300), *MERGED]
 
 
+def test_merge_stopped_while_removing_its_stage_is_not_published_again(
+    table, delivery, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files.OwnFolder, "remove", stop)
+        merge_lab_results(table, delivery)
+    (staged_year,) = Path(table.path).glob("_stages/*/rows/collection_year=2023")
+    shutil.rmtree(staged_year)
+    assert merge_lab_results(table, delivery).isEmpty()
+    assert contents(table) == MERGED
+
+
 def test_merge_takes_on_a_new_source_column(table, delivery):
     merge_lab_results(table, delivery.where("row_seq = 202").withColumn("analyser", F.lit("A1")))
     assert rows_of(table.read().dropna(subset="analyser"), "lab_result_id") == [("new",)]

@@ -15,21 +15,20 @@ from wardlake.plans.incremental import DEFAULT_CUTOFF, received_before
 from wardlake.plans.refine import ensure_refined
 from wardlake.sources.folder import SourceFolder
 from wardlake.storage.lake import LAB_RESULTS, Lake
-from wardlake.storage.partitions import finish_interrupted_change, replace_partitions
+from wardlake.storage.partitions import PartitionedTable
 from wardlake.storage.scratch import materialize
-from wardlake.storage.table import Table
 
 _RULE = recipes.LAB_RESULTS.duplicates
 _YEAR = LAB_RESULTS.partition_by
 
 
-def merge_lab_results(table: Table, raw: DataFrame) -> DataFrame:
+def merge_lab_results(table: PartitionedTable, raw: DataFrame) -> DataFrame:
     """Merge raw rows into the stored results, and return the rows inserted or updated.
 
     Only the years that gain or lose a row are rewritten. A row that doesn't beat the stored copy
     of its id changes nothing, so merging a delivery again writes nothing.
     """
-    finish_interrupted_change(table)
+    table.finish_interrupted_change()
     stored = table.read()
     incoming = materialize(_RULE.survivors(clean(raw, recipes.LAB_RESULTS)))
     changes = materialize(_RULE.improvements(incoming, stored, _YEAR))
@@ -40,7 +39,7 @@ def merge_lab_results(table: Table, raw: DataFrame) -> DataFrame:
     if years:
         touched = stored.where(F.col(_YEAR).isin(years))
         unchanged = match_key(touched, changes.select(_RULE.key), _RULE.key, "left_anti")
-        replace_partitions(table, years, union_all([unchanged, changes.drop(REPLACED)]))
+        table.replace_partitions(years, union_all([unchanged, changes.drop(REPLACED)]))
     return changes
 
 

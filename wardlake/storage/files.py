@@ -86,9 +86,9 @@ class OwnFolder:
         self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
         self._spark = spark
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        file_system, target = _resolve(self._spark, self.path)
+    def remove(self, *inner: str) -> None:
+        """Remove the folder now, or only a path inside it."""
+        file_system, target = _resolve(self._spark, join(self.path, *inner))
         file_system.delete(target, True)
 
     def remove_at_exit(self) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from wardlake.sources.catalog import DELIVERED_FILES, REFERENCE_DATASETS, Dataset
 from wardlake.storage import files
 from wardlake.storage.append_only import AppendOnlyTable
+from wardlake.storage.partitions import PartitionedTable
 from wardlake.storage.scratch import shared_folder
 from wardlake.storage.table import Table
 
@@ -75,7 +76,8 @@ class Lake:
     def refined(self, table: RefinedTable) -> Table:
         """A cleaned table."""
         sort_by = (*table.cluster_by, table.key)
-        return Table(self.spark, self.path("refined", table.name), sort_by, table.partition_by)
+        kind = PartitionedTable if table.partition_by else Table
+        return kind(self.spark, self.path("refined", table.name), sort_by, table.partition_by)
 
     def reference(self, dataset: Dataset) -> Table:
         """The current version of a lookup table; the landed one may be older."""

@@ -1,16 +1,15 @@
 """Replacing some partitions of a table in place, safely against a stop at any point.
 
 Overwriting a partition destroys the rows that its new content is computed from. The new content
-is therefore staged first, and a completely staged change is never lost: whoever touches the table
-next publishes it. The stage lies inside the table's folder, hidden from readers, so replacing the
-whole table also discards changes that were pending against its old content.
+is therefore staged first, and a completely staged change is never lost: the next merge publishes
+it. The stage lies inside the table's folder, hidden from readers, so replacing the whole table
+also discards changes that were pending against its old content.
 
 There may be one writer per table at a time.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -18,47 +17,62 @@ from wardlake.storage import files
 from wardlake.storage.table import Table
 
 _STAGES = "_stages"
+_ROWS = "rows"
 _PARTITION_LIST = "partitions"
 _PUBLISHED_MARKER = "published"
 
 
-def replace_partitions(table: Table, partitions: Sequence[str], rows: DataFrame) -> None:
-    """Make ``rows`` the content of the named partitions and leave all others untouched."""
-    stage = files.OwnFolder(table.spark, files.join(table.path, _STAGES), "change")
-    files.write_text(table.spark, files.join(stage.path, _PARTITION_LIST), [json.dumps(partitions)])
-    _staged_rows(table, stage.path).replace(rows)
-    _publish(table, stage.path)
-    stage.remove()
-
-
-def finish_interrupted_change(table: Table) -> None:
-    """Publish a change that a stopped run had staged completely. Call it before reading."""
-    stages = files.join(table.path, _STAGES)
-    for name in files.list_names(table.spark, stages):
-        stage = files.join(stages, name)
-        published = files.exists(table.spark, files.join(stage, _PUBLISHED_MARKER))
-        if _staged_rows(table, stage).is_complete() and not published:
-            _publish(table, stage)
-
-
-def _staged_rows(table: Table, stage: str) -> Table:
-    return replace(table, path=files.join(stage, "rows"))
-
-
-def _publish(table: Table, stage: str) -> None:
-    """Copy the staged partitions over the live ones. Repeating this does no harm."""
-    spark = table.spark
-    staged = _staged_rows(table, stage)
-    rows = staged.read()
-    table.writer(rows).option("partitionOverwriteMode", "dynamic").save(table.path)
-
-    # A dynamic overwrite only knows partitions that have rows, so emptied ones need their own.
-    filled = set(files.list_names(spark, staged.path))
-    for value in json.loads(files.read_text(spark, files.join(stage, _PARTITION_LIST))):
-        folder = f"{table.partition_by}={value}"
-        if folder not in filled:
-            no_rows = rows.drop(table.partition_by).limit(0)
-            no_rows.write.mode("overwrite").parquet(files.join(table.path, folder))
-
-    table.declare(rows.schema)
-    files.write_text(spark, files.join(stage, _PUBLISHED_MARKER))
+class PartitionedTable(Table):
+    """A table whose partitions can also be replaced one by one."""
+
+    def read(self) -> DataFrame:
+        """All rows. Refuses while a change is half published, when some may be missing."""
+        if self._unpublished_stages():
+            raise FileNotFoundError(f"A merge into {self.path} is unfinished; run it again")
+        return super().read()
+
+    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the named partitions and leave all others untouched."""
+        stage = files.OwnFolder(self.spark, files.join(self.path, _STAGES), "change")
+        partition_list = files.join(stage.path, _PARTITION_LIST)
+        files.write_text(self.spark, partition_list, [json.dumps(partitions)])
+        self._staged_rows(stage.path).replace(rows)
+        self._publish(stage.path)
+        # The rows go before the marker, so that a remnant of them is never published again.
+        stage.remove(_ROWS)
+        stage.remove()
+
+    def finish_interrupted_change(self) -> None:
+        """Publish a change that a stopped run had staged completely."""
+        for stage in self._unpublished_stages():
+            self._publish(stage)
+
+    def _unpublished_stages(self) -> list[str]:
+        folder = files.join(self.path, _STAGES)
+        stages = [files.join(folder, name) for name in files.list_names(self.spark, folder)]
+        return [
+            stage
+            for stage in stages
+            if self._staged_rows(stage).is_complete()
+            and not files.exists(self.spark, files.join(stage, _PUBLISHED_MARKER))
+        ]
+
+    def _staged_rows(self, stage: str) -> Table:
+        return Table(self.spark, files.join(stage, _ROWS), self.sort_by, self.partition_by)
+
+    def _publish(self, stage: str) -> None:
+        """Copy the staged partitions over the live ones. Repeating this does no harm."""
+        staged = self._staged_rows(stage)
+        rows = staged.read()
+        self.writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
+
+        # A dynamic overwrite only knows partitions that have rows, so emptied ones need their own.
+        filled = set(files.list_names(self.spark, staged.path))
+        for value in json.loads(files.read_text(self.spark, files.join(stage, _PARTITION_LIST))):
+            folder = f"{self.partition_by}={value}"
+            if folder not in filled:
+                no_rows = rows.drop(self.partition_by).limit(0)
+                no_rows.write.mode("overwrite").parquet(files.join(self.path, folder))
+
+        self.declare(rows.schema)
+        files.write_text(self.spark, files.join(stage, _PUBLISHED_MARKER))
