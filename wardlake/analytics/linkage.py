@@ -59,23 +59,32 @@ def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataF
 
 
 def _blocks() -> Column:
-    """A profile's blocks, hashed. A block that needs a missing value is null and is left out."""
+    """A profile's blocks, hashed. A block that needs a missing value is left out."""
     both_names = "IF(given < family, given || ' ' || family, family || ' ' || given)"
     kinds = (
-        f"transform({_spellings('given')}, name -> 'given ' || name || ' ' || family || born)",
-        f"transform({_spellings('family')}, name -> 'family ' || given || ' ' || name || born)",
-        f"transform({_date_readings('born')}, reading -> 'born ' || {both_names} || reading)",
-        f"transform(contacts, contact -> 'names ' || {both_names} || contact)",
-        "transform(contacts, contact -> 'given ' || given || born || contact)",
-        "transform(contacts, contact -> 'family ' || family || born || contact)",
+        _keys(_places("given"), f"'given ' || {_without_letter('given')} || ' ' || family || born"),
+        _keys(_places("family"), f"'family ' || {_without_letter('family')} || born || given"),
+        _keys(_date_readings("born"), f"'born ' || {both_names} || item"),
+        _keys("contacts", f"'names ' || {both_names} || item"),
+        _keys("contacts", "'given ' || given || born || item"),
+        _keys("contacts", "'family ' || family || born || item"),
     )
-    return F.expr(f"transform(array_compact(concat({', '.join(kinds)})), key -> xxhash64(key))")
+    return F.expr(f"array_compact(concat({', '.join(kinds)}))")
 
 
-def _spellings(name: str) -> str:
-    """SQL for a name and its forms with one letter less. Names one error apart share a form."""
-    places = f"sequence(1, coalesce(length({name}), 0) + 1)"
-    return f"transform({places}, i -> overlay({name} PLACING '' FROM i FOR 1))"
+def _keys(items: str, key: str) -> str:
+    """SQL for one key per ``item``. Each is hashed at once, so a long name takes little memory."""
+    # Null hashes to an ordinary number, which would put all incomplete profiles in one block.
+    return f"transform({items}, item -> nullif(xxhash64({key}), xxhash64(NULL)))"
+
+
+def _places(name: str) -> str:
+    return f"sequence(1, coalesce(length({name}), 0) + 1)"
+
+
+def _without_letter(name: str) -> str:
+    """SQL for a name less its letter at place ``item``. Names one error apart share such a form."""
+    return f"overlay({name} PLACING '' FROM item FOR 1)"
 
 
 def _date_readings(date: str) -> str:
