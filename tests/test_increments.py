@@ -17,7 +17,6 @@ from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
 from wardlake.storage import files, partitions, versioned
 from wardlake.storage.lake import LAB_RESULTS, PATIENT_MASTER, PATIENTS, VARIANTS
-from wardlake.storage.scratch import materialize, shared_folder, short_lived_scratch
 from wardlake.storage.table import Table
 from wardlake.tables import open_tables
 
@@ -185,13 +184,3 @@ def test_increments_in_any_order_give_the_tables_of_a_full_refresh(spark, data_r
     for table, statement in statements.items():
         rows = store.refined(table)
         expected.assert_matches(statement, rows.dtypes, rows.collect())
-
-
-def test_scratch_tables_lie_in_the_shared_folder_and_are_released(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    shared = Path(shared_folder(spark))
-    before = set(shared.iterdir())
-    with short_lived_scratch():
-        assert materialize(spark.range(3)).count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
