@@ -27,6 +27,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, which means the same on every machine."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     file_system, target = _resolve(spark, path)
@@ -61,10 +67,15 @@ def parquet_footer(spark: SparkSession, path: str) -> bytes | None:
 
 def write_text(spark: SparkSession, path: str, pieces: Iterable[str] = ()) -> None:
     """Create or replace a UTF-8 file from pieces of text, holding only one piece at a time."""
+    write_bytes(spark, path, (piece.encode() for piece in pieces))
+
+
+def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create or replace a file from pieces, holding only one at a time."""
     file_system, target = _resolve(spark, path)
     with closing(file_system.create(target, True)) as stream:
         for piece in pieces:
-            stream.write(piece.encode())
+            stream.write(piece)
 
 
 def modified(spark: SparkSession, path: str) -> int:
