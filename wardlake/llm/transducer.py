@@ -24,8 +24,8 @@ _SELF_TEST = "  Ｔhe ﬁrst\tunbelievably  internationalized 2024 café 𝄞 <s
 
 _CODE_POINT_BITS = 21
 _COUNT_BITS = 24
-# A prime, so that the remainder of a key spreads over all slots.
-_SLOTS = 4_194_301
+# A prime near 2 ** 21 times the golden ratio, which spreads consecutive states evenly.
+_SLOTS = 3_393_311
 _MAX_STATES = 400_000
 
 
