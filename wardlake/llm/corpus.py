@@ -47,5 +47,6 @@ def with_evaluated(rows: DataFrame, **expressions: str) -> DataFrame:
     Catalyst copies a projection's expressions into filters and lambdas, where they would run again
     for every array element. It never does so with the output of a generator.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    computed = rows.selectExpr("*", *(f"{sql} AS _{name}" for name, sql in expressions.items()))
+    fields = ", ".join(f"_{name} AS {name}" for name in expressions)
+    return computed.selectExpr(*rows.columns, f"inline(array(struct({fields})))")

@@ -3,6 +3,7 @@
 Everything is a Spark SQL expression over one row, so there is no shuffle and no Python worker.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ _SENTENCE_END = r"""[.!?…:]["'”’»)\]]*(?!\S)|[。！？।؟]"""
 # What stands between the entries of a menu or a breadcrumb trail.
 _MENU_SEPARATOR = " [|>»›•·] "
 
-# Lines that are a whole menu entry, and phrases of legal or technical notices, in lower case.
+# Lines that are a whole menu entry, and phrases of legal or technical notices.
 MENU_ENTRIES = ("home", "menu", "search", "log in", "sign in", "sign up", "read more", "share")
 BOILERPLATE_PHRASES = (
     "all rights reserved",
@@ -90,13 +91,14 @@ def _assess(rows: DataFrame, rules: QualityRules) -> DataFrame:
     rows = with_evaluated(
         rows, lines=r"split(text, '\n')", words=r"regexp_extract_all(text, r'\S+', 0)"
     )
+    rows = with_evaluated(rows, tags=f"sort_array({_window_tags(width)})")
     failures = F.transform("lines", lambda line: _failed_rule(line, rules))
     rows = with_evaluated(
         rows.withColumn("verdicts", failures),
         failures="verdicts",
         n_words="size(words)",
-        word_chars="length(concat_ws('', words))",
-        n_repeat_words=f"IF(size(words) > {width}, {_repeated_words(width)}, 0)",
+        word_chars="length(array_join(words, ''))",
+        n_repeat_words=_repeated_words(width),
     )
     rows = with_evaluated(
         rows,
@@ -119,12 +121,8 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     length = F.length(line).cast("long")
     entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
     is_menu = entries >= F.greatest(F.lit(3), length / rules.max_menu_entry_chars)
-    label = F.lower(F.btrim(line, F.lit(" \t\r.!…»>")))
-    is_entry = (length <= rules.max_menu_entry_chars) & label.isin(*rules.menu_entries)
-    phrases = F.array(*map(F.lit, rules.boilerplate_phrases)).cast("array<string>")
-    is_notice = (length <= rules.max_notice_chars) & F.exists(
-        F.array(F.lower(line)), lambda low: F.exists(phrases, lambda phrase: low.contains(phrase))
-    )
+    is_entry = line.rlike(rf"^[\s»>]*+{_any_of(rules.menu_entries)}[\s.!…»>]*+$")
+    is_notice = (length <= rules.max_notice_chars) & line.rlike(_any_of(rules.boilerplate_phrases))
     allowed = F.greatest(F.lit(rules.free_noise_marks), length * rules.max_noise_percent / 100)
     is_noisy = F.regexp_count(line, F.lit(_NOISE)) > allowed
     return (
@@ -135,25 +133,39 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
     )
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    """A pattern for any of the phrases in any case; without phrases it matches nothing."""
+    return f"(?iu:{'|'.join(map(re.escape, phrases)) or '(?!)'})"
+
+
+def _window_tags(width: int) -> str:
+    """SQL for a number per window of ``words``: a hash in its high half, its start in the low."""
+    hashes, covered = "transform(words, word -> xxhash64(word))", 1
+    while covered < width:
+        step = min(covered, width - covered)
+        later = f"slice(hashes, {step + 1}, size(hashes))"
+        doubled = f"zip_with(hashes, {later}, (a, b) -> shiftleft(a, {step}) ^ b)"
+        hashes, covered = _let("hashes", hashes, doubled), covered + step
+    complete = f"slice({hashes}, 1, greatest(size(words) - {width - 1}, 0))"
+    return f"transform({complete}, (hash, start) -> shiftleft(xxhash64(hash), 32) | start)"
+
+
 def _repeated_words(width: int) -> str:
     """SQL for the number of ``words`` inside windows that occur twice or more.
 
-    Most texts have no such window, which a hash set shows. In the others, sorting brings equal
-    windows together, and each repeated one covers the words up to the start of the next.
+    The sorted ``tags`` single out the windows that share a hash. Only those are spelled out and
+    compared, and each repeated one covers the words up to the start of the next.
     """
-    windows = (
-        f"transform(sequence(1, size(words) - {width - 1}),"
-        f" start -> concat_ws(' ', slice(words, start, {width})))"
-    )
-    ranked = "sort_array(transform(windows, (phrase, start) -> struct(phrase, start)))"
-    starts = (
-        "sort_array(filter(ranked, (one, i) ->"
-        " one.phrase = get(ranked, i - 1).phrase OR one.phrase = get(ranked, i + 1).phrase).start)"
-    )
+    suspects = """filter(tags, (tag, i) ->
+        shiftright(tag ^ get(tags, i - 1), 32) = 0 OR shiftright(tag ^ get(tags, i + 1), 32) = 0)"""
+    start = f"int(tag & {(1 << 32) - 1})"
+    phrase = f"concat_ws(' ', slice(words, {start} + 1, {width}))"
+    ranked = f"sort_array(transform({suspects}, tag -> struct({phrase} AS phrase, {start} AS start)))"
+    starts = """sort_array(filter(ranked, (one, i) ->
+        one.phrase = get(ranked, i - 1).phrase OR one.phrase = get(ranked, i + 1).phrase).start)"""
     gains = f"transform(starts, (start, i) -> least({width}, get(starts, i + 1) - start))"
-    covered = _let("starts", starts, f"aggregate({gains}, 0, (total, gain) -> total + gain)")
-    all_differ = "size(array_distinct(windows)) = size(windows)"
-    return _let("windows", windows, f"IF({all_differ}, 0, {_let('ranked', ranked, covered)})")
+    covered = f"aggregate({gains}, 0, (total, gain) -> total + gain)"
+    return _let("ranked", ranked, _let("starts", starts, covered))
 
 
 def _let(name: str, value: str, body: str) -> str:
