@@ -5,7 +5,7 @@ import io
 import json
 
 import pyarrow as pa
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -71,23 +71,27 @@ def json_documents(draw):
 
 @in_batches
 @given(st.lists(json_documents(), min_size=60, max_size=60))
+@example([r'[{"\ud83d\ude00 \ud83de00": null}, 4, -5]', r'{"\ud83de00": {"\ude00": "\ud83d"}}'])
 def test_json_is_accepted_and_split_as_python_does(spark, documents):
     def only_objects(value):
         return value if isinstance(value, dict) else None
 
+    def loaded(text):
+        # UTF-8 can't hold half of a surrogate pair; once decoded, it is a question mark in Spark.
+        decoded = json.dumps(json.loads(text), ensure_ascii=False)
+        return json.loads(decoded.encode(errors="replace"))
+
     content = F.col("content")
     parsed = parse_all(spark, documents, json_elements(content), json_members(content))
     for document, (elements, members) in zip(documents, parsed, strict=True):
         try:
-            # UTF-8 can't hold half of a surrogate pair; Spark stores a question mark for it.
-            decoded = json.dumps(json.loads(document), ensure_ascii=False)
-            value = json.loads(decoded.encode(errors="replace"))
+            value = loaded(document)
         except ValueError:
             value = None
         assert (elements is not None) == isinstance(value, list), document
         assert (members is not None) == isinstance(value, dict), document
         if elements is not None:
-            assert [text and json.loads(text) for text in elements] == [*map(only_objects, value)]
+            assert [text and loaded(text) for text in elements] == [*map(only_objects, value)]
         if members is not None:
             objects = {key: only_objects(inner) for key, inner in value.items()}
-            assert {key: text and json.loads(text) for key, text in members} == objects
+            assert {key: text and loaded(text) for key, text in members} == objects
