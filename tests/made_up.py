@@ -17,7 +17,12 @@ from wardlake.sources import catalog
 EARLY = dt.datetime(2024, 6, 1)
 LATE = dt.datetime(2025, 8, 1)
 
-ALL_DATASETS = (*catalog.SOURCE_DATASETS, *catalog.REFERENCE_DATASETS, catalog.DELIVERED_FILES)
+ALL_DATASETS = (
+    *catalog.SOURCE_DATASETS,
+    *catalog.REFERENCE_DATASETS,
+    catalog.DELTA_PATIENTS,
+    catalog.DELIVERED_FILES,
+)
 
 
 def alpha(patient_id, **changes):

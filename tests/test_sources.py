@@ -5,8 +5,10 @@ import json
 import os
 
 import pyarrow as pa
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.made_up import DIAGNOSES_HEADER, arrow_table, lab
@@ -157,6 +159,63 @@ def test_unusable_sources_are_refused(spark, sources, folder):
         sources.read(catalog.MEDICATIONS).collect()
 
 
+def prescriptions(*ids, without=None):
+    names = [name for name in catalog.MEDICATIONS.schema.names if name != without]
+    return [dict.fromkeys(names, str(key)) for key in ids]
+
+
+def test_json_lines_load_whole_in_order_and_in_several_tasks(sources, folder, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    lines = map(json.dumps, prescriptions(*range(528)))
+    (folder / "medications_log.json").write_text("\ufeff" + "\n\n".join(lines))
+    rows = sources.read(catalog.MEDICATIONS)
+    assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert [int(row.medication_id) for row in rows.orderBy("row_seq").collect()] == list(range(528))
+
+
+@pytest.mark.parametrize("layout", ["[{0}]\n[{0}]", "[{0}] [{0}]", "{0}\n{0} {0}", "{0}\n{0} x"])
+def test_content_after_a_json_value_is_refused(sources, folder, layout):
+    (folder / "medications_log.json").write_text(layout.format(json.dumps(*prescriptions(1))))
+    with pytest.raises(SourceError, match="medications_log.json is empty or malformed"):
+        sources.read(catalog.MEDICATIONS)
+
+
+WRITERS = {
+    "csv": lambda rows, path: pyarrow.csv.write_csv(pa.Table.from_pylist(rows), path),
+    "json": lambda rows, path: path.write_text(json.dumps(rows, indent=1)),
+    "parquet": lambda rows, path: pq.write_table(pa.Table.from_pylist(rows), path),
+}
+
+
+@pytest.mark.parametrize("suffix", WRITERS)
+def test_every_file_at_any_depth_is_read_and_checked(spark, folder, suffix):
+    root, write = folder / f"medications_log.{suffix}", WRITERS[suffix]
+    (root / "2025" / "03").mkdir(parents=True)
+    awkward = ['a,"b"\r\nc\\', " 007 ", "😀"]
+    write(prescriptions(1), root / f"top.{suffix}")
+    write(prescriptions(*awkward), root / "2025" / "03" / f"deep.{suffix}")
+    rows = read_delivered(spark, str(root), catalog.MEDICATIONS)
+    assert sorted(row.status for row in rows.collect()) == sorted(["1", *awkward])
+
+    write(prescriptions(3, without="medication_id"), root / "2025" / f"faulty.{suffix}")
+    with pytest.raises(SourceError, match=rf"2025/faulty.{suffix} lacks .*medication_id"):
+        read_delivered(spark, str(root), catalog.MEDICATIONS)
+
+
+def test_partition_folders_supply_their_column(sources, folder):
+    table = pa.Table.from_pylist(prescriptions("a", "b"))
+    pq.write_to_dataset(table, folder / "medications_log.parquet", partition_cols=["route"])
+    assert rows_of(sources.read(catalog.MEDICATIONS), "status", "route") == [("a", "a"), ("b", "b")]
+
+
+@pytest.mark.parametrize("name", ["diagnoses_icd10.csv", "diagnoses_icd10.csv/part.csv"])
+def test_an_empty_csv_file_is_refused_by_name(sources, folder, name):
+    (folder / name).parent.mkdir(exist_ok=True)
+    (folder / name).touch()
+    with pytest.raises(SourceError, match=f"{name} is empty"):
+        sources.read(catalog.DIAGNOSES)
+
+
 def test_control_totals_count_struct_fields(spark, odd_sources):
     totals = source_load_totals(spark, odd_sources).where("dataset = 'site_beta_patients'")
     assert rows_of(totals, "file_format", "row_count", "text_cells") == [("parquet", 4, 28)]

@@ -43,7 +43,7 @@ def json_elements(content: Column) -> Column:
         return F.from_json(document, "array<string>")
 
     objects = F.zip_with(elements(content), elements(_strings_indented(content)), _if_object)
-    return F.when(_is_json(content), objects)
+    return F.when(is_one_json_value(content), objects)
 
 
 def json_members(content: Column) -> Column:
@@ -60,10 +60,10 @@ def json_members(content: Column) -> Column:
         return F.struct(member.key.alias("key"), value.alias("value"))
 
     entries = F.zip_with(members(content), members(_strings_indented(content)), entry)
-    return F.when(_is_json(content), entries)
+    return F.when(is_one_json_value(content), entries)
 
 
-def _is_json(content: Column) -> Column:
+def is_one_json_value(content: Column, strict: bool = True) -> Column:
     """Whether a cell is exactly one JSON value.
 
     from_json ignores what follows the first value. So the cell is parsed as the first element of
@@ -71,7 +71,8 @@ def _is_json(content: Column) -> Column:
     """
     seal = F.xxhash64(content).cast("string")
     sealed = F.concat(F.lit("["), content, F.lit(',"'), seal, F.lit('"]'))
-    return F.slice(F.from_json(sealed, "array<string>", _STRICT_JSON), 2, 2) == F.array(seal)
+    elements = F.from_json(sealed, "array<string>", _STRICT_JSON if strict else {})
+    return F.slice(elements, 2, 2) == F.array(seal)
 
 
 def _strings_indented(content: Column) -> Column:

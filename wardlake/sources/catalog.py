@@ -161,6 +161,8 @@ SOURCE_DATASETS = (
     VARIANTS,
     NOTES,
 )
+# A third site, with dates typed by hand. Only its own refine job reads it.
+DELTA_PATIENTS = Dataset("site_delta_patients", ALPHA_PATIENTS.schema)
 
 LAB_RANGES = Dataset(
     "lab_test_ranges",

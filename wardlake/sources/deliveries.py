@@ -51,7 +51,7 @@ def discover(versions: DataFrame) -> DataFrame:
     )
 
 
-def validate(versions: DataFrame) -> DataFrame:
+def validate(versions: DataFrame, *keep: str) -> DataFrame:
     """Compare the current columns of each discovered source file with the required ones."""
     required = F.coalesce(
         *(
@@ -69,6 +69,7 @@ def validate(versions: DataFrame) -> DataFrame:
         status.otherwise("ok").alias("status"),
         missing.alias("missing_columns"),
         F.array_except("column_names", required).alias("other_columns"),
+        *keep,
     )
 
 

@@ -1,10 +1,10 @@
 """A source folder: finding each dataset in it and bringing it to its declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cached_property, partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from wardlake.functions.names import quoted
-from wardlake.operators.joins import scanned_bytes
+from wardlake.operators.joins import MAX_BROADCAST_BYTES
 from wardlake.session import run_concurrently
 from wardlake.sources.catalog import LINEAGE_TYPES, REFERENCE_DATASETS, SOURCE_DATASETS, Dataset
 from wardlake.sources.formats import SourceError, file_format, read_delivered
@@ -26,24 +26,23 @@ from wardlake.storage import files
 # What spreadsheets and data frame libraries write into a CSV field that has no value.
 CSV_NULL_TOKENS = ("", "#N/A", "<NA>", "-nan")
 
-# Spark gives a scan task at least 4 MiB, but cleaning is worth a task for an eighth of that.
-_MIN_SCAN_TASK_BYTES = 4 * 1024 * 1024
-_MIN_CLEANING_TASK_BYTES = _MIN_SCAN_TASK_BYTES // 8
-
 # monotonically_increasing_id counts a task's rows in its lower 33 bits.
 _ROW_NUMBER_BITS = 33
+# A derived row_seq has the rank of the file above so many bits for the place within it.
+_PLACE_BITS = 40
 
 
 class SourceFolder:
     """Datasets stored as ``NAME.csv``, ``NAME.json`` or ``NAME.parquet``, each a file or a folder.
 
     Lookup tables may also lie under ``reference/``. Of several files with one stem, the last in
-    code point order counts.
+    code point order counts. With a condition ``only``, ``read`` gives just the rows that meet it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, only: Column | None = None) -> None:
         self.spark = spark
         self.path = str(path)
+        self._only = only
         self._opened: dict[str, DataFrame] = {}
 
     def require(self, datasets: Iterable[Dataset]) -> None:
@@ -65,19 +64,26 @@ class SourceFolder:
             self._opened[dataset.name] = read_delivered(self.spark, self.locate(dataset), dataset)
         return self._opened[dataset.name]
 
-    def read(self, dataset: Dataset) -> DataFrame:
-        """A dataset ready for cleaning.
+    def read(
+        self, dataset: Dataset, paths: Sequence[str] | None = None, after: DataFrame | None = None
+    ) -> DataFrame:
+        """A dataset, or its files with these ``paths``, ready for cleaning.
 
         The declared columns come first, in lower case, with absent optional ones as null. Further
-        columns follow unchanged, then ``row_seq`` and, except in lookups, ``received_at``.
+        columns follow unchanged, then ``row_seq`` and, except in lookups, ``received_at``. A
+        ``row_seq`` that has to be derived is above all those in ``after``.
         """
         rows = self.delivered(dataset)
         source_format = file_format(self.locate(dataset))
+        if paths is not None:
+            rows = rows.where(F.col("_metadata.file_path").isin(*paths))
         if "received_at" not in rows.columns and dataset not in REFERENCE_DATASETS:
             rows = _with_file_time(rows)
         if "row_seq" not in rows.columns:
-            rows = _with_input_order(rows, source_format)
-        return _spread_small_scan(_conform(rows, dataset, from_csv=source_format == "csv"))
+            start = after.selectExpr("coalesce(max(row_seq) + 1, 0)").first()[0] if after else 0
+            rows = _with_input_order(rows, source_format, paths or rows.inputFiles(), start)
+        rows = conform(rows, dataset, from_csv=source_format == "csv")
+        return rows if self._only is None else rows.where(self._only)
 
     @cached_property
     def _top_level(self) -> dict[str, str]:
@@ -92,21 +98,8 @@ class SourceFolder:
         return {name.rpartition(".")[0]: files.join(folder, name) for name in names}
 
 
-def cleaning_tasks(spark: SparkSession, stored_bytes: int) -> int:
-    """How many of the cluster's cores it pays to use for cleaning a source of this size."""
-    worthwhile = stored_bytes // _MIN_CLEANING_TASK_BYTES + 1
-    return min(worthwhile, spark.sparkContext.defaultParallelism)
-
-
-def _spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Share a scan of a few MiB among more tasks than Spark would; leave larger ones alone."""
-    size = scanned_bytes(rows)
-    scan_tasks = size // _MIN_SCAN_TASK_BYTES + 1
-    wanted_tasks = cleaning_tasks(rows.sparkSession, size)
-    return rows.repartition(wanted_tasks, "row_seq") if wanted_tasks > 2 * scan_tasks else rows
-
-
-def _conform(rows: DataFrame, dataset: Dataset, from_csv: bool) -> DataFrame:
+def conform(rows: DataFrame, dataset: Dataset, from_csv: bool) -> DataFrame:
+    """Delivered rows, of a batch or a stream, in the dataset's declared names, order and types."""
     stored = {field.name.lower(): field for field in rows.schema}
     declared = {field.name.lower(): field.dataType for field in dataset.schema}
     if dataset in SOURCE_DATASETS:
@@ -147,29 +140,27 @@ def _with_file_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("received_at", F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({since_epoch})"))
 
 
-def _with_input_order(rows: DataFrame, source_format: str) -> DataFrame:
-    """Number the rows by file path, then by their place in the file, without a shuffle.
+def _with_input_order(
+    rows: DataFrame, source_format: str, paths: Sequence[str], start: int
+) -> DataFrame:
+    """Number the rows by file path, then by their place in the file, from ``start`` on.
 
-    CSV and JSON files with multi-line records are never split, so the reading task's row counter
-    follows the file's order. The file list is one that Spark already holds for the scan.
+    A part of a text file has fewer rows than bytes, so its offset plus the reading task's row
+    counter follows the file's order. The file list is one that Spark already holds for the scan.
     """
-    place = (
-        F.col("_metadata.row_index")
-        if source_format == "parquet"
-        else F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
-    )
-    paths = sorted(rows.inputFiles())
+    counter = F.monotonically_increasing_id() % (1 << _ROW_NUMBER_BITS)
+    in_text = F.col("_metadata.file_block_start") + counter
+    place = start + (F.col("_metadata.row_index") if source_format == "parquet" else in_text)
     if len(paths) <= 1:
-        return rows.withColumn("row_seq", place.cast("long"))
-    ranks = rows.sparkSession.createDataFrame(
-        pa.table({"_file": paths, "_file_rank": range(len(paths))})
-    )
+        return rows.withColumn("row_seq", place)
+    listing = pa.table({"_file": sorted(paths), "_file_rank": range(len(paths))})
     # The file list spells a local URI 'file:///x' where the metadata column has 'file:/x'.
     same_spelling = F.regexp_replace("_file", "^([^:]+):/+", "$1:/")
+    ranks = rows.sparkSession.createDataFrame(listing).withColumn("_file", same_spelling)
     return (
         rows.withColumns({"_place": place, "_file": F.col("_metadata.file_path")})
         .withColumn("_file", same_spelling)
-        .join(F.broadcast(ranks.withColumn("_file", same_spelling)), "_file", "left")
-        .withColumn("row_seq", F.shiftleft("_file_rank", _ROW_NUMBER_BITS) + F.col("_place"))
+        .join(F.broadcast(ranks) if listing.nbytes <= MAX_BROADCAST_BYTES else ranks, "_file", "left")
+        .withColumn("row_seq", F.shiftleft("_file_rank", _PLACE_BITS) + F.col("_place"))
         .drop("_file", "_file_rank", "_place")
     )

@@ -1,4 +1,10 @@
-"""One reader per file format. Each returns the values as delivered, with text read as text."""
+"""One reader per file format. Each returns the values as delivered, with text read as text.
+
+A dataset is one file or all files below a folder, at any depth. Every file is checked for itself,
+so one that lacks a required column, or can't be read to its end, stops the job by name.
+"""
+
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -7,15 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from wardlake.functions.documents import csv_fields, json_members
+from wardlake.functions.documents import csv_fields, is_one_json_value, json_members
 from wardlake.functions.names import quoted
 from wardlake.sources.catalog import KEYED_DATASETS, LINEAGE_TYPES, SUPPORTED_FORMATS, Dataset
-from wardlake.storage import files
+from wardlake.storage import files, tree
 
 # Standard CSV: quotes may enclose line breaks and are escaped by doubling.
 _CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
 # Where Spark puts the text of a CSV record whose number of fields differs from the header's.
 _MISFIT = "_misfit"
+# Markers, checksums and unfinished output, which Spark's readers pass over.
+_HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
+_RECURSIVE = {"recursiveFileLookup": "true"}
 
 
 class SourceError(ValueError):
@@ -34,13 +43,25 @@ def read_delivered(spark: SparkSession, path: str, dataset: Dataset) -> DataFram
     reader = readers.get(file_format(path))
     if reader is None:
         raise SourceError(f"{path} has none of the supported suffixes {SUPPORTED_FORMATS}")
+    if file_format(path) != "json" and files.is_folder(spark, path):
+        listing = tree.list_files(spark, path).where(~F.col("file_name").rlike(_HIDDEN))
+        columns = tree.list_columns(listing, path, file_format(path))
+        if file_format(path) == "parquet" and "basePath" in listing_options(spark, path):
+            from_folders = F.regexp_extract_all("file_name", F.lit("([^/=]+)=[^/]*/"))
+            columns = columns.withColumn("columns", F.concat("columns", from_folders))
+        _require(columns.withColumn("file", F.concat(F.lit(f"{path}/"), "file_name")), dataset)
     rows = reader(spark, path, dataset)
-    present = {name.lower() for name in rows.columns}
-    if missing := [name for name in dataset.required if name.lower() not in present]:
-        raise SourceError(f"{path} lacks the required columns {missing}")
+    _require_columns(path, rows.columns, dataset)
     return rows
 
 
+def listing_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """How to find a dataset's files: at any depth, and with folders named key=value as columns."""
+    names = [name for name in files.list_names(spark, path) if not re.search(_HIDDEN, name)]
+    is_partitioned = names and all("=" in name for name in names)
+    return {"basePath": path, "recursiveFileLookup": "false"} if is_partitioned else _RECURSIVE
+
+
 def keyed_entry(dataset: Dataset, member: Column) -> list[Column]:
     """The dataset's columns for one (key, value) member of its keyed JSON document."""
     key, *details = dataset.schema.fields
@@ -48,11 +69,27 @@ def keyed_entry(dataset: Dataset, member: Column) -> list[Column]:
     return [member.key.alias(key.name), *(parsed[item.name].alias(item.name) for item in details)]
 
 
+def _require(layouts: DataFrame, dataset: Dataset) -> None:
+    """Stop at a ``file`` whose ``columns`` are null or lack a required one."""
+    required = F.lit([name.lower() for name in dataset.required])
+    missing = F.array_except(required, F.transform("columns", F.lower))
+    for fault in layouts.where(missing.isNull() | (F.size(missing) > 0)).orderBy("file").take(1):
+        _require_columns(fault.file, fault.columns, dataset)
+
+
+def _require_columns(path: str, columns: list[str] | None, dataset: Dataset) -> None:
+    if columns is None:
+        raise SourceError(f"{path} is empty or malformed")
+    present = {name.lower() for name in columns}
+    if missing := [name for name in dataset.required if name.lower() not in present]:
+        raise SourceError(f"{path} lacks the required columns {missing}")
+
+
 def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Read with the declared schema if the file's footer agrees with it, else as stored.
+    """Read all stored columns. ``SourceFolder.read`` brings them to the declared types.
 
-    Forcing the declared schema would turn a missing column into silent nulls and hide further
-    ones. ``SourceFolder.read`` casts what was stored otherwise to the declared types.
+    Forcing the declared schema here would hide further columns. A footer that agrees with it only
+    spares Spark the job that finds the same schema.
     """
     declared = dataset.table_schema
     if footer := files.parquet_footer(spark, path):
@@ -61,7 +98,7 @@ def _read_parquet(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame
         if all(expected.get(field.name) == field.type for field in stored):
             present = StructType([declared[name] for name in stored.names])
             return spark.read.schema(present).parquet(path)
-    return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.read.options(**listing_options(spark, path), mergeSchema=True).parquet(path)
 
 
 def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -70,10 +107,13 @@ def _read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     Spark maps a schema to CSV columns by position, so the schema follows the header. With
     enforceSchema off, a file whose header differs fails the job instead of shifting columns.
     """
-    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    # Partition columns would pass for part of the header, so folder names mean nothing here.
+    options = _CSV_OPTIONS | _RECURSIVE
+    header = spark.read.options(**options).csv(path).columns
+    _require_columns(path, header or None, dataset)
     rows = (
         spark.read.schema(StructType([*map(_as_text, [*header, _MISFIT])]))
-        .options(**_CSV_OPTIONS, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
+        .options(**options, enforceSchema=False, columnNameOfCorruptRecord=_MISFIT)
         .csv(path)
     )
     misfit, last_cell = F.col(_MISFIT), F.col(quoted(header[-1]))
@@ -86,7 +126,7 @@ def _read_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     if dataset in KEYED_DATASETS:
         return _read_keyed_json(spark, path, dataset)
     # JSON has no header: only a pass over the records tells which members are missing or extra.
-    options = {"multiLine": True, "mode": "FAILFAST"}
+    options = {"multiLine": _check_json(spark, path, dataset), "mode": "FAILFAST", **_RECURSIVE}
     found = spark.read.json(path, primitivesAsString=True, **options).schema or dataset.schema
     declared = {field.name.lower(): field.dataType for field in dataset.schema}
     schema, mixed = StructType(), {}
@@ -101,6 +141,32 @@ def _read_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     return spark.read.json(path, schema, **options).withColumns(mixed)
 
 
+def _check_json(spark: SparkSession, path: str, dataset: Dataset) -> bool:
+    """Check every file, and return whether they hold one document each rather than JSON Lines.
+
+    Spark's parser ignores whatever follows the first value of a file or line, so that is refused.
+    """
+    text = F.ltrim("value", F.lit("\ufeff \t\r\n"))
+    lines = spark.read.text(path, **_RECURSIVE).where(text != "").limit(1)
+    are_lines = lines.where(text.startswith("{") & is_one_json_value(text, strict=False)).count()
+    units = spark.read.text(path, wholetext=not are_lines, **_RECURSIVE).where(text != "")
+    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    records = F.from_json(as_array, "array<map<string, string>>")
+    names = F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+    layouts = (
+        units.where(~text.rlike(r"^\[\s*+\]\s*+\z"))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.when(is_one_json_value(text, strict=False), names).alias("names"),
+        )
+        .selectExpr("file", "names IS NULL AS is_malformed", "explode_outer(names) AS name")
+        .groupBy("file")
+        .agg(F.expr("IF(bool_or(is_malformed), NULL, collect_set(name)) AS columns"))
+    )
+    _require(layouts, dataset)
+    return not are_lines
+
+
 def _has_fields(found: DataType, declared: StructType) -> bool:
     """Whether a member is an object in every record, with all declared fields as text."""
     fields = found.fields if isinstance(found, StructType) else []
@@ -124,7 +190,7 @@ def _read_keyed_json(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
         json_members(F.col("value")), F.raise_error(f"{path} is not a valid JSON object")
     )
     return (
-        spark.read.text(path, wholetext=True)
+        spark.read.text(path, wholetext=True, **_RECURSIVE)
         .select(F.posexplode(members).alias("position", "member"))
         .select(*keyed_entry(dataset, F.col("member")), F.expr("position + 1L AS row_seq"))
     )

@@ -33,10 +33,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(target).toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in the absolute form of a path."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
     file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).depth()
+    return file_system.getFileStatus(target).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,16 +84,15 @@ def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None
             stream.write(piece)
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """A file's modification time, in milliseconds since the epoch."""
-    file_system, target = _resolve(spark, path)
-    return file_system.getFileStatus(target).getModificationTime()
-
-
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, on file systems that allow it."""
-    file_system, target = _resolve(spark, path)
-    file_system.setTimes(target, epoch_millis, -1)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Make a finished file the content of ``target``, in one step where the file system can."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system.mkdirs(new.getParent())
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(old), file_system.makeQualified(new), options)
 
 
 class OwnFolder:
