@@ -55,14 +55,13 @@ class Audit:
 class AuditedStep:
     """A step whose output and audit both come from the same ``tallied`` rows.
 
-    The output is the ``columns`` of the rows that are ``kept``. ``metrics`` are aggregates over
-    all tallied rows: one for each of ``COUNTERS``, and any others, which become details.
+    The output is their ``columns``. ``metrics`` are aggregates over them: one for each of
+    ``COUNTERS``, and any others, which become details.
     """
 
     dataset: str
     tallied: DataFrame
     columns: Sequence[str]
-    kept: Column
     metrics: Mapping[str, Column]
     details: Mapping[str, Any] = field(default_factory=dict)
 
@@ -85,7 +84,7 @@ class AuditedStep:
         observation = Observation()
         observed = table.distribute(self.tallied).observe(observation, *self._aggregates())
         tallies = [name for name in observed.columns if name not in self.columns]
-        table.replace_distributed(observed.where(self.kept).drop(*tallies))
+        table.replace_distributed(observed.drop(*tallies))
         audit = self.audit(observation.get)
         audit.emit(lake)
         return audit
@@ -98,10 +97,10 @@ class AuditedStep:
 def source_step(
     raw: DataFrame, recipe: recipes.Recipe, call_rule: ReliableCallRule = DEFAULT_CALL_RULE
 ) -> AuditedStep:
-    """Clean a source and keep one copy of each record; of variant calls, only reliable ones."""
+    """Clean a source and keep one copy of each record. Only reliable calls count as rows out."""
     cleaned = clean(raw, recipe, count_issues=True)
     kept, details = F.lit(True), {}
-    if recipe is recipes.VARIANTS:
+    if recipe.dataset == recipes.VARIANTS.dataset:
         kept, details = call_rule.is_reliable(), {"reliable_call_rule": call_rule.version}
     metrics = {
         "rows_in": F.sum(COPIES),
@@ -112,7 +111,7 @@ def source_step(
     }
     tallied = recipe.duplicates.survivors_with(cleaned, ISSUE_COUNTS)
     columns = [name for name in cleaned.columns if name not in ISSUE_COUNTS]
-    return AuditedStep(recipe.dataset.name, tallied, columns, kept, metrics, details)
+    return AuditedStep(recipe.dataset.name, tallied, columns, metrics, details)
 
 
 def unification_step(site_patients: DataFrame) -> AuditedStep:
@@ -125,7 +124,7 @@ def unification_step(site_patients: DataFrame) -> AuditedStep:
         "encoding_fixes": F.lit(0),
     }
     tallied = recipes.PATIENT_DUPLICATES.survivors_with(site_patients)
-    return AuditedStep(PATIENTS.name, tallied, recipes.PATIENT_COLUMNS, F.lit(True), metrics)
+    return AuditedStep(PATIENTS.name, tallied, recipes.PATIENT_COLUMNS, metrics)
 
 
 def master_step(master: DataFrame) -> AuditedStep:
@@ -138,4 +137,4 @@ def master_step(master: DataFrame) -> AuditedStep:
         "encoding_fixes": F.lit(0),
         "patients_without_demographics": F.count_if(~F.col("has_patient_demographics")),
     }
-    return AuditedStep(PATIENT_MASTER.name, master, master.columns, F.lit(True), metrics)
+    return AuditedStep(PATIENT_MASTER.name, master, master.columns, metrics)

@@ -1,15 +1,15 @@
 """Applying a recipe to raw rows. Nothing here shuffles, so batches and streams clean alike."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.cleaning.free_form_dates import recover_dates
 from wardlake.cleaning.recipes import Field, Kind, Recipe, Undeclared
 from wardlake.functions.dates import midnight, parsed_date
 from wardlake.functions.names import quoted
-from wardlake.functions.text import has_encoding_fix, normalized_text
+from wardlake.functions.text import TextSteps, with_text_steps
 from wardlake.functions.values import finite_number, parsed_flag, parsed_integer, parsed_number
 from wardlake.operators.dedup import null_cells
 from wardlake.sources.catalog import LINEAGE_COLUMNS
@@ -20,8 +20,6 @@ ENCODING_FIXES = "_encoding_fixes"
 ISSUE_COUNTS = (NULL_CELLS, ENCODING_FIXES)
 
 _FROM_TEXT = {
-    Kind.DATE: parsed_date,
-    Kind.DAY_FIRST_DATE: partial(parsed_date, dash_day_first=True),
     Kind.FLAG: parsed_flag,
     Kind.NUMBER: parsed_number,
     Kind.INTEGER: parsed_integer,
@@ -36,17 +34,23 @@ class CellTrace:
     steps, and the source columns, that a query doesn't use.
     """
 
-    def __init__(self, raw: DataFrame, fields: Sequence[Field]) -> None:
+    def __init__(self, raw: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> None:
         self.fields = fields
         delivered = raw.selectExpr(
             *(f"{'.'.join(map(quoted, f.path))} AS {quoted(self.delivered(f))}" for f in fields),
             *LINEAGE_COLUMNS,
+            *keep,
         )
         self._text_columns = {name for name, dtype in delivered.dtypes if dtype == "string"}
-        texts = filter(self._is_text, fields)
-        self.rows = delivered.withColumns(
-            {self.normalized(field): normalized_text(self.delivered(field)) for field in texts}
-        ).withColumns({self.parsed(field): self._parse(field) for field in fields})
+        texts = {self.normalized(f): self.delivered(f) for f in fields if self._is_text(f)}
+        self.rows = (
+            with_text_steps(delivered, texts.values())
+            .withColumns({name: TextSteps(cell).normalized() for name, cell in texts.items()})
+            .withColumns({self.parsed(field): self._parse(field) for field in fields})
+        )
+        for field in fields:
+            if field.free_form and self._is_text(field):
+                self.rows = self._with_recovered_dates(field)
 
     def delivered(self, field: Field) -> str:
         """The column with the cell as it came."""
@@ -71,14 +75,25 @@ class CellTrace:
         )
 
     def _is_repaired(self, field: Field) -> Column:
-        return has_encoding_fix(self.delivered(field)) if self._is_text(field) else F.lit(False)
+        return TextSteps(self.delivered(field)).is_repaired() if self._is_text(field) else F.lit(False)
+
+    def _with_recovered_dates(self, field: Field) -> DataFrame:
+        parsed = F.col(quoted(self.parsed(field)))
+        rejected = F.when(parsed.isNull(), F.col(quoted(self.normalized(field))))
+        day_first = field.kind is Kind.DAY_FIRST_DATE
+        cells = self.rows.withColumns({"date_text": rejected, "day_first": F.lit(day_first)})
+        recovered = recover_dates(cells).withColumn(self.parsed(field), F.coalesce(parsed, "parsed"))
+        return recovered.select(*map(quoted, self.rows.columns))
 
     def _is_text(self, field: Field) -> bool:
         return self.delivered(field) in self._text_columns
 
     def _parse(self, field: Field) -> Column:
-        parser = (_FROM_TEXT if self._is_text(field) else _FROM_TYPED).get(field.kind)
         column = self.normalized(field)
+        if field.is_date and self._is_text(field):
+            dashes = field.kind is Kind.DAY_FIRST_DATE
+            return parsed_date(column, dash_day_first=dashes, slash_day_first=field.slash_day_first)
+        parser = (_FROM_TEXT if self._is_text(field) else _FROM_TYPED).get(field.kind)
         return parser(column) if parser else F.expr(quoted(column))
 
 
@@ -95,15 +110,17 @@ def audited_fields(raw: DataFrame, recipe: Recipe) -> list[Field]:
     return [*recipe.fields, *further]
 
 
-def clean(raw: DataFrame, recipe: Recipe, *, count_issues: bool = False) -> DataFrame:
+def clean(
+    raw: DataFrame, recipe: Recipe, *, count_issues: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """Clean every raw row, keeping all copies of a record.
 
     With ``count_issues``, each row also tells how many of its cells were null before defaults
-    were filled in, and in how many the encoding was repaired.
+    were filled in, and in how many the encoding was repaired. The columns ``keep`` pass untouched.
     """
-    trace = CellTrace(raw, audited_fields(raw, recipe))
+    trace = CellTrace(raw, [f for f in audited_fields(raw, recipe) if f.name not in keep], keep)
     kept = trace.fields if recipe.undeclared is Undeclared.KEPT else recipe.fields
-    columns = [*(_finished(field, trace.parsed(field)) for field in kept), *LINEAGE_COLUMNS]
+    columns = [*(_finished(field, trace.parsed(field)) for field in kept), *LINEAGE_COLUMNS, *keep]
     if count_issues:
         fixes = (f"int({quoted(trace.encoding_fixed(field))})" for field in trace.fields)
         columns.append(null_cells([*map(trace.parsed, trace.fields)]).alias(NULL_CELLS))

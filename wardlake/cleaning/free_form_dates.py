@@ -1,13 +1,14 @@
 """Recovering dates that the fixed formats reject.
 
-Cleaning itself never guesses. This proposes a reading for each rejected text and says how sure it
-is, so that a data steward can correct the source.
+This proposes a reading for each rejected text and says how sure it is, so that a data steward can
+correct the source. Cleaning takes the reading only for columns where that is switched on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import MONTH_NAMES, PLAUSIBLE_YEAR
+from wardlake.functions.names import quoted
 
 _MONTH_KEYS = ",".join(name[:3] for name in MONTH_NAMES)
 _MONTH_WORDS = "|".join([*MONTH_NAMES, "sept", *_MONTH_KEYS.split(",")])
@@ -27,6 +28,7 @@ _PARTS = {
 # Possible (year, month, day) readings, the likeliest first.
 _READINGS = """
     CASE WHEN _has_other_words THEN array()
+         WHEN _clock[3] != '' AND try_cast(_clock[0] AS INT) NOT BETWEEN 1 AND 12 THEN array()
          WHEN _month > 0 AND size(_numbers) = 2 AND length(_a) = 4
               THEN array(array(_a, string(_month), _b))
          WHEN _month > 0 AND size(_numbers) = 2 THEN array(array(_b, string(_month), _a))
@@ -82,7 +84,7 @@ def recover_dates(cells: DataFrame) -> DataFrame:
         .withColumn("_candidates", F.expr(candidates))
         .withColumn("parsed", F.expr("get(array_compact(_candidates), 0)"))
         .selectExpr(
-            *cells.columns,
+            *map(quoted, cells.columns),
             "parsed",
             """CASE WHEN parsed IS NULL THEN NULL
                     WHEN size(_readings[0]) = 3 AND _time != '' THEN 'time'

@@ -1,7 +1,7 @@
 """What cleaning does to each column of each source, stated as data."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column
@@ -42,7 +42,8 @@ class Undeclared(Enum):
 class Field:
     """One output column: normalized, parsed, recoded, then filled with ``default`` where null.
 
-    ``recode`` is a SQL expression in which ``{0}`` stands for the parsed cell.
+    ``recode`` is a SQL expression in which ``{0}`` stands for the parsed cell. A day-first date
+    is so only with dashes, unless ``slash_day_first``; ``free_form`` recovers what no format fits.
     """
 
     name: str
@@ -50,6 +51,13 @@ class Field:
     source: tuple[str, ...] = ()
     recode: str | None = None
     default: str | None = None
+    slash_day_first: bool = False
+    free_form: bool = False
+
+    @property
+    def is_date(self) -> bool:
+        """Whether the cell is parsed into a timestamp."""
+        return self.kind in (Kind.DATE, Kind.DAY_FIRST_DATE)
 
     @property
     def path(self) -> tuple[str, ...]:
@@ -57,6 +65,23 @@ class Field:
         return self.source or (self.name,)
 
 
+@dataclass(frozen=True)
+class DateOptions:
+    """Date columns, as ``column`` or ``dataset.column``, that are read otherwise than by default.
+
+    ``day_first`` ones have the day first, with slashes as with dashes. In ``free_form`` ones, a
+    text that the fixed formats reject takes its recovered value, if it has one.
+    """
+
+    day_first: Collection[str] = ()
+    free_form: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        for name in (*self.day_first, *self.free_form):
+            if not any(name in r.names_of(f) for r in ALL_RECIPES for f in r.fields if f.is_date):
+                raise ValueError(f"{name} is no date column of a source")
+
+
 @dataclass(frozen=True)
 class Recipe:
     """How to clean one dataset. The first field is the record id."""
@@ -71,6 +96,22 @@ class Recipe:
         """The most complete copy of a record wins, and the first in the input breaks a tie."""
         return DuplicateRule(self.fields[0].name, ("row_seq",), (*LINEAGE_COLUMNS, *self.derived))
 
+    def names_of(self, column: Field) -> set[str]:
+        """The names by which options may refer to one of the fields."""
+        return {column.name, f"{self.dataset.name}.{column.name}"}
+
+    def with_dates(self, options: DateOptions) -> "Recipe":
+        """The same recipe with these date options switched on."""
+
+        def adjusted(column: Field) -> Field:
+            if self.names_of(column).intersection(options.day_first):
+                column = replace(column, kind=Kind.DAY_FIRST_DATE, slash_day_first=True)
+            if self.names_of(column).intersection(options.free_form):
+                column = replace(column, free_form=True)
+            return column
+
+        return replace(self, fields=tuple(map(adjusted, self.fields)))
+
 
 _UPPER = "upper({0})"
 _LOWER = "lower({0})"
@@ -188,6 +229,18 @@ NOTES = Recipe(
 SITE_RECIPES = (ALPHA_PATIENTS, BETA_PATIENTS)
 ALL_RECIPES = (*SITE_RECIPES, LAB_RESULTS, DIAGNOSES, MEDICATIONS, VARIANTS, NOTES)
 
+DELTA_PATIENTS = replace(
+    ALPHA_PATIENTS,
+    dataset=catalog.DELTA_PATIENTS,
+    derived={"source_dataset": lambda: F.lit(catalog.DELTA_PATIENTS.name)},
+)
+
+FIXED_FORMATS = DateOptions()
+HAND_TYPED_DATES = DateOptions(
+    day_first=("admission_date", "discharge_date"),
+    free_form=("date_of_birth", "admission_date", "discharge_date"),
+)
+
 PATIENT_COLUMNS = (*(column.name for column in ALPHA_PATIENTS.fields), "source_dataset")
 
 # Among equally complete registrations the first site's wins, as its name sorts first. The order

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from wardlake.cleaning.recipes import DateOptions
 from wardlake.cleaning.reliable_calls import ReliableCallRule
 from wardlake.registry import entry_points
 from wardlake.session import build_session
@@ -44,7 +45,20 @@ def call_rule(settings: str) -> ReliableCallRule:
     return ReliableCallRule(**json.loads(settings))
 
 
+def date_options(settings: str) -> DateOptions:
+    """Date columns in a JSON object such as {"day_first": ["end_date"], "free_form": ["end_date"]}."""
+    return DateOptions(**json.loads(settings))
+
+
+def names(text: str) -> list[str]:
+    """Names separated by commas; by default, all."""
+    return text.split(",")
+
+
 _CONVERTERS = {
+    str: str,
+    list[str] | None: names,
+    DateOptions: date_options,
     int: int,
     float: float,
     dt.date: dt.date.fromisoformat,
@@ -65,7 +79,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             today = dt.datetime.now(dt.timezone.utc).date()
             command.add_argument(flag, type=convert, default=today, help="default: today in UTC")
         elif convert:
-            hint = call_rule.__doc__ if convert is call_rule else "default: %(default)s"
+            is_described = convert in (call_rule, date_options, names)
+            hint = convert.__doc__ if is_described else "default: %(default)s"
             command.add_argument(flag, type=convert, default=parameter.default, help=hint)
     command.add_argument("--output", help="a new folder for the whole result, as Parquet")
     command.set_defaults(job=job)

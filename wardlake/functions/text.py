@@ -1,6 +1,9 @@
 """Text normalization: Unicode forms, white space, mojibake and words that mean "no value"."""
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.names import quoted
@@ -28,34 +31,63 @@ _NORMALIZER = "com.ibm.icu.text.Normalizer"
 LIST_SEPARATOR = " | "
 
 
-def normalized_text(column: str, *, repair_first: bool = False) -> Column:
-    """Clean a text cell: NFKC, trim, repair mojibake, collapse white space, null the null words.
+@dataclass(frozen=True)
+class TextSteps:
+    """Cleaning a text column: NFKC, trim, repair mojibake, collapse white space, null the null words.
+
+    ``with_text_steps`` adds the first steps as columns, so that the clean value and the audit share
+    them. Most cells are clean already. One scan recognizes them, and their steps stay null.
+    """
+
+    column: str
+
+    @property
+    def trimmed(self) -> str:
+        """The column with the cell after NFKC and trimming."""
+        return f"{self.column}__trimmed"
+
+    @property
+    def repaired(self) -> str:
+        """The column with the cell after the repair of mojibake as well."""
+        return f"{self.column}__repaired"
+
+    def normalized(self) -> Column:
+        """The clean value."""
+        repaired = quoted(self.repaired)
+        return F.expr(f"IF({repaired} IS NULL, {quoted(self.column)}, {_tidied(repaired)})")
 
-    Most cells are clean already. They are recognized by one scan and skip the other steps.
+    def is_repaired(self) -> Column:
+        """Whether mojibake was repaired in the cell; never null."""
+        return F.expr(f"NOT {quoted(self.repaired)} <=> {quoted(self.trimmed)}")
+
+
+def with_text_steps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Add the columns that ``TextSteps`` reads for each of these text columns."""
+    steps = [TextSteps(column) for column in columns]
+    trimmed = {one.trimmed: _if_dirty(quoted(one.column), quoted(one.column)) for one in steps}
+    repaired = {one.repaired: _repaired(quoted(one.trimmed)) for one in steps}
+    for added in (trimmed, repaired):
+        rows = rows.selectExpr("*", *(f"{sql} AS {quoted(name)}" for name, sql in added.items()))
+    return rows
+
+
+def normalized_text(column: str, *, repair_first: bool = False) -> Column:
+    """The clean value of ``TextSteps`` as one expression.
 
     NFKC garbles some mojibake, such as that of 'ü', beyond repair. ``repair_first`` tries a repair
     before NFKC as well; it is off by default because it changes which names compare equal.
     """
     cell = quoted(column)
-    trimmed = _trimmed_nfkc(_repaired(cell) if repair_first else cell)
-    collapsed = f"regexp_replace({_repaired('t')}, r'{_WHITE_SPACE_RUN}', ' ')"
+    trimmed = _if_dirty(cell, _repaired(cell) if repair_first else cell)
     # A lambda over a one-element array names an intermediate value, so it is computed once.
-    tidied = f"transform(array({trimmed}), t -> {collapsed})"
-    return F.expr(f"""
-        CASE WHEN contains({cell}, '  ') OR NOT {cell} RLIKE r'{_CLEAN_TEXT}'
-             THEN get(filter({tidied}, t -> NOT t RLIKE r'^{_NULL_WORD}'), 0)
-             ELSE {cell}
-        END""")
+    repaired = f"transform(array({trimmed}), t -> {_repaired('t')})"
+    return F.expr(f"transform({repaired}, r -> IF(r IS NULL, {cell}, {_tidied('r')}))[0]")
 
 
 def has_encoding_fix(column: str) -> Column:
-    """Whether ``normalized_text`` repairs mojibake in the raw cell; never null."""
+    """Whether ``normalized_text`` repairs mojibake in the raw cell, as one expression; never null."""
     cell = quoted(column)
-    return F.expr(f"""
-        CASE WHEN length({cell}) < octet_length({cell}) AND NOT {cell} RLIKE r'^{_STABLE_TEXT}'
-             THEN exists(array({_trimmed_nfkc(cell)}), t -> {_repaired('t')} != t)
-             ELSE false
-        END""")
+    return F.expr(f"exists(array({_if_dirty(cell, cell)}), t -> NOT {_repaired('t')} <=> t)")
 
 
 def folded_name(column: str) -> Column:
@@ -76,9 +108,16 @@ def joined_set(column: str) -> Column:
     return F.nullif(F.array_join(values, LIST_SEPARATOR), F.lit(""))
 
 
-def _trimmed_nfkc(cell: str) -> str:
-    nfkc = f"java_method('{_NORMALIZER}', 'compose', {cell}, true)"
-    return f"btrim({nfkc}, '{_WHITE_SPACE}')"
+def _if_dirty(cell: str, text: str) -> str:
+    """SQL for ``text`` in NFKC and trimmed, or null if ``cell`` is null or clean."""
+    nfkc = f"java_method('{_NORMALIZER}', 'compose', {text}, true)"
+    is_dirty = f"contains({cell}, '  ') OR NOT {cell} RLIKE r'{_CLEAN_TEXT}'"
+    return f"IF({is_dirty}, btrim({nfkc}, '{_WHITE_SPACE}'), NULL)"
+
+
+def _tidied(text: str) -> str:
+    null_word = _NULL_WORD.replace(" ", _WHITE_SPACE_RUN)
+    return f"IF({text} RLIKE r'^{null_word}', NULL, regexp_replace({text}, r'{_WHITE_SPACE_RUN}', ' '))"
 
 
 def _repaired(text: str) -> str:

@@ -1,6 +1,7 @@
 """The refined zone: clean tables with one row per record, each written together with its audit."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.analytics.master import build_master
 from wardlake.cleaning import recipes
 from wardlake.cleaning.audit import Audit, master_step, source_step, unification_step
+from wardlake.cleaning.recipes import FIXED_FORMATS, HAND_TYPED_DATES, DateOptions
 from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE, ReliableCallRule
 from wardlake.operators.joins import union_all
 from wardlake.session import run_concurrently
 from wardlake.sources.folder import SourceFolder
 from wardlake.storage import lake as layout
 from wardlake.storage.lake import REFINED_TABLES, Lake, RefinedTable
-from wardlake.storage.table import Table
 from wardlake.tables import MASTER_INPUTS, RECIPE_OF_TABLE, LakeTables, SourceTables
 
 
@@ -23,6 +24,7 @@ def build_refined_zone(
     lake: Lake,
     tables: Sequence[RefinedTable] = REFINED_TABLES,
     call_rule: ReliableCallRule = DEFAULT_CALL_RULE,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> dict[str, Audit]:
     """Replace refined tables, and return the audits by dataset.
 
@@ -31,10 +33,13 @@ def build_refined_zone(
 
     def build(table: RefinedTable) -> list[Audit]:
         if table == layout.PATIENTS:
-            return _build_patients(sources, lake)
-        recipe = RECIPE_OF_TABLE[table]
-        step = source_step(sources.read(recipe.dataset), recipe, call_rule)
-        return [step.store(lake.refined(table), lake)]
+            return _build_patients(sources, lake, dates)
+        recipe = RECIPE_OF_TABLE[table].with_dates(dates)
+        audit = _store_records(sources, lake, recipe, call_rule)
+        if table == layout.VARIANTS:
+            calls = lake.records(recipe.dataset).read()
+            lake.refined(table).replace(calls.where(call_rule.is_reliable()))
+        return [audit]
 
     jobs = [partial(build, table) for table in tables if table != layout.PATIENT_MASTER]
     audits = [audit for result in run_concurrently(lake.spark, jobs) for audit in result]
@@ -51,45 +56,77 @@ def ensure_refined(sources: SourceFolder, lake: Lake, tables: Sequence[RefinedTa
 
 
 def refine_alpha_patients(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Clean the first site's flat registrations into the common schema, one row per patient."""
-    return _refine_site(spark, source_dir, lake_dir, recipes.ALPHA_PATIENTS)
+    return _refine_site(spark, source_dir, lake_dir, recipes.ALPHA_PATIENTS, dates)
 
 
 def refine_beta_patients(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Clean the second site's nested registrations into the common schema, one row per patient."""
-    return _refine_site(spark, source_dir, lake_dir, recipes.BETA_PATIENTS)
+    return _refine_site(spark, source_dir, lake_dir, recipes.BETA_PATIENTS, dates)
 
 
-def unify_patients(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def refine_delta_patients(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = HAND_TYPED_DATES,
+) -> DataFrame:
+    """Store the third site's hand-typed registrations, with day-first stays and free-form dates."""
+    lake, recipe = Lake.at(spark, lake_dir), recipes.DELTA_PATIENTS.with_dates(dates)
+    step = source_step(SourceFolder(spark, source_dir).read(recipe.dataset), recipe)
+    table = lake.refined(layout.DELTA_PATIENTS)
+    replace(step, columns=recipes.PATIENT_COLUMNS).store(table, lake)
+    return table.read()
+
+
+def unify_patients(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
+) -> DataFrame:
     """Store one patient table for both sites. The fuller record wins, the first site on a tie."""
-    tables, lake = SourceTables(SourceFolder(spark, source_dir)), Lake.at(spark, lake_dir)
-    unification_step(tables.site_patients()).store(lake.refined(layout.PATIENTS), lake)
-    return lake.refined(layout.PATIENTS).read()
+    return _refine(spark, source_dir, lake_dir, layout.PATIENTS, dates)
 
 
 def refine_lab_results(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Store clean laboratory results, one per id, in a folder per collection year."""
-    return _refine(spark, source_dir, lake_dir, layout.LAB_RESULTS)
+    return _refine(spark, source_dir, lake_dir, layout.LAB_RESULTS, dates)
 
 
 def refine_diagnoses(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Store clean diagnoses, one per id. Codes stay as they were written."""
-    return _refine(spark, source_dir, lake_dir, layout.DIAGNOSES)
+    return _refine(spark, source_dir, lake_dir, layout.DIAGNOSES, dates)
 
 
 def refine_medications(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Store clean prescriptions, one per id, with route, frequency and status in lower case."""
-    return _refine(spark, source_dir, lake_dir, layout.MEDICATIONS)
+    return _refine(spark, source_dir, lake_dir, layout.MEDICATIONS, dates)
 
 
 def refine_genomics_variants(
@@ -97,16 +134,20 @@ def refine_genomics_variants(
     source_dir: str,
     lake_dir: str | None = None,
     call_rule: ReliableCallRule = DEFAULT_CALL_RULE,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Store the variant calls whose most complete copy meets ``call_rule``."""
-    return _refine(spark, source_dir, lake_dir, layout.VARIANTS, call_rule)
+    return _refine(spark, source_dir, lake_dir, layout.VARIANTS, dates, call_rule)
 
 
 def refine_clinical_notes(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Store clean headers of clinical notes, one per id."""
-    return _refine(spark, source_dir, lake_dir, layout.NOTES)
+    return _refine(spark, source_dir, lake_dir, layout.NOTES, dates)
 
 
 def patient_master(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -124,32 +165,38 @@ def _refine(
     source_dir: str,
     lake_dir: str | None,
     table: RefinedTable,
+    dates: DateOptions,
     call_rule: ReliableCallRule = DEFAULT_CALL_RULE,
 ) -> DataFrame:
     lake = Lake.at(spark, lake_dir)
-    build_refined_zone(SourceFolder(spark, source_dir), lake, [table], call_rule)
+    build_refined_zone(SourceFolder(spark, source_dir), lake, [table], call_rule, dates)
     return lake.refined(table).read()
 
 
 def _refine_site(
-    spark: SparkSession, source_dir: str, lake_dir: str | None, recipe: recipes.Recipe
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None,
+    recipe: recipes.Recipe,
+    dates: DateOptions,
 ) -> DataFrame:
     lake = Lake.at(spark, lake_dir)
-    _stage_site(SourceFolder(spark, source_dir), lake, recipe)
-    return _site_table(lake, recipe).read().select(*recipes.PATIENT_COLUMNS)
-
+    _store_records(SourceFolder(spark, source_dir), lake, recipe.with_dates(dates))
+    return lake.records(recipe.dataset).read().select(*recipes.PATIENT_COLUMNS)
 
-def _build_patients(sources: SourceFolder, lake: Lake) -> list[Audit]:
-    jobs = [partial(_stage_site, sources, lake, recipe) for recipe in recipes.SITE_RECIPES]
-    site_audits = run_concurrently(lake.spark, jobs)
-    site_patients = union_all(_site_table(lake, recipe).read() for recipe in recipes.SITE_RECIPES)
-    unified = unification_step(site_patients).store(lake.refined(layout.PATIENTS), lake)
-    return [*site_audits, unified]
 
+def _build_patients(sources: SourceFolder, lake: Lake, dates: DateOptions) -> list[Audit]:
+    sites = [recipe.with_dates(dates) for recipe in recipes.SITE_RECIPES]
+    audits = run_concurrently(lake.spark, [partial(_store_records, sources, lake, s) for s in sites])
+    site_patients = union_all(lake.records(site.dataset).read() for site in sites)
+    return [*audits, unification_step(site_patients).store(lake.refined(layout.PATIENTS), lake)]
 
-def _stage_site(sources: SourceFolder, lake: Lake, recipe: recipes.Recipe) -> Audit:
-    return source_step(sources.read(recipe.dataset), recipe).store(_site_table(lake, recipe), lake)
 
-
-def _site_table(lake: Lake, recipe: recipes.Recipe) -> Table:
-    return Table(lake.spark, lake.path("staging", "sites", recipe.dataset.name))
+def _store_records(
+    sources: SourceFolder,
+    lake: Lake,
+    recipe: recipes.Recipe,
+    call_rule: ReliableCallRule = DEFAULT_CALL_RULE,
+) -> Audit:
+    step = source_step(sources.read(recipe.dataset), recipe, call_rule)
+    return step.store(lake.records(recipe.dataset), lake)

@@ -1,20 +1,28 @@
 """Reports on the raw rows: what cleaning changes, rejects and chooses, and why."""
 
+import json
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlake.analytics import genomics, identity
 from wardlake.cleaning import profile, recipes
+from wardlake.cleaning.any_table import FIX_COUNT, normalize_text_columns
 from wardlake.cleaning.cells import CellTrace
 from wardlake.cleaning.free_form_dates import recover_dates
 from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE, ReliableCallRule
 from wardlake.operators.joins import union_all
 from wardlake.session import run_concurrently
+from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
+from wardlake.storage.scratch import materialize
 from wardlake.tables import SourceTables
 
+logger = logging.getLogger(__name__)
+
 
 def normalize_text_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Names and diagnosis notes after text normalization, marking repaired mojibake."""
@@ -27,6 +35,23 @@ def normalize_text_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def normalize_any_table(
+    spark: SparkSession,
+    source_dir: str,
+    table: str = catalog.LAB_RESULTS.name,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Any table of a folder, less its lineage, with all or some text columns normalized.
+
+    Each row tells its ``encoding_fixes``, and their total is logged.
+    """
+    rows = SourceFolder(spark, source_dir).delivered(catalog.Dataset(table, StructType()))
+    normalized = materialize(normalize_text_columns(rows.drop(*catalog.LINEAGE_COLUMNS), columns))
+    total = normalized.selectExpr(f"coalesce(sum({FIX_COUNT}), 0)").first()[0]
+    logger.info(json.dumps({"dataset": table, FIX_COUNT: total}))
+    return normalized
+
+
 def parse_mixed_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth, admission and diagnosis dates as parsed, each column with its day and month order."""
     return _cells(
