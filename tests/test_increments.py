@@ -1,22 +1,23 @@
 """Merging deliveries into stored tables, including merges that are stopped halfway."""
 
-import shutil
-from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import SqlResults, assert_same_rows, rows_of
-from tests.made_up import lab, raw_rows
+from tests.made_up import LATE, arrow_table, lab, raw_rows, write_sources
 from wardlake.cleaning import recipes
 from wardlake.cleaning.cells import clean
 from wardlake.plans import incremental
-from wardlake.plans.lab_store import merge_lab_results
+from wardlake.plans.lab_store import upsert_lab_results
+from wardlake.plans.refine import build_refined_zone
 from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
-from wardlake.storage import files, partitions, versioned
+from wardlake.storage import files, versioned
 from wardlake.storage.lake import LAB_RESULTS, PATIENT_MASTER, PATIENTS, VARIANTS
+from wardlake.storage.merging import Merge, MergeableTable
 from wardlake.storage.table import Table
 from wardlake.tables import open_tables
 
@@ -61,12 +62,53 @@ def delivery(spark):
     return raw_rows(spark, catalog.LAB_RESULTS, DELIVERY)
 
 
+def merge_lab_results(table, raw):
+    recipe = recipes.LAB_RESULTS
+    merge = incremental.merge_records(table, clean(raw, recipe), recipe.duplicates)
+    merge.settle()
+    return merge.changes
+
+
 def contents(table):
     return rows_of(table.read(), "lab_result_id", "collection_year", "row_seq")
 
 
 def data_files(table, year="*"):
-    return sorted(Path(table.path).glob(f"collection_year={year}/*.parquet"))
+    paths = Path(table.path).glob(f"collection_year={year}/*.parquet")
+    return {path: path.read_bytes() for path in paths}
+
+
+def test_one_correction_leaves_the_other_files_of_its_year_alone(spark, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = lake.refined(LAB_RESULTS)
+    rows = raw_rows(spark, catalog.LAB_RESULTS, [lab(f"{n:02d}", None) for n in range(80)])
+    table.replace(clean(rows, recipes.LAB_RESULTS))
+    before = data_files(table)
+    merge_lab_results(table, raw_rows(spark, catalog.LAB_RESULTS, [lab("33", row_seq=900)]))
+    after = data_files(table)
+    assert len(before) == 8 and len(after) == 9
+    assert sum(after[path] != content for path, content in before.items()) == 1
+    assert len(contents(table)) == 80 and ("33", "2024", 900) in contents(table)
+
+
+@pytest.mark.parametrize("step", [(MergeableTable, "_publish"), (Merge, "settle")])
+def test_change_types_survive_a_stop(spark, lake, tmp_path, monkeypatch, step):
+    rows = STORED + [row | {"received_at": LATE} for row in DELIVERY]
+    folder = write_sources(tmp_path / "sources", {catalog.LAB_RESULTS: rows})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(*step, stop)
+        upsert_lab_results(spark, folder, lake.root)
+    merged = upsert_lab_results(spark, folder, lake.root).where("change_type != 'unchanged'")
+    changes = dict(merged.select("lab_result_id", "change_type").collect())
+    assert changes == {"moves": "updated", "new": "inserted", None: "updated"}
+
+
+def test_a_delivery_without_row_numbers_loses_ties(spark, lake, table, tmp_path):
+    rows = arrow_table(catalog.LAB_RESULTS, [lab("old", "1"), lab("new", "2")])
+    pq.write_table(rows.drop_columns("row_seq"), tmp_path / f"{catalog.LAB_RESULTS.name}.parquet")
+    incremental.apply_delivery(lake, SourceFolder(spark, tmp_path), [recipes.LAB_RESULTS])
+    values = dict(table.read().select("lab_result_id", "test_value").collect())
+    assert (values["old"], values["new"]) == (90, 2)
 
 
 def test_merge_rewrites_only_changed_years_and_only_once(table, delivery):
@@ -91,10 +133,12 @@ def test_merge_stopped_while_staging_leaves_the_table_as_it_was(table, delivery,
 
 
 def test_merge_stopped_while_overwriting_loses_nothing(spark, table, delivery, monkeypatch):
+    def move_all_but_new_rows(spark, source, target, move=files.move):
+        (stop if "/added/" in source else move)(spark, source, target)
+
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(partitions.PartitionedTable, "_publish", stop)
+        patch.setattr(files, "move", move_all_but_new_rows)
         merge_lab_results(table, delivery)
-    shutil.rmtree(Path(table.path, "collection_year=2023"))
     with pytest.raises(FileNotFoundError, match="unfinished"):
         table.read()
     merge_lab_results(table, delivery)
@@ -113,8 +157,7 @@ def test_merge_stopped_while_removing_its_stage_is_not_published_again(
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files.OwnFolder, "remove", stop)
         merge_lab_results(table, delivery)
-    (staged_year,) = Path(table.path).glob("_stages/*/rows/collection_year=2023")
-    shutil.rmtree(staged_year)
+    assert list(Path(table.path).glob("_stages/*/plan"))
     assert merge_lab_results(table, delivery).isEmpty()
     assert contents(table) == MERGED
 
@@ -148,33 +191,31 @@ def test_versions_survive_snapshots_and_repeated_writes(spark, tmp_path, monkeyp
 def test_master_after_a_stopped_increment_equals_a_rebuilt_one(
     spark, odd_sources, lake, monkeypatch
 ):
-    master = incremental.IncrementalMaster(lake).master
+    master = lake.refined(PATIENT_MASTER)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(versioned.VersionedTable, "replace_keys", stop)
+        patch.setattr(incremental, "build_master", stop)
         incremental.incremental_patient_master(spark, odd_sources, lake.root)
-    assert master.latest_version() == 0
     assert {("carrier",), ("provisional",)} <= set(rows_of(master.read(), "patient_id"))
 
     updated = incremental.incremental_patient_master(spark, odd_sources, lake.root)
     rebuilt = open_tables(spark, odd_sources).patient_master().collect()
     assert_same_rows(updated.drop("is_new").collect(), rebuilt)
     assert not {"carrier", "provisional"} & {row.patient_id for row in rebuilt}
-    assert rows_of(master.changed_rows(1), "patient_id") == [("fuller at beta",), ("p1",)]
 
+    stored = {path: path.read_bytes() for path in Path(master.path).glob("*.parquet")}
     incremental.incremental_patient_master(spark, odd_sources, lake.root)
-    assert master.changed_rows(2).isEmpty()
-    assert_same_rows(master.read().collect(), rebuilt)
+    assert {path: path.read_bytes() for path in Path(master.path).glob("*.parquet")} == stored
 
 
 def test_increments_in_any_order_give_the_tables_of_a_full_refresh(spark, data_root, lake):
     expected = SqlResults(data_root / "sf0.001")
-    sources, store = SourceFolder(spark, expected.folder), incremental.IncrementalMaster(lake)
-
-    def share(number, dataset):
-        return sources.read(dataset).where(f"pmod(hash(row_seq), 3) = {number}")
-
-    for number in range(3):
-        store.apply(partial(share, number))
+    first, *others = (
+        SourceFolder(spark, expected.folder, F.expr(f"pmod(hash(row_seq), 3) = {number}"))
+        for number in range(3)
+    )
+    build_refined_zone(first, lake)
+    for share in others:
+        incremental.apply_delivery(lake, share)
     statements = {
         PATIENT_MASTER: "patient_master",
         PATIENTS: "unify_patients",
@@ -182,5 +223,5 @@ def test_increments_in_any_order_give_the_tables_of_a_full_refresh(spark, data_r
         VARIANTS: "refine_genomics_variants",
     }
     for table, statement in statements.items():
-        rows = store.refined(table)
+        rows = open_tables(spark, lake.root).refined(table)
         expected.assert_matches(statement, rows.dtypes, rows.collect())

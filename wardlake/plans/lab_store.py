@@ -6,43 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.cleaning import recipes
-from wardlake.cleaning.audit import source_step
-from wardlake.cleaning.cells import clean
 from wardlake.functions.dates import wall_clock
-from wardlake.operators.dedup import REPLACED
-from wardlake.operators.joins import match_key, union_all
+from wardlake.operators.joins import match_key
+from wardlake.plans import incremental
 from wardlake.plans.incremental import DEFAULT_CUTOFF, received_before
 from wardlake.plans.refine import ensure_refined
 from wardlake.sources.folder import SourceFolder
 from wardlake.storage.lake import LAB_RESULTS, Lake
-from wardlake.storage.partitions import PartitionedTable
-from wardlake.storage.scratch import materialize
 
-_RULE = recipes.LAB_RESULTS.duplicates
 _YEAR = LAB_RESULTS.partition_by
 
 
-def merge_lab_results(table: PartitionedTable, raw: DataFrame) -> DataFrame:
-    """Merge raw rows into the stored results, and return the rows inserted or updated.
-
-    Only the years that gain or lose a row are rewritten. A row that doesn't beat the stored copy
-    of its id changes nothing, so merging a delivery again writes nothing.
-    """
-    table.finish_interrupted_change()
-    stored = table.read()
-    incoming = materialize(_RULE.survivors(clean(raw, recipes.LAB_RESULTS)))
-    changes = materialize(_RULE.improvements(incoming, stored, _YEAR))
-
-    # The calendar bounds this list: there is one partition per accepted year, and 'unknown'.
-    new_and_old = changes.select(F.explode(F.array(_YEAR, f"{REPLACED}.{_YEAR}")).alias(_YEAR))
-    years = new_and_old.agg(F.collect_set(_YEAR)).first()[0]
-    if years:
-        touched = stored.where(F.col(_YEAR).isin(years))
-        unchanged = match_key(touched, changes.select(_RULE.key), _RULE.key, "left_anti")
-        table.replace_partitions(years, union_all([unchanged, changes.drop(REPLACED)]))
-    return changes
-
-
 def upsert_lab_results(
     spark: SparkSession,
     source_dir: str,
@@ -51,18 +25,18 @@ def upsert_lab_results(
 ) -> DataFrame:
     """Merge the results received from ``cutoff`` on into the store of those received before.
 
-    That store is built first if the lake has none. Returns the stored table with a ``change_type``
-    of 'inserted', 'updated' or 'unchanged'.
+    That store is built first if the lake has none. Only files that hold a replaced result are
+    written again, and a patient master in the lake follows. Returns the stored table with a
+    ``change_type`` of 'inserted', 'updated' or 'unchanged', the same after a stop and a rerun.
     """
-    lake = Lake.at(spark, lake_dir)
-    table = lake.refined(LAB_RESULTS)
-    raw = SourceFolder(spark, source_dir).read(recipes.LAB_RESULTS.dataset)
-    if not table.is_complete():
-        source_step(raw.where(received_before(cutoff)), recipes.LAB_RESULTS).store(table, lake)
-    changes = merge_lab_results(table, raw.where(~received_before(cutoff))).selectExpr(
-        _RULE.key, f"IF({REPLACED} IS NULL, 'inserted', 'updated') AS change_type"
-    )
-    return match_key(table.read(), changes, _RULE.key, "left").fillna({"change_type": "unchanged"})
+    lake, is_earlier = Lake.at(spark, lake_dir), received_before(cutoff)
+    ensure_refined(SourceFolder(spark, source_dir, is_earlier), lake, [LAB_RESULTS])
+    recipe, key = recipes.LAB_RESULTS, LAB_RESULTS.key
+    merge = incremental.merge_delivery(lake, SourceFolder(spark, source_dir, ~is_earlier), recipe)
+    incremental.update_derived_tables(lake, {recipe.dataset.name: merge})
+    rows = match_key(merge.table.read(), incremental.new_keys(merge, key), key, "left")
+    change_type = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'unchanged' END"
+    return rows.withColumn("change_type", F.expr(change_type)).drop("is_new")
 
 
 def read_lab_results_for_period(

@@ -5,8 +5,7 @@
     consumption/  the analytics summary, patient-level lists and chart data
     reference/    the lookup tables that the latest refresh used
     quality/      one audit record per dataset, and the quality report
-    staging/      cleaned registrations per site, and records parsed from delivered files
-    incremental/  versioned tables kept up to date by increments
+    staging/      registrations per site, all variant calls, records parsed from delivered files
     streams/      checkpoints and results of the streaming jobs
 """
 
@@ -15,10 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from wardlake.sources import catalog
 from wardlake.sources.catalog import DELIVERED_FILES, REFERENCE_DATASETS, Dataset
 from wardlake.storage import files
 from wardlake.storage.append_only import AppendOnlyTable
-from wardlake.storage.partitions import PartitionedTable
+from wardlake.storage.merging import MergeableTable
 from wardlake.storage.scratch import shared_folder
 from wardlake.storage.table import Table
 
@@ -43,6 +43,16 @@ MEDICATIONS = RefinedTable("medications", "medication_id")
 VARIANTS = RefinedTable("genomics_variants", "variant_id")
 NOTES = RefinedTable("clinical_notes_metadata", "note_id")
 REFINED_TABLES = (PATIENTS, PATIENT_MASTER, LAB_RESULTS, DIAGNOSES, MEDICATIONS, VARIANTS, NOTES)
+# The third site's registrations stand apart; they are no part of the patients or the master.
+DELTA_PATIENTS = RefinedTable("delta_patients", "patient_id")
+
+# The datasets whose refined table holds every record, with its lineage.
+_COMPLETE_TABLES = {
+    catalog.LAB_RESULTS.name: LAB_RESULTS,
+    catalog.DIAGNOSES.name: DIAGNOSES,
+    catalog.MEDICATIONS.name: MEDICATIONS,
+    catalog.NOTES.name: NOTES,
+}
 
 
 @dataclass(frozen=True)
@@ -73,11 +83,19 @@ class Lake:
         """The first delivered version of each file from outside clinics."""
         return AppendOnlyTable(self.spark, self.path("raw", DELIVERED_FILES.name), "file_path")
 
-    def refined(self, table: RefinedTable) -> Table:
+    def refined(self, table: RefinedTable) -> MergeableTable:
         """A cleaned table."""
-        sort_by = (*table.cluster_by, table.key)
-        kind = PartitionedTable if table.partition_by else Table
-        return kind(self.spark, self.path("refined", table.name), sort_by, table.partition_by)
+        path, sort_by = self.path("refined", table.name), (*table.cluster_by, table.key)
+        return MergeableTable(self.spark, path, sort_by, table.partition_by)
+
+    def records(self, dataset: Dataset) -> MergeableTable:
+        """The best copy of each record of a source, which later copies are compared with.
+
+        The refined zone drops registrations that lose to another site's, and unreliable calls.
+        """
+        if dataset.name in _COMPLETE_TABLES:
+            return self.refined(_COMPLETE_TABLES[dataset.name])
+        return MergeableTable(self.spark, self.path("staging", "records", dataset.name))
 
     def reference(self, dataset: Dataset) -> Table:
         """The current version of a lookup table; the landed one may be older."""

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.storage import files
 
-# Keeps files small enough to be checksummed in one piece.
+# Bounds what a merge has to write again for one changed row.
 MAX_ROWS_PER_FILE = 2_000_000
 
 _SCHEMA_FILE = "_SCHEMA"
@@ -33,10 +33,6 @@ class Table:
         """Whether a write has run to its end."""
         return files.exists(self.spark, files.join(self.path, _COMPLETE_MARKER))
 
-    def completed_at(self) -> int:
-        """When the last full write ended, in milliseconds since the epoch."""
-        return files.modified(self.spark, files.join(self.path, _COMPLETE_MARKER))
-
     def schema(self) -> StructType:
         """The declared schema."""
         if not self.is_complete():
