@@ -49,7 +49,8 @@ def test_manifests_describe_every_data_file(built):
     timestamps = set()
     for zone in (built / "raw", built / "refined"):
         entries = read_json(zone / "manifest.json")["files"]
-        names = sorted(str(path.relative_to(zone)) for path in zone.rglob("*.parquet"))
+        data_files = set(zone.rglob("*.parquet")) - set(zone.glob("_manifest_entries/*"))
+        names = sorted(str(path.relative_to(zone)) for path in data_files)
         assert [entry["file_name"] for entry in entries] == names
         for entry in entries:
             path = zone / entry["file_name"]
@@ -66,9 +67,11 @@ def test_verification_finds_changed_lost_and_added_files(spark, built, lake):
     next(root.glob("refined/diagnoses/*.parquet")).write_bytes(b"damaged")
     moved = next(root.glob("raw/medications_log/*.parquet"))
     moved.rename(moved.with_name("other.parquet"))
+    (root / "refined" / "export.csv").write_text("patient_id\np1\n")
     assert rows_of(verify_lake(spark, lake.root), "zone", "status") == [
+        ("raw", "added"),
         ("raw", "missing"),
-        ("raw", "unlisted"),
+        ("refined", "added"),
         ("refined", "changed"),
     ]
 

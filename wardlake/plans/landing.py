@@ -3,14 +3,18 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlake.operators.joins import union_all
 from wardlake.session import run_concurrently
 from wardlake.sources.catalog import REFERENCE_DATASETS, SOURCE_DATASETS, Dataset
 from wardlake.sources.folder import SourceFolder
+from wardlake.sources.formats import SourceError
+from wardlake.storage import files, tree
 from wardlake.storage.json_output import utc_now
 from wardlake.storage.lake import Lake
-from wardlake.storage.manifest import write_manifest
+from wardlake.storage.manifest import has_data_suffix, is_reserved, write_manifest
+from wardlake.storage.scratch import materialize
 
 LANDED_DATASETS = (*SOURCE_DATASETS, *REFERENCE_DATASETS)
 
@@ -27,12 +31,35 @@ def land_sources(sources: SourceFolder, lake: Lake) -> set[str]:
 
 
 def write_raw_manifest(lake: Lake, timestamp: str) -> None:
-    """List the files of the raw zone in its manifest."""
-    tables = [lake.raw(dataset) for dataset in LANDED_DATASETS]
-    if lake.landed_files().exists():
-        tables.append(lake.landed_files())
-    schemas = {table.path: table.file_schema() for table in tables}
-    write_manifest(lake.spark, lake.path("raw"), schemas, timestamp)
+    """List the files of the raw zone in its manifest, reading only those that are new."""
+    write_manifest(lake.spark, lake.path("raw"), timestamp, immutable=True)
+
+
+def mirror_source_tree(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Copy every CSV, JSON and Parquet file below a folder into the raw zone, byte for byte, once.
+
+    Returns each source file's ``outcome``: 'landed' now, 'kept' as it landed before, 'passed_over'
+    for its suffix, or 'reserved' if it would take the place of the zone's manifest. A copy gets its
+    name only when it is whole, so a rerun completes a stopped run.
+    """
+    lake = Lake.at(spark, lake_dir)
+    if not files.exists(spark, source_dir):
+        raise SourceError(f"There is no folder {source_dir}")
+    landed = tree.list_files(spark, lake.path("raw")).selectExpr("file_name", "true AS has_landed")
+    outcome = (
+        F.when(~has_data_suffix(), "passed_over")
+        .when(is_reserved(), "reserved")
+        .when(F.col("has_landed"), "kept")
+        .otherwise("landed")
+    )
+    found = tree.list_files(spark, source_dir).join(landed, "file_name", "left")
+    report = materialize(found.select("file_name", outcome.alias("outcome")))
+    new = report.where("outcome = 'landed'").repartition(spark.sparkContext.defaultParallelism)
+    materialize(tree.copy_files(new, source_dir, lake.path("raw")))
+    write_raw_manifest(lake, utc_now())
+    return report.withColumnRenamed("file_name", "file_path")
 
 
 def raw_zone_landing(

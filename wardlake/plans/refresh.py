@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.cleaning.recipes import FIXED_FORMATS, DateOptions
 from wardlake.cleaning.reliable_calls import DEFAULT_CALL_RULE, ReliableCallRule
 from wardlake.functions.dates import DEFAULT_AS_OF
 from wardlake.operators.joins import union_all
@@ -28,6 +29,7 @@ def lake_full_refresh(
     lake_dir: str | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
     call_rule: ReliableCallRule = DEFAULT_CALL_RULE,
+    dates: DateOptions = FIXED_FORMATS,
 ) -> DataFrame:
     """Land the sources, rebuild the refined zone, and publish reports, charts and manifests.
 
@@ -41,7 +43,7 @@ def lake_full_refresh(
     audits, _, _ = run_concurrently(
         spark,
         [
-            partial(build_refined_zone, sources, lake, call_rule=call_rule),
+            partial(build_refined_zone, sources, lake, call_rule=call_rule, dates=dates),
             partial(land_sources, sources, lake),
             partial(store_lookups, sources, lake),
         ],
@@ -88,10 +90,21 @@ def verify_lake(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def verify_zone_manifest(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Every CSV, JSON and Parquet file of a zone against its manifest; nothing is written."""
+    return verify_manifest(spark, str(zone_dir)).selectExpr(
+        "file_name AS file_path",
+        "status",
+        "sha256_checksum AS manifest_sha256",
+        "found_sha256",
+        "row_count AS manifest_records",
+        "found_records",
+    )
+
+
 def write_refined_manifest(lake: Lake, timestamp: str) -> None:
     """List the files of the refined zone in its manifest."""
-    schemas = {table.path: table.file_schema() for table in map(lake.refined, REFINED_TABLES)}
-    write_manifest(lake.spark, lake.path("refined"), schemas, timestamp)
+    write_manifest(lake.spark, lake.path("refined"), timestamp)
 
 
 def refined_table_sizes(lake: Lake) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardlake import plans, reports, streaming
 
-_INPUT_FOLDERS = ("source_dir", "data_dir", "lake_dir")
+_INPUT_FOLDERS = ("source_dir", "data_dir", "lake_dir", "zone_dir")
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

@@ -1,99 +1,80 @@
-"""Zone manifests: every data file with its row count, schema and SHA-256, and their check."""
+"""Zone manifests: every data file with its row count, schema and SHA-256, and their check.
 
-import json
-from collections.abc import Mapping
+The entries are kept as a table inside the zone, which is what later runs and verification read.
+``manifest.json`` states the same for people and other programs.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from wardlake.storage import files
+from wardlake.sources.catalog import SUPPORTED_FORMATS
+from wardlake.storage import files, tree
 from wardlake.storage.json_output import write_document
+from wardlake.storage.merging import STAGES
 from wardlake.storage.scratch import materialize
+from wardlake.storage.table import Table
 
 MANIFEST_NAME = "manifest.json"
 
-_COLUMN_LIST = "array<struct<name: string, dtype: string>>"
-_MANIFEST_SCHEMA = f"""files array<struct<
-    file_name: string, row_count: bigint, byte_count: bigint, schema: {_COLUMN_LIST},
-    sha256_checksum: string, processing_timestamp: string>>"""
-_DATA_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_ENTRIES = "_manifest_entries"
+# Where the library and Spark keep files of their own inside a zone.
+_OWN_FOLDERS = (_ENTRIES, STAGES, "_temporary")
 
 
-def write_manifest(
-    spark: SparkSession, zone: str, schemas: Mapping[str, StructType], timestamp: str
-) -> None:
-    """Describe all data files below ``zone``, sorted by path, given each table folder's schema.
+def has_data_suffix() -> Column:
+    """Whether ``file_name`` ends in a non-empty stem and a supported suffix, in any case."""
+    return F.col("file_name").rlike(rf"[^/]\.(?i:{'|'.join(SUPPORTED_FORMATS)})\z")
 
-    Executors hash the files and count their rows. The count reads no column, only footers.
+
+def is_reserved() -> Column:
+    """Whether ``file_name`` is where a zone keeps its manifest."""
+    return F.substring_index("file_name", "/", 1).isin(MANIFEST_NAME, _ENTRIES)
+
+
+def manifest_entries(spark: SparkSession, zone: str) -> Table:
+    """The stored entries of a zone's manifest."""
+    return Table(spark, files.join(zone, _ENTRIES))
+
+
+def write_manifest(spark: SparkSession, zone: str, timestamp: str, immutable: bool = False) -> None:
+    """Describe all data files below ``zone``, sorted by path.
+
+    In an ``immutable`` zone, a file that is already listed keeps its entry and isn't read again. If
+    it has been altered nonetheless, verification thus still reports it.
     """
-    row_counts = (
-        spark.read.schema(StructType())
-        .options(**_DATA_FILES)
-        .parquet(zone)
-        .groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(F.count("*").alias("row_count"))
-        .select(_relative_path(spark, zone, "uri").alias("file_name"), "row_count")
-    )
-    entries = (
-        _checksums(spark, zone)
-        .join(row_counts, "file_name", "left")
-        .select(
-            "file_name",
-            F.coalesce("row_count", F.lit(0)).alias("row_count"),
-            "byte_count",
-            _columns_of_file(zone, schemas).alias("schema"),
-            "sha256_checksum",
-            F.lit(timestamp).alias("processing_timestamp"),
-        )
-    )
-    # A global sort samples its input first; without this, every file would be hashed twice.
-    listing = materialize(entries).orderBy("file_name")
+    table, present = manifest_entries(spark, zone), _data_files(spark, zone)
+    if immutable and table.is_complete():
+        present, listed = materialize(present), table.read().drop("processing_timestamp")
+        new = present.join(listed, "file_name", "left_anti")
+        described = tree.describe_files(new.repartition(spark.sparkContext.defaultParallelism), zone)
+        entries = materialize(described.unionByName(listed.join(present, "file_name", "left_semi")))
+    else:
+        entries = tree.describe_files(present, zone)
+    table.replace(entries.withColumn("processing_timestamp", F.lit(timestamp)))
+    listing = table.read().orderBy("file_name")
     members = {"zone": zone.rsplit("/", 1)[-1], "generated_at": timestamp, "files": listing}
     write_document(spark, files.join(zone, MANIFEST_NAME), members)
 
 
 def verify_manifest(spark: SparkSession, zone: str) -> DataFrame:
-    """The manifest's entries, and files it lacks, each with a ``status``.
+    """The entries, and files they lack, with ``found_sha256``, ``found_records`` and a ``status``.
 
-    The status is 'intact', 'changed' (another checksum), 'missing' or 'unlisted'.
+    The status is 'intact', 'changed' (another checksum), 'missing' or 'added'.
     """
-    document = spark.read.json(files.join(zone, MANIFEST_NAME), _MANIFEST_SCHEMA, multiLine=True)
-    present = _checksums(spark, zone).selectExpr("file_name", "sha256_checksum AS current_checksum")
+    found = tree.describe_files(_data_files(spark, zone), zone).selectExpr(
+        "file_name", "sha256_checksum AS found_sha256", "row_count AS found_records"
+    )
     status = F.expr("""
-        CASE WHEN current_checksum IS NULL THEN 'missing'
-             WHEN sha256_checksum IS NULL THEN 'unlisted'
-             WHEN sha256_checksum != current_checksum THEN 'changed'
+        CASE WHEN found_sha256 IS NULL THEN 'missing'
+             WHEN sha256_checksum IS NULL THEN 'added'
+             WHEN sha256_checksum != found_sha256 THEN 'changed'
              ELSE 'intact'
         END""")
-    entries = document.select(F.inline("files"))
-    return entries.join(present, "file_name", "full").withColumn("status", status)
-
-
-def _checksums(spark: SparkSession, zone: str) -> DataFrame:
-    contents = spark.read.format("binaryFile").options(**_DATA_FILES).load(zone)
-    return contents.select(
-        _relative_path(spark, zone, "_metadata.file_path").alias("file_name"),
-        F.col("length").alias("byte_count"),
-        F.sha2("content", 256).alias("sha256_checksum"),
-    )
-
-
-def _relative_path(spark: SparkSession, zone: str, uri_column: str) -> Column:
-    zone_prefix = rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.depth(spark, zone)}}}/"
-    below_zone = F.regexp_replace(uri_column, zone_prefix, "")
-    return F.url_decode(F.replace(below_zone, F.lit("+"), F.lit("%2B")))
-
-
-def _columns_of_file(zone: str, schemas: Mapping[str, StructType]) -> Column:
-    """The column list of the table that ``file_name`` lies in."""
+    entries = manifest_entries(spark, zone).read()
+    return entries.join(found, "file_name", "full").withColumn("status", status)
 
-    def if_inside(folder: str) -> Column:
-        columns = [
-            {"name": field.name, "dtype": field.dataType.simpleString()}
-            for field in schemas[folder]
-        ]
-        prefix = folder.removeprefix(f"{zone}/") + "/"
-        return F.when(F.col("file_name").startswith(prefix), json.dumps(columns))
 
-    return F.from_json(F.coalesce(*map(if_inside, schemas)), _COLUMN_LIST)
+def _data_files(spark: SparkSession, zone: str) -> DataFrame:
+    is_own = F.col("file_name").rlike(f"(^|/)({'|'.join(_OWN_FOLDERS)})/")
+    is_manifest = F.substring_index("file_name", "/", -1) == MANIFEST_NAME
+    return tree.list_files(spark, zone).where(has_data_suffix() & ~is_own & ~is_manifest)
