@@ -113,3 +113,16 @@ def test_a_person_with_many_ids_yields_one_pair_per_id(spark):
     matches = linkage.probable_matches(registered(spark, rows))
     expected = [("0000", f"{number:04d}") for number in range(1, 2000)]
     assert rows_of(matches, "patient_id_a", "patient_id_b") == expected
+
+
+def test_namesakes_are_linked_only_with_the_likely_one(spark):
+    smith = {"first_name": "Alex", "last_name": "Smith"}
+    rows = [
+        alpha("A", **smith, sex="F", date_of_birth="1940-03-05", contact_phone="1"),
+        alpha("B", **smith, sex="M", date_of_birth="1990-03-05", contact_phone="2"),
+        alpha("C", **smith, sex="M", date_of_birth="1991-03-05"),
+        alpha("D", first_name="ab" * 10_000),
+        alpha("E", first_name="ab" * 5000 + "c" + "ab" * 5000),
+    ]
+    matches = linkage.probable_matches(registered(spark, rows))
+    assert rows_of(matches, "patient_id_a", "patient_id_b") == [("B", "C"), ("D", "E")]

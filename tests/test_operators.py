@@ -15,6 +15,7 @@ from wardlake.operators.dedup import COPIES, REPLACED, DuplicateRule
 from wardlake.operators.distribution import describe
 from wardlake.operators.graph import connected_components, link_to_least, trace_to_roots
 from wardlake.operators.moments import paired_moments
+from wardlake.operators.neighbours import sorted_neighbours
 from wardlake.operators.sketches import frequent_keys, stratified_sample
 
 RULE = DuplicateRule("id", ("seq",), ("seq",))
@@ -171,3 +172,10 @@ def test_stratified_sample_is_even_weighted_and_repeatable(spark):
     common_ids = [key for key, rare, _ in sample if not rare]
     assert statistics.mean(common_ids) == pytest.approx(5000, abs=400)
     assert rows_of(stratified_sample(rows.orderBy(F.desc("id")), "rare", "id", 500)) == sample
+
+
+def test_neighbours_are_paired_across_the_tasks_of_a_large_block(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    members = spark.range(300).selectExpr("id AS node", "int(id >= 290) AS block", "-id AS order")
+    expected = [(a, b) for a in range(300) for b in (a - 1, a - 2) if b >= (290 if a >= 290 else 0)]
+    assert_same_rows(sorted_neighbours(members, 2).collect(), expected)

@@ -7,9 +7,9 @@ Registrations become candidates by sharing a block, and each kind of block forgi
 * one of the birth date's year, month and day wrong, day and month swapped, or the next day;
 * the birth date or one name different or missing altogether, if a contact is shared.
 
-A block is tight enough that its members all resemble each other. Each member is therefore paired
-with the block's least id only. A person registered n times yields about n pairs that connect all
-their ids, not n squared, and no block is ever skipped for its size.
+Registrations that agree in everything are paired with the least of them and go on as one. Within a
+block, each is compared with the least id and with its nearest neighbours by birth date and name. The
+pairs thus grow linearly, a name has a fixed number of keys, and no block is skipped for its size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +19,12 @@ from wardlake.analytics.identity import contacts
 from wardlake.cleaning.recipes import UNKNOWN_SEX
 from wardlake.functions.text import folded_name
 from wardlake.operators.graph import link_to_least
-from wardlake.operators.joins import join_skewed
+from wardlake.operators.joins import join_skewed, union_all
+from wardlake.operators.neighbours import sorted_neighbours
 from wardlake.storage.scratch import materialize
 
-# How much each similarity adds to the score. One that can't be judged counts as one half.
+# How much each similarity adds to the score. One that can't be judged counts as one half,
+# and conflicting sexes or contacts count against a match.
 WEIGHTS = {
     "first_name_similarity": 0.25,
     "last_name_similarity": 0.25,
@@ -31,6 +33,9 @@ WEIGHTS = {
     "contact_similarity": 0.15,
 }
 MIN_SCORE = 0.7
+NEIGHBOURS = 5
+# Names further apart than one swap of letters, or two other edits, count as different.
+MAX_NAME_EDITS = 2
 
 
 def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -45,10 +50,16 @@ def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataF
             contacts().alias("contacts"),
         )
     )
+    details = F.expr("sha2(to_json(struct(given, family, born, sex, contacts)), 256) AS block")
+    twins = materialize(link_to_least(profiles.where(F.size(_blocks()) > 0).select("node", details)))
     # Stored, because they are read twice and are far larger than the planner would estimate.
-    members = materialize(profiles.select("node", F.explode(_blocks()).alias("block")))
-    pairs = link_to_least(members)
-    pairs = pairs.join(profiles.selectExpr("node", "struct(*) AS b"), "node")
+    members = materialize(
+        profiles.join(twins, "node", "left_anti").select(
+            "node", F.expr("struct(born, family, given) AS order"), F.explode(_blocks()).alias("block")
+        )
+    )
+    pairs = union_all([twins, link_to_least(members), sorted_neighbours(members, NEIGHBOURS)])
+    pairs = pairs.distinct().join(profiles.selectExpr("node", "struct(*) AS b"), "node")
     pairs = join_skewed(pairs, profiles.selectExpr("node AS lesser", "struct(*) AS a"), "lesser")
     score = " + ".join(f"{weight}D * coalesce({name}, 0.5D)" for name, weight in WEIGHTS.items())
     return (
@@ -62,8 +73,8 @@ def _blocks() -> Column:
     """A profile's blocks, hashed. A block that needs a missing value is left out."""
     both_names = "IF(given < family, given || ' ' || family, family || ' ' || given)"
     kinds = (
-        _keys(_places("given"), f"'given ' || {_without_letter('given')} || ' ' || family || born"),
-        _keys(_places("family"), f"'family ' || {_without_letter('family')} || born || given"),
+        _keys(_ends("given"), "'given ' || item || ' ' || family || born"),
+        _keys(_ends("family"), "'family ' || item || born || given"),
         _keys(_date_readings("born"), f"'born ' || {both_names} || item"),
         _keys("contacts", f"'names ' || {both_names} || item"),
         _keys("contacts", "'given ' || given || born || item"),
@@ -78,13 +89,9 @@ def _keys(items: str, key: str) -> str:
     return f"transform({items}, item -> nullif(xxhash64({key}), xxhash64(NULL)))"
 
 
-def _places(name: str) -> str:
-    return f"sequence(1, coalesce(length({name}), 0) + 1)"
-
-
-def _without_letter(name: str) -> str:
-    """SQL for a name less its letter at place ``item``. Names one error apart share such a form."""
-    return f"overlay({name} PLACING '' FROM item FOR 1)"
+def _ends(name: str) -> str:
+    """SQL for a name's first and last letter. One error leaves one of them, or exchanges the two."""
+    return f"array_distinct(array(left({name}, 1), right({name}, 1)))"
 
 
 def _date_readings(date: str) -> str:
@@ -101,16 +108,22 @@ def _date_readings(date: str) -> str:
 
 def _similarities() -> list[str]:
     def spelling(name: str) -> str:
-        edits = f"levenshtein(a.{name}, b.{name}) / greatest(length(a.{name}), length(b.{name}))"
-        return f"IF(a.given = b.family AND a.family = b.given, 1, 1 - {edits})"
+        edits = f"nullif(levenshtein(a.{name}, b.{name}, {MAX_NAME_EDITS}), -1)"
+        return f"""
+            CASE WHEN a.{name} = b.{name} OR a.given = b.family AND a.family = b.given THEN 1D
+                 WHEN a.{name} != b.{name}
+                 THEN coalesce(1 - {edits} / greatest(length(a.{name}), length(b.{name})), 0D)
+            END"""
 
     one_error_apart = f"arrays_overlap({_date_readings('a.born')}, {_date_readings('b.born')})"
+    years_apart = "greatest(abs(year(a.born) - year(b.born)), 1)"
+    kinds = [f"transform({side}.contacts, one -> substring_index(one, ':', 1))" for side in "ab"]
     return [
         f"{spelling('given')} AS first_name_similarity",
         f"{spelling('family')} AS last_name_similarity",
-        f"""CASE WHEN a.born = b.born THEN 1D WHEN {one_error_apart} THEN 0.7D
+        f"""CASE WHEN a.born = b.born THEN 1D WHEN {one_error_apart} THEN 0.7D / {years_apart}
                  WHEN a.born != b.born THEN 0D END AS birth_date_similarity""",
-        "double(a.sex = b.sex) AS sex_similarity",
-        """IF(size(a.contacts) > 0 AND size(b.contacts) > 0,
-              double(arrays_overlap(a.contacts, b.contacts)), NULL) AS contact_similarity""",
+        "CASE WHEN a.sex = b.sex THEN 1D WHEN a.sex != b.sex THEN -1D END AS sex_similarity",
+        f"""CASE WHEN arrays_overlap(a.contacts, b.contacts) THEN 1D
+                 WHEN arrays_overlap({', '.join(kinds)}) THEN -0.25D END AS contact_similarity""",
     ]
