@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from wardlake.cleaning import recipes
+from wardlake.cleaning.cells import clean
 from wardlake.operators import joins
+from wardlake.operators.sketches import stratified_sample
 from wardlake.reports import diagnoses, patients, risk
+from wardlake.sources.folder import SourceFolder
 from wardlake.tables import open_tables
 
 
@@ -68,3 +72,28 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     latest = joins.join_skewed(facts, people, "patient").groupBy("patient").agg(F.max("reading"))
     assert len(latest.collect()) == 30_001
     assert "skew=true" in plan_of(latest)
+
+
+def test_a_source_of_some_megabytes_has_the_plan_of_any_other(spark, data_root):
+    assert plan_of(open_tables(spark, data_root / "sf0.1").lab_results()).count("Exchange") == 1
+
+
+def test_cleaning_and_its_audit_share_one_unicode_normalization(spark, odd_sources):
+    recipe = recipes.LAB_RESULTS
+    audited = clean(SourceFolder(spark, odd_sources).read(recipe.dataset), recipe, count_issues=True)
+    assert plan_of(audited).count("java_method(") == len(recipe.fields)
+
+
+def test_a_large_sample_is_thinned_per_task_before_the_final_draw(spark):
+    rows = spark.range(10).selectExpr("id", "id < 3 AS rare")
+    assert re.search(r"hashpartitioning\(rare\S+ _task", plan_of(stratified_sample(rows, "rare", "id", 2000)))
+
+
+def test_a_hub_is_spread_over_all_tasks_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    walks = spark.range(9000).selectExpr("id AS node", "IF(id % 3 = 0, 0, id) AS reached")
+    onward = spark.range(6000).selectExpr("id AS reached", "id + 1 AS next")
+    joined = joins.lookup_salted(walks, onward, "reached", spread_by="node")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("next")).collect()
+    assert max(rows for _, rows, _ in tasks) < 1.3 * 9000 / 8
+    assert sum(matched for *_, matched in tasks) == 7000

@@ -1,17 +1,17 @@
 """Components and ancestry in graphs of any depth, in a logarithmic number of passes.
 
 Every pass is stored in the shared folder, so a lost executor costs at most the pass in progress.
-No step lists a node's neighbours in one task: a hub with millions of edges is just a skewed join.
+No step lists a node's neighbours in one task: the edges of a hub are split among many.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import join_skewed, union_all
+from wardlake.operators.joins import join_skewed, lookup_salted, union_all
 from wardlake.storage.scratch import materialize
 
-# Three jumps make walks four times as long per stored pass. They share one shuffle of the walks.
-_JUMPS_PER_PASS = 3
+# Two jumps make walks three times as long per stored pass. They share one shuffle of the walks.
+_JUMPS_PER_PASS = 2
 
 
 def link_to_least(members: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.selectExpr(
         "node AS reached", "reached AS next", "depth AS further", "ended AS ends"
     )
-    return join_skewed(walks, onward, "reached", "left").selectExpr(
+    return lookup_salted(walks, onward, "reached", spread_by="node").selectExpr(
         "node",
         "coalesce(next, reached) AS reached",
         "depth + coalesce(further, 0) AS depth",

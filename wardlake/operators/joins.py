@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 _OTHER_KEY = "_other_key"
+_SALTS = 1024
 
 
 def scanned_bytes(rows: DataFrame) -> int:
@@ -35,6 +36,16 @@ def join_skewed(facts: DataFrame, other: DataFrame, key: str, how: str = "inner"
     return facts.join(other.withColumnRenamed(key, _OTHER_KEY), same_key, how).drop(_OTHER_KEY)
 
 
+def lookup_salted(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join that spreads each key's facts over many tasks, without adaptive execution.
+
+    A lookup row is copied only to the salts that ask for it, so rare keys cost no copies.
+    """
+    salted = facts.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
+    answers = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(answers, [key, "_salt"], "left").drop("_salt")
+
+
 def match_key(rows: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
     """Join on a record id, with null as an id like any other."""
     same_key = F.expr(f"{key} <=> {_OTHER_KEY}")

@@ -45,12 +45,16 @@ def stratified_sample(
     """Draw ``size`` rows of each non-null stratum, or all it has, each with its ``sample_weight``.
 
     The draw follows a hash of the unique ``key``, so neither row order nor partitioning nor a
-    retried task changes it. Each map task passes on only its own best ``size`` rows per stratum,
-    for sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 by default).
+    retried task changes it. Each reading task first ranks its own rows, so at any ``size`` only
+    their best meet in a stratum's final draw.
     """
+
+    def best(candidates: DataFrame, *groups: str) -> DataFrame:
+        by_lot = Window.partitionBy(*groups).orderBy(F.xxhash64(F.lit(seed), key), key)
+        return candidates.withColumn("_draw", F.row_number().over(by_lot)).where(f"_draw <= {size}")
+
     rows = materialize(rows)
-    by_lot = Window.partitionBy(stratum).orderBy(F.xxhash64(F.lit(seed), key), key)
-    drawn = rows.withColumn("_draw", F.row_number().over(by_lot)).where(f"_draw <= {size}")
+    drawn = best(best(rows.withColumn("_task", F.spark_partition_id()), stratum, "_task"), stratum)
     weights = rows.groupBy(stratum).agg(
         F.expr(f"count(*) / least(count(*), {size}) AS sample_weight")
     )
