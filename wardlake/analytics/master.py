@@ -124,17 +124,22 @@ def source_coverage(
 
 
 def unlinked_records(patients: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:
-    """Per named table that has rows: those without a patient id, and those of unregistered ids.
+    """Per named table: its rows, those without a patient id, and those of unregistered ids.
 
     The master leaves the first kind out, and shows the second without demographics.
     """
+    named = [
+        rows.selectExpr(f"'{name}' AS table_name", "patient_id", "1L AS count")
+        for name, rows in records.items()
+    ]
+    # Rows that count for nothing give an empty table its zeros.
+    every_table = patients.sparkSession.range(1).select(
+        F.explode(F.lit(list(records))).alias("table_name"), F.expr("0L AS count")
+    )
     per_patient = (
-        union_all(
-            rows.select(F.lit(name).alias("table_name"), "patient_id")
-            for name, rows in records.items()
-        )
+        union_all([*named, every_table])
         .groupBy("table_name", "patient_id")
-        .count()
+        .agg(F.expr("sum(count) AS count"))
     )
     return (
         per_patient.join(patients.selectExpr("patient_id", "true AS known"), "patient_id", "left")
