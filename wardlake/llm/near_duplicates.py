@@ -26,7 +26,7 @@ from wardlake.llm.bottom_k import Block, Similarity
 from wardlake.llm.components import components_of
 from wardlake.llm.corpus import DOC, TEXT, stored, unwrap_rows, wrap_rows
 from wardlake.llm.words import text_slices
-from wardlake.operators.joins import join_skewed
+from wardlake.operators.joins import broadcast_if_small, join_skewed
 from wardlake.workers import Batches, Columns, as_columns, map_batches, map_groups
 
 # A block holds about this many shingles at most, besides the limit on its number of documents.
@@ -129,6 +129,11 @@ def _with_blocks(members: DataFrame) -> DataFrame:
     return join_skewed(members, sizes.selectExpr("hub", "least(blocks, size) AS blocks"), "hub")
 
 
+def _of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of a stored list of ids. While that is small, no other row enters a shuffle."""
+    return rows.join(broadcast_if_small(members.select("doc_id")), "doc_id", "left_semi")
+
+
 def _screen(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Narrow each neighbourhood to its groups of likely partners, by sketches alone.
 
@@ -142,7 +147,8 @@ def _screen(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
             yield from ((hub, ids[member], loads[member]) for member in found)
 
     sized = _with_blocks(members)
-    sketches = sized.where("blocks = 1").join(sets.select("doc_id", "sketch"), "doc_id")
+    sketches = _of_members(sets.select("doc_id", "sketch"), members)
+    sketches = sized.where("blocks = 1").join(sketches, "doc_id")
     screened = map_groups(sketches, "hub", likely_groups, "hub long, doc_id long, load long")
     return stored(screened.unionByName(sized.where("blocks > 1").drop("blocks")).distinct())
 
@@ -160,7 +166,7 @@ def _connect(candidates: DataFrame, documents: DataFrame, similarity: Similarity
 
     def verified_components(tiles: DataFrame) -> DataFrame:
         texts = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT).where(r"text RLIKE r'\S'")
-        filled = tiles.join(texts, "doc_id").select("tile", "node", "text")
+        filled = tiles.join(_of_members(texts, candidates), "doc_id").select("tile", "node", "text")
         links = map_groups(filled.distinct(), "tile", links_in_tile, "node long, lesser long")
         return components_of(stored(links))
 
