@@ -1,11 +1,15 @@
 """What all corpus operators share: naming documents, carrying their rows and storing steps."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.session import temporary_settings
 from wardlake.storage import files
-from wardlake.storage.scratch import materialize
+from wardlake.storage.scratch import materialize, short_lived_scratch
 
 # Names a document even where its id is null or is also used for another text.
 DOC = "struct(bigint(doc_id) AS doc_id, xxhash64(string(text)) AS text_hash) AS doc"
@@ -25,6 +29,18 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stores_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what a function returns, and then remove the steps that it stored on the way."""
+
+    @wraps(compute)
+    def run(*arguments: object) -> DataFrame:
+        outside = copy_context()
+        with short_lived_scratch():
+            return outside.run(stored, compute(*arguments))
+
+    return run
+
+
 def wrap_rows(documents: DataFrame) -> DataFrame:
     """``doc``, ``text`` and the whole input ``row``, whose names then can't clash with others."""
     return documents.selectExpr(DOC, TEXT, "struct(*) AS row")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import DOC, TEXT, stored, unwrap_rows, with_evaluated, wrap_rows
-from wardlake.operators.joins import join_skewed, union_all
+from wardlake.operators.joins import broadcast_if_small, join_skewed, union_all
 
 # Words are runs of ASCII letters, digits and anything beyond ASCII, with only A-Z lower-cased.
 # They are only compared, so they may be spelled as their UTF-8 bytes read as Latin-1. There,
@@ -58,7 +58,7 @@ def drop_contaminated(
     """The rows that ``find_contamination`` finds clean, unchanged."""
     contaminated = stored(_judge(documents, benchmark, rule).where("contaminated").select("doc"))
     rows = wrap_rows(documents).drop("text")
-    return unwrap_rows(rows.join(contaminated, "doc", "left_anti"))
+    return unwrap_rows(rows.join(broadcast_if_small(contaminated), "doc", "left_anti"))
 
 
 def _judge(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:

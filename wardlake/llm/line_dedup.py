@@ -16,7 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.corpus import DOC, TEXT, stored, unwrap_rows, with_evaluated, wrap_rows
+from wardlake.llm.corpus import (
+    DOC,
+    TEXT,
+    stored,
+    stores_result,
+    unwrap_rows,
+    with_evaluated,
+    wrap_rows,
+)
 from wardlake.llm.edit_distance import MAX_EDITS, bigram_parities, within_edits
 from wardlake.operators.joins import join_skewed, union_all
 
@@ -72,6 +80,7 @@ def _clean(rows: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
+@stores_result
 def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per ``doc`` that loses lines: the numbers ``removed``, and how many are ``near`` repeats."""
     prints = stored(_fingerprints(texts, matching))
@@ -89,7 +98,7 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
             near.selectExpr("place.doc", "place.number AS near"),
         ]
     )
-    return stored(
+    return (
         marks.groupBy("doc")
         .agg(*(F.collect_set(name).alias(name) for name in ("seen", "original", "near")))
         .selectExpr(

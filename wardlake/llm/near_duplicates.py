@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.bottom_k import Block, Similarity
 from wardlake.llm.components import components_of
-from wardlake.llm.corpus import DOC, TEXT, stored, unwrap_rows, wrap_rows
+from wardlake.llm.corpus import DOC, TEXT, stored, stores_result, unwrap_rows, wrap_rows
 from wardlake.llm.words import text_slices
 from wardlake.operators.joins import broadcast_if_small, join_skewed
 from wardlake.workers import Batches, Columns, as_columns, map_batches, map_groups
@@ -56,9 +56,10 @@ def drop_near_duplicates(
     copy_number = F.row_number().over(Window.partitionBy("doc").orderBy("tie_break"))
     rows = wrap_rows(documents).selectExpr("doc", "row", "xxhash64(string(row)) AS tie_break")
     single = rows.withColumn("copy", copy_number).where("copy = 1")
-    return unwrap_rows(single.join(stored(kept), "doc", "left_semi"))
+    return unwrap_rows(single.join(kept, "doc", "left_semi"))
 
 
+@stores_result
 def _label(documents: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     sketched = stored(
         map_batches(
