@@ -24,7 +24,9 @@ ODD_TEXTS = [
 def prose(seed, length):
     """A list of random words."""
     chance = random.Random(seed)
-    return ["".join(chance.choices("abcdefghijklé", k=chance.randint(2, 11))) for _ in range(length)]
+    return [
+        "".join(chance.choices("abcdefghijklé", k=chance.randint(2, 11))) for _ in range(length)
+    ]
 
 
 def sentence(seed, length):
@@ -48,7 +50,7 @@ def numbered(texts):
 
 
 def table(spark, rows, schema=DOCUMENT_SCHEMA):
-    """A DataFrame of three partitions with further columns of clashing names; short rows get nulls."""
+    """Three partitions, with further columns of clashing names; short rows get nulls."""
     names = [field.split()[0] for field in schema.split(",")]
     columns = {n: [row[i] if i < len(row) else None for row in rows] for i, n in enumerate(names)}
     frame = spark.createDataFrame(pa.table(columns), schema).repartition(3)

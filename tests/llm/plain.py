@@ -39,7 +39,9 @@ def text_statistics(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = windows_of(words, 8)
     counts = Counter(windows)
-    repeated = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+    repeated = len(
+        {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -105,7 +107,9 @@ def repeated_passages(rows, width):
     for doc_id, text in sorted(rows):
         words = words_of(text)
         windows = windows_of(words, width)
-        covered = {i + k for i, window in enumerate(windows) if window in seen for k in range(width)}
+        covered = {
+            i + k for i, window in enumerate(windows) if window in seen for k in range(width)
+        }
         seen.update(windows)
         kept = " ".join(word for i, word in enumerate(words) if i not in covered)
         results.append((doc_id, len(words), len(covered), kept))

@@ -25,7 +25,9 @@ ITEMS = [
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
 def test_hits_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
-    texts = [*ODD_TEXTS, "éa éa", "ÉA_éA", "la " * 12, "la " * 50, "y z w x y z", "A nameless item."]
+    texts = [
+        *ODD_TEXTS, "éa éa", "ÉA_éA", "la " * 12, "la " * 50, "y z w x y z", "A nameless item."
+    ]
     texts += [" ".join(PASSAGE[start : start + n]) for start in (0, 9, 27) for n in (12, 13, 25)]
     texts += [altered(prose(3, 9) + PASSAGE * 2, seed, seed) for seed in range(8)]
     texts += [" ".join(prose(4, padding) + PASSAGE[:13]) for padding in (247, 248, 60_000)]

@@ -71,18 +71,24 @@ def test_scores_follow_exact_counts_and_prefer_held_out_order(spark, settings):
 
 
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
-    entries = spark.range(40_000).selectExpr("xxhash64(id) AS key", "id % 5 AS level", "1 AS lowest")
+    entries = spark.range(40_000).selectExpr(
+        "xxhash64(id) AS key", "id % 5 AS level", "1 AS lowest"
+    )
     keys, levels, _ = entries.toPandas().to_numpy().T.copy()
     found = LogFrequencyFilter.build(entries, 80_000).levels(keys, 1, np.full(len(keys), 64))
     assert (found >= levels).all() and (found > levels).mean() < 0.01
 
 
 def test_the_filter_stays_within_its_bound(spark):
-    model = train_model(table(spark, list(enumerate(TRAINING))), ModelSettings(max_filter_bytes=2000))
+    model = train_model(
+        table(spark, list(enumerate(TRAINING))), ModelSettings(max_filter_bytes=2000)
+    )
     assert 0 < model.estimator.value.filter.words.nbytes <= 2000
 
 
 def test_empty_tables(spark):
     model = train_model(table(spark, []))
     assert score_documents(table(spark, []), model).collect() == []
-    assert_same_rows(score_documents(table(spark, [(1, "a")]), model).collect(), [(1, 2, 0, 0.0, 0.0)])
+    assert_same_rows(
+        score_documents(table(spark, [(1, "a")]), model).collect(), [(1, 2, 0, 0.0, 0.0)]
+    )

@@ -21,7 +21,9 @@ def _edited(chance, line, edits):
 def test_bit_parallel_distance_equals_the_full_table(spark):
     chance, limits = random.Random(1), (0, 1, 2, 5, 30)
     lines = ["".join(chance.choices("ab", k=chance.choice([1, 3, 9, 70]))) for _ in range(800)]
-    pairs = [(line, _edited(chance, line, chance.choice([1, 2, 3, 7, 70])) or "a") for line in lines]
+    pairs = [
+        (line, _edited(chance, line, chance.choice([1, 2, 3, 7, 70])) or "a") for line in lines
+    ]
     found = (
         spark.createDataFrame(pairs, "a string, b string")
         .selectExpr("*", "split(a, '') AS x", "split(b, '') AS y")
@@ -37,7 +39,8 @@ def test_removals_equal_brute_force(spark, matching):
     chance = random.Random(2)
     bases = [sentence(n, 40)[:n] for n in (7, 9, 29, 31, 47, 48, 53, 54, 60, 95, 96, 108)]
     lines = [_edited(chance, base, chance.randrange(5)) for base in bases for _ in range(14)]
-    lines += [f"A long shared opening of a line {sentence(n, 1)}" for n in range(25)] + ["", " "] * 3
+    lines += [f"A long shared opening of a line {sentence(n, 1)}" for n in range(25)]
+    lines += ["", " "] * 3
     chance.shuffle(lines)
     rows = numbered(ODD_TEXTS + ["\n".join(lines[i : i + 4]) for i in range(0, len(lines), 4)])
     expected = plain.repeated_lines(rows, matching.max_edits, matching.min_length)

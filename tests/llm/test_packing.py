@@ -33,7 +33,9 @@ def _pack(spark, rows, packing):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+)
 def test_ids_equal_the_librarys(encoders, texts):
     encoder, library = encoders
     ids, offsets = encoder.encode(pa.array(texts))

@@ -38,7 +38,8 @@ def test_each_rule_removes_its_lines(spark):
     documents = table(spark, list(enumerate(f"{line}\n{GOOD}" for line in lines)))
     results = assess_quality(documents).orderBy("doc_id").collect()
     for (line, failures), row in zip(lines.items(), results, strict=True):
-        assert (row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines) == failures
+        counts = row.n_navigation_lines, row.n_boilerplate_lines, row.n_punctuation_lines
+        assert counts == failures
         assert row.kept and row.clean_text == (GOOD if any(failures) else f"{line}\n{GOOD}")
 
 
@@ -52,7 +53,9 @@ def test_a_document_may_lose_two_fifths_and_no_more(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_root):
-    documents, labels = (read_table(spark, data_root / "sf0.01", n) for n in ("documents", "labels"))
+    documents, labels = (
+        read_table(spark, data_root / "sf0.01", n) for n in ("documents", "labels")
+    )
     judged = assess_quality(documents).where("NOT base_failed").join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.95 and kept[0] < 0.25

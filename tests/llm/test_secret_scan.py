@@ -24,7 +24,9 @@ CASES = {
 
 
 def _findings(scanned, *keys):
-    return [(*row[:-1], list(map(tuple, row[-1]))) for row in scanned[[*keys, "findings"]].collect()]
+    return [
+        (*row[:-1], list(map(tuple, row[-1]))) for row in scanned[[*keys, "findings"]].collect()
+    ]
 
 
 def test_every_row_gets_the_findings_of_its_text(spark, tmp_path):

@@ -48,7 +48,9 @@ def test_documents_are_counted_as_the_library_does(spark, library):
     texts = [*ODD_TEXTS, " " * 5000, "a" * 5000, "😀a" * 3000, sentence(1, 300) * 100]
     rows = [*enumerate(texts), (None, "no id"), (None, "none either")]
     found = count_tokens(table(spark, rows + rows[2:]), tokenizer_path(COUNTING_TOKENIZER))
-    expected = [(i, len((text or "").encode()), len(library.encode(text or ""))) for i, text in rows]
+    expected = [
+        (i, len((text or "").encode()), len(library.encode(text or ""))) for i, text in rows
+    ]
     assert_same_rows(found.drop("prefix_tokens").collect(), expected)
 
 

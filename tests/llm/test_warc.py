@@ -1,4 +1,4 @@
-"""Round trips through WARC files, and salvage. The pages and all damage are made up for the tests."""
+"""Round trips through WARC files, and salvage. Pages and damage are made up for the tests."""
 
 import gzip
 import io
@@ -13,7 +13,9 @@ from wardlake.llm.warc_salvage import quarantine_gaps, read_archives, salvage
 from wardlake.llm.warc_writer import format_record, write_archives
 
 PAGE_SCHEMA = "page_id long, html string, url string"
-PAYLOADS = [f"{sentence(n, 50 * n)}\r\n\r\nWARC/1.1\r\n".encode() + b"\x1f\x8b\x08" for n in range(6)]
+PAYLOADS = [
+    f"{sentence(n, 50 * n)}\r\n\r\nWARC/1.1\r\n".encode() + b"\x1f\x8b\x08" for n in range(6)
+]
 
 
 def _units(pack):
@@ -50,7 +52,8 @@ def test_damage_costs_only_the_record_it_hits(pack):
         unit = units[hit]
         at = chance.randrange(len(unit) - 20, len(unit) - 10)
         flipped = unit[:at] + bytes([unit[at] ^ 0x55]) + unit[at + 1 :]
-        cut_off, headless = unit[: chance.randrange(1, len(unit) - 4)], unit[chance.randrange(1, 99) :]
+        cut_off = unit[: chance.randrange(1, len(unit) - 4)]
+        headless = unit[chance.randrange(1, 99) :]
         units[hit] = chance.choice([flipped, cut_off, headless, chance.randbytes(20_000)])
         entries = list(salvage(io.BytesIO(b"".join(units))))
         assert [entry.length for entry in entries] == list(map(len, units))

@@ -122,7 +122,9 @@ def train_model(documents: DataFrame, settings: ModelSettings = ModelSettings())
         frequent_words=pd.Series(head["count"].to_numpy(), head["key"].to_numpy()),
     )
     rare_words = vocabulary.where(f"level < {frequent}").select("key", "count")
-    return LanguageModel(documents.sparkSession.sparkContext.broadcast(estimator), rare_words, tokens)
+    return LanguageModel(
+        documents.sparkSession.sparkContext.broadcast(estimator), rare_words, tokens
+    )
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:

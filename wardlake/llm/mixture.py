@@ -45,7 +45,9 @@ class Mixture:
             unit = window * TOKEN / sum(Fraction(weights[q]) for q in live)
             quanta = [math.ceil(unit * Fraction(w)) * (q in live) for q, w in enumerate(weights)]
             self._phases.append(_Phase(first_round, credits, quanta))
-            rounds = min(math.ceil(Fraction(sizes[q] * TOKEN - credits[q], quanta[q])) for q in live)
+            rounds = min(
+                math.ceil(Fraction(sizes[q] * TOKEN - credits[q], quanta[q])) for q in live
+            )
             credits = [held + rounds * earned for held, earned in zip(credits, quanta, strict=True)]
             first_round += rounds
 
@@ -60,7 +62,9 @@ class Mixture:
         """The tokens that each queue has given before a round, and the deficit that it carries."""
         first_round, credits, quanta = self._phase_of(number)
         earned = [c + (number - first_round) * q for c, q in zip(credits, quanta, strict=True)]
-        given = [min(size, credit // TOKEN) for size, credit in zip(self.sizes, earned, strict=True)]
+        given = [
+            min(size, credit // TOKEN) for size, credit in zip(self.sizes, earned, strict=True)
+        ]
         return given, [credit % TOKEN for credit in earned]
 
     def serve(self, queues: Sequence[deque[Waiting]], rounds: range) -> None:

@@ -55,7 +55,9 @@ class PackingSettings:
             raise ValueError("The window, the rounds per task and all weights must be positive")
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, settings: PackingSettings) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, settings: PackingSettings
+) -> DataFrame:
     """One row per piece of a document (``doc_id``, ``source``, ``text``).
 
     Returns ``doc_id``, ``source``, ``doc_tokens``, the piece's ``start`` in its document, its

@@ -143,7 +143,9 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
                 yield *batch.select(["doc_id", "text_hash"]).take(list(rows)).columns, *columns
 
     listed = stored(
-        map_batches(texts.select("doc_id", "text"), list_anchors, "doc_id long, anchors array<long>")
+        map_batches(
+            texts.select("doc_id", "text"), list_anchors, "doc_id long, anchors array<long>"
+        )
     )
     anchors = listed.selectExpr("doc_id", "explode(anchors) AS anchor")
     shared = anchors.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"))
@@ -238,7 +240,9 @@ def _deal_to_cells(
 
     return (
         dealt(passages, "pmod(xxhash64(text), parts)", "explode(sequence(0L, lanes - 1))"),
-        dealt(stretches, "explode(sequence(0L, parts - 1))", "pmod(xxhash64(doc_id, starts), lanes)"),
+        dealt(
+            stretches, "explode(sequence(0L, parts - 1))", "pmod(xxhash64(doc_id, starts), lanes)"
+        ),
     )
 
 

@@ -160,7 +160,8 @@ def _repeated_words(width: int) -> str:
         shiftright(tag ^ get(tags, i - 1), 32) = 0 OR shiftright(tag ^ get(tags, i + 1), 32) = 0)"""
     start = f"int(tag & {(1 << 32) - 1})"
     phrase = f"concat_ws(' ', slice(words, {start} + 1, {width}))"
-    ranked = f"sort_array(transform({suspects}, tag -> struct({phrase} AS phrase, {start} AS start)))"
+    window = f"struct({phrase} AS phrase, {start} AS start)"
+    ranked = f"sort_array(transform({suspects}, tag -> {window}))"
     starts = """sort_array(filter(ranked, (one, i) ->
         one.phrase = get(ranked, i - 1).phrase OR one.phrase = get(ranked, i + 1).phrase).start)"""
     gains = f"transform(starts, (start, i) -> least({width}, get(starts, i + 1) - start))"

@@ -136,7 +136,9 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     return union_all([responses.select(*columns), resolved])
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     documents = read_table(spark, data_dir, "documents")
     tokenizer = tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from wardlake.llm.words import binary_column, flat_bytes, offsets_of
 
-# How the byte-level pre-tokenizer splits text, and the bytes that its vocabulary spells as they are.
+# How the byte-level pre-tokenizer splits text, and the bytes that it spells as they are.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

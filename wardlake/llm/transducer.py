@@ -34,7 +34,7 @@ class StateMap(NamedTuple):
 
     Between two characters that are neighbours in no piece, all states behave alike. So only the
     ``head`` before the first such point depends on the entry state; the rest emits ``tokens`` and
-    ends in the state ``pending``. A chunk without such a point is all head, and ``pending`` is None.
+    ends in the state ``pending``. A chunk without such a point is all head, and has no such state.
     """
 
     head: str
@@ -67,7 +67,9 @@ class CountingTransducer:
         heads, bodies = [], []
         for chunk, opens in zip(chunks, opens_text, strict=True):
             chunk = (" " + chunk if opens and chunk else chunk).replace(" ", _WORD_START)
-            breaks = (i for i, pair in enumerate(pairwise(chunk), 1) if pair not in self._neighbours)
+            breaks = (
+                i for i, pair in enumerate(pairwise(chunk), 1) if pair not in self._neighbours
+            )
             cut = 0 if opens else next(breaks, len(chunk))
             heads.append(chunk[:cut])
             bodies.append(chunk[cut:])

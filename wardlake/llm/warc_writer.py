@@ -21,7 +21,9 @@ from wardlake.storage import files
 from wardlake.workers import Batches, Columns, locate, map_batches
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _COMPRESSION_LEVEL = 3
 
 
@@ -31,8 +33,8 @@ def write_archives(
     """Write a record per row (``page_id``, ``url``, ``html``); return ``path`` and ``n_records``.
 
     Of equal payloads with at least ``min_revisit_bytes``, those with the least id are responses and
-    the others revisit them. A null html is empty, a null URL becomes a URN, and a page without id is
-    always a response that nothing refers to. Repeated rows are written each time.
+    the others revisit them. A null html is empty, a null URL becomes a URN, and a page without id
+    is always a response that nothing refers to. Repeated rows are written each time.
 
     Every record is a gzip member of its own. Each task writes one file under a hidden name and then
     renames it, so a task that is run again leaves no partial or second archive. The folder must be
@@ -104,7 +106,9 @@ def _write_file(folder: str, date: str, batches: Batches) -> Iterator[Columns]:
     file_system, root = locate(folder)
     file_system.create_dir(root)
     unfinished, count = files.join(root, f".{name}.{uuid.uuid4().hex}"), 0
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+    with file_system.open_output_stream(
+        unfinished, compression=None, buffer_size=1 << 20
+    ) as stream:
         for batch in text_slices(chain([first], batches), column="payload"):
             for page in batch.to_pylist():
                 record = format_record(date, **page)
