@@ -31,7 +31,9 @@ def test_hand_typed_dates_are_recovered_and_count_toward_completeness(spark, tmp
 
 
 def test_date_options_reach_only_the_named_columns(spark, lake, tmp_path):
-    rows = [medication(text, start_date=text, end_date=text) for text in ("03/05/2024", "5 Mar 2024")]
+    rows = [
+        medication(text, start_date=text, end_date=text) for text in ("03/05/2024", "5 Mar 2024")
+    ]
     folder = write_sources(tmp_path / "sources", {catalog.MEDICATIONS: rows})
     dates = '{"day_first": ["medications_log.start_date"], "free_form": ["end_date"]}'
     cli.main(["refine_medications", folder, "--lake-dir", lake.root, "--dates", dates])

@@ -97,4 +97,5 @@ def test_clinic_files_merge_in_any_order_and_are_accounted_for(spark, lake, tmp_
     assert_same_rows(master.collect(), build_master(*tables.several(*MASTER_INPUTS)).collect())
     quarantined = {row.file_path for row in load_log(lake, "quarantine").collect()}
     assert quarantined == {"d3/diagnoses_icd10.csv", "d3/medications_log.json"}
-    assert set(rows_of(verify_zone_manifest(spark, lake.path("refined")), "status")) == {("intact",)}
+    verified = verify_zone_manifest(spark, lake.path("refined"))
+    assert set(rows_of(verified, "status")) == {("intact",)}

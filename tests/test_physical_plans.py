@@ -80,13 +80,17 @@ def test_a_source_of_some_megabytes_has_the_plan_of_any_other(spark, data_root):
 
 def test_cleaning_and_its_audit_share_one_unicode_normalization(spark, odd_sources):
     recipe = recipes.LAB_RESULTS
-    audited = clean(SourceFolder(spark, odd_sources).read(recipe.dataset), recipe, count_issues=True)
+    audited = clean(
+        SourceFolder(spark, odd_sources).read(recipe.dataset), recipe, count_issues=True
+    )
     assert plan_of(audited).count("java_method(") == len(recipe.fields)
 
 
 def test_a_large_sample_is_thinned_per_task_before_the_final_draw(spark):
     rows = spark.range(10).selectExpr("id", "id < 3 AS rare")
-    assert re.search(r"hashpartitioning\(rare\S+ _task", plan_of(stratified_sample(rows, "rare", "id", 2000)))
+    assert re.search(
+        r"hashpartitioning\(rare\S+ _task", plan_of(stratified_sample(rows, "rare", "id", 2000))
+    )
 
 
 def test_a_hub_is_spread_over_all_tasks_without_adaptive_execution(spark, configure):

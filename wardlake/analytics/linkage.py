@@ -8,8 +8,8 @@ Registrations become candidates by sharing a block, and each kind of block forgi
 * the birth date or one name different or missing altogether, if a contact is shared.
 
 Registrations that agree in everything are paired with the least of them and go on as one. Within a
-block, each is compared with the least id and with its nearest neighbours by birth date and name. The
-pairs thus grow linearly, a name has a fixed number of keys, and no block is skipped for its size.
+block, each is compared with the least id and with its nearest neighbours by birth date and name.
+Pairs thus grow linearly, a name has a fixed number of keys, and no block is skipped for its size.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +51,15 @@ def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataF
         )
     )
     details = F.expr("sha2(to_json(struct(given, family, born, sex, contacts)), 256) AS block")
-    twins = materialize(link_to_least(profiles.where(F.size(_blocks()) > 0).select("node", details)))
+    twins = materialize(
+        link_to_least(profiles.where(F.size(_blocks()) > 0).select("node", details))
+    )
     # Stored, because they are read twice and are far larger than the planner would estimate.
     members = materialize(
         profiles.join(twins, "node", "left_anti").select(
-            "node", F.expr("struct(born, family, given) AS order"), F.explode(_blocks()).alias("block")
+            "node", F.expr(
+                "struct(born, family, given) AS order"
+            ), F.explode(_blocks()).alias("block")
         )
     )
     pairs = union_all([twins, link_to_least(members), sorted_neighbours(members, NEIGHBOURS)])
@@ -90,7 +94,7 @@ def _keys(items: str, key: str) -> str:
 
 
 def _ends(name: str) -> str:
-    """SQL for a name's first and last letter. One error leaves one of them, or exchanges the two."""
+    """SQL for a name's first and last letter. One error leaves one of them, or swaps them."""
     return f"array_distinct(array(left({name}, 1), right({name}, 1)))"
 
 

@@ -75,14 +75,17 @@ class CellTrace:
         )
 
     def _is_repaired(self, field: Field) -> Column:
-        return TextSteps(self.delivered(field)).is_repaired() if self._is_text(field) else F.lit(False)
+        steps = TextSteps(self.delivered(field))
+        return steps.is_repaired() if self._is_text(field) else F.lit(False)
 
     def _with_recovered_dates(self, field: Field) -> DataFrame:
         parsed = F.col(quoted(self.parsed(field)))
         rejected = F.when(parsed.isNull(), F.col(quoted(self.normalized(field))))
         day_first = field.kind is Kind.DAY_FIRST_DATE
         cells = self.rows.withColumns({"date_text": rejected, "day_first": F.lit(day_first)})
-        recovered = recover_dates(cells).withColumn(self.parsed(field), F.coalesce(parsed, "parsed"))
+        recovered = recover_dates(cells).withColumn(
+            self.parsed(field), F.coalesce(parsed, "parsed")
+        )
         return recovered.select(*map(quoted, self.rows.columns))
 
     def _is_text(self, field: Field) -> bool:

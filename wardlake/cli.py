@@ -46,7 +46,7 @@ def call_rule(settings: str) -> ReliableCallRule:
 
 
 def date_options(settings: str) -> DateOptions:
-    """Date columns in a JSON object such as {"day_first": ["end_date"], "free_form": ["end_date"]}."""
+    """Date columns as JSON, such as {"day_first": ["end_date"], "free_form": ["end_date"]}."""
     return DateOptions(**json.loads(settings))
 
 

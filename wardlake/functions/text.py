@@ -33,7 +33,7 @@ LIST_SEPARATOR = " | "
 
 @dataclass(frozen=True)
 class TextSteps:
-    """Cleaning a text column: NFKC, trim, repair mojibake, collapse white space, null the null words.
+    """Cleaning a text: NFKC, trim, repair mojibake, collapse white space, null the null words.
 
     ``with_text_steps`` adds the first steps as columns, so that the clean value and the audit share
     them. Most cells are clean already. One scan recognizes them, and their steps stay null.
@@ -85,7 +85,7 @@ def normalized_text(column: str, *, repair_first: bool = False) -> Column:
 
 
 def has_encoding_fix(column: str) -> Column:
-    """Whether ``normalized_text`` repairs mojibake in the raw cell, as one expression; never null."""
+    """Whether ``normalized_text`` repairs mojibake in the raw cell; never null."""
     cell = quoted(column)
     return F.expr(f"exists(array({_if_dirty(cell, cell)}), t -> NOT {_repaired('t')} <=> t)")
 
@@ -117,7 +117,8 @@ def _if_dirty(cell: str, text: str) -> str:
 
 def _tidied(text: str) -> str:
     null_word = _NULL_WORD.replace(" ", _WHITE_SPACE_RUN)
-    return f"IF({text} RLIKE r'^{null_word}', NULL, regexp_replace({text}, r'{_WHITE_SPACE_RUN}', ' '))"
+    collapsed = f"regexp_replace({text}, r'{_WHITE_SPACE_RUN}', ' ')"
+    return f"IF({text} RLIKE r'^{null_word}', NULL, {collapsed})"
 
 
 def _repaired(text: str) -> str:

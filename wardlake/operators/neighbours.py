@@ -23,7 +23,7 @@ def sorted_neighbours(members: DataFrame, reach: int) -> DataFrame:
         .agg(F.expr("count(*) AS size"), F.expr("max(id) AS last"))
         .select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("last")).alias("shift"))
     )
-    places = ranked.join(F.broadcast(shifts), "part").selectExpr("block", "node", "id + shift AS place")
+    places = ranked.join(F.broadcast(shifts), "part").withColumn("place", F.expr("id + shift"))
     sought = places.selectExpr(
         "block", "node AS other", f"explode(sequence(place + 1, place + {reach})) AS place"
     )

@@ -60,7 +60,9 @@ def load_deliveries(lake: Lake, versions: DataFrame) -> DataFrame:
     parsed, merges = zip(*run_concurrently(lake.spark, jobs), strict=True)
     update_derived_tables(lake, dict(zip(names, merges, strict=True)))
 
-    rows = union_all(part.select("file_path", "record_no", "problem", ENCODING_FIXES) for part in parsed)
+    rows = union_all(
+        part.select("file_path", "record_no", "problem", ENCODING_FIXES) for part in parsed
+    )
     rejected = checked.where("status != 'ok'").selectExpr(
         "file_path", "concat_ws(': ', status, array_join(missing_columns, ', ')) AS problem"
     )
@@ -91,10 +93,14 @@ def _append(lake: Lake, name: str, rows: DataFrame) -> None:
     rows.write.mode("append").parquet(lake.path("quality", "deliveries", name))
 
 
-def _load_dataset(lake: Lake, contents: DataFrame, recipe: recipes.Recipe) -> tuple[DataFrame, Merge]:
+def _load_dataset(
+    lake: Lake, contents: DataFrame, recipe: recipes.Recipe
+) -> tuple[DataFrame, Merge]:
     """A dataset's cleaned records, with any ``problem``, and the merge of those without one."""
     notes = ("file_path", "record_no", "problem")
-    rows = materialize(clean(_parse(contents, recipe.dataset), recipe, count_issues=True, keep=notes))
+    rows = materialize(
+        clean(_parse(contents, recipe.dataset), recipe, count_issues=True, keep=notes)
+    )
     rule = replace(
         recipe.duplicates,
         tie_breakers=(_FROM_CLINIC, "row_seq", "record_no"),
@@ -126,11 +132,11 @@ def _surviving_rows(lake: Lake, accepted: DataFrame) -> DataFrame:
     """How many refined rows come from each accepted file."""
     sites = union_all(lake.records(recipe.dataset).read() for recipe in recipes.SITE_RECIPES)
     patients = recipes.PATIENT_DUPLICATES.survivors(sites)
-    origins = [patients.selectExpr("source_dataset AS dataset", *LINEAGE_COLUMNS)] + [
-        lake.records(one.dataset).read().selectExpr(f"'{one.dataset.name}' AS dataset", *LINEAGE_COLUMNS)
+    origins = [patients.withColumnRenamed("source_dataset", "dataset")] + [
+        lake.records(one.dataset).read().withColumn("dataset", F.lit(one.dataset.name))
         for one in LOADED_RECIPES
         if one not in recipes.SITE_RECIPES
     ]
     keys = ["dataset", *LINEAGE_COLUMNS]
-    delivered = union_all(origins).join(accepted, keys, "left_semi")
+    delivered = union_all(rows.select(keys) for rows in origins).join(accepted, keys, "left_semi")
     return delivered.groupBy(*keys).agg(F.expr("count(*) AS rows_kept"))

@@ -35,7 +35,7 @@ def upsert_lab_results(
     merge = incremental.merge_delivery(lake, SourceFolder(spark, source_dir, ~is_earlier), recipe)
     incremental.update_derived_tables(lake, {recipe.dataset.name: merge})
     rows = match_key(merge.table.read(), incremental.new_keys(merge, key), key, "left")
-    change_type = "CASE is_new WHEN true THEN 'inserted' WHEN false THEN 'updated' ELSE 'unchanged' END"
+    change_type = "IF(is_new IS NULL, 'unchanged', IF(is_new, 'inserted', 'updated'))"
     return rows.withColumn("change_type", F.expr(change_type)).drop("is_new")
 
 

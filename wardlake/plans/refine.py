@@ -187,7 +187,9 @@ def _refine_site(
 
 def _build_patients(sources: SourceFolder, lake: Lake, dates: DateOptions) -> list[Audit]:
     sites = [recipe.with_dates(dates) for recipe in recipes.SITE_RECIPES]
-    audits = run_concurrently(lake.spark, [partial(_store_records, sources, lake, s) for s in sites])
+    audits = run_concurrently(
+        lake.spark, [partial(_store_records, sources, lake, s) for s in sites]
+    )
     site_patients = union_all(lake.records(site.dataset).read() for site in sites)
     return [*audits, unification_step(site_patients).store(lake.refined(layout.PATIENTS), lake)]
 

@@ -157,10 +157,12 @@ def _with_input_order(
     # The file list spells a local URI 'file:///x' where the metadata column has 'file:/x'.
     same_spelling = F.regexp_replace("_file", "^([^:]+):/+", "$1:/")
     ranks = rows.sparkSession.createDataFrame(listing).withColumn("_file", same_spelling)
+    if listing.nbytes <= MAX_BROADCAST_BYTES:
+        ranks = F.broadcast(ranks)
     return (
         rows.withColumns({"_place": place, "_file": F.col("_metadata.file_path")})
         .withColumn("_file", same_spelling)
-        .join(F.broadcast(ranks) if listing.nbytes <= MAX_BROADCAST_BYTES else ranks, "_file", "left")
+        .join(ranks, "_file", "left")
         .withColumn("row_seq", F.shiftleft("_file_rank", _PLACE_BITS) + F.col("_place"))
         .drop("_file", "_file_rank", "_place")
     )

@@ -46,7 +46,9 @@ def write_manifest(spark: SparkSession, zone: str, timestamp: str, immutable: bo
     if immutable and table.is_complete():
         present, listed = materialize(present), table.read().drop("processing_timestamp")
         new = present.join(listed, "file_name", "left_anti")
-        described = tree.describe_files(new.repartition(spark.sparkContext.defaultParallelism), zone)
+        described = tree.describe_files(
+            new.repartition(spark.sparkContext.defaultParallelism), zone
+        )
         entries = materialize(described.unionByName(listed.join(present, "file_name", "left_semi")))
     else:
         entries = tree.describe_files(present, zone)

@@ -72,14 +72,18 @@ class MergeableTable(Table):
             stage = files.OwnFolder(self.spark, files.join(self.path, STAGES), "change")
             self._stage(stage.path, key, changes, rows)
             self._publish(stage.path)
-        return Merge(self, materialize(union_all([changes, *stopped])) if stopped else changes, stage)
+        return Merge(
+            self, materialize(union_all([changes, *stopped])) if stopped else changes, stage
+        )
 
     def stages_without(self, marker: str) -> list[str]:
         """The complete stages that lack a marker."""
         folder = files.join(self.path, STAGES)
         stages = [files.join(folder, name) for name in files.list_names(self.spark, folder)]
         contents = {stage: files.list_names(self.spark, stage) for stage in stages}
-        return [stage for stage, names in contents.items() if _PLAN in names and marker not in names]
+        return [
+            stage for stage, names in contents.items() if _PLAN in names and marker not in names
+        ]
 
     def _stage(self, stage: str, key: str, changes: DataFrame, rows: DataFrame) -> None:
         stored = self.read()

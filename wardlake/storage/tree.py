@@ -42,8 +42,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def walk(file_system: FileSystem, root: str, file_name: str) -> Iterator[tuple]:
         entry = file_system.get_file_info(files.join(root, file_name))
-        below = [] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, False, True))
-        return ((one.path[len(root) :].lstrip("/"), one.size) for one in [entry, *below] if one.is_file)
+        below = FileSelector(entry.path, recursive=True)
+        found = [entry] if entry.is_file else file_system.get_file_info(below)
+        return ((one.path[len(root) :].lstrip("/"), one.size) for one in found if one.is_file)
 
     entries = spark.createDataFrame(names)
     return map_files(entries, folder, walk, "file_name string, byte_count long").repartition(tasks)
@@ -52,7 +53,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def map_files(
     rows: DataFrame, folder: str, function: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """The rows that ``function`` yields, given the folder's file system and path and a row's cells."""
+    """What ``function`` yields, given the folder's file system and path and a row's cells."""
     folder = files.qualified(rows.sparkSession, folder)
 
     def apply(batches: Batches) -> Iterator[Columns]:
@@ -66,7 +67,9 @@ def map_files(
 def describe_files(listing: DataFrame, folder: str) -> DataFrame:
     """Add each listed file's ``row_count``, ``schema`` and ``sha256_checksum``."""
 
-    def describe(file_system: FileSystem, root: str, file_name: str, byte_count: int) -> list[tuple]:
+    def describe(
+        file_system: FileSystem, root: str, file_name: str, byte_count: int
+    ) -> list[tuple]:
         source, digest = file_system.open_input_file(files.join(root, file_name)), hashlib.sha256()
         with io.BufferedReader(source) as stream:
             for chunk in _chunks(stream):
@@ -83,7 +86,7 @@ def describe_files(listing: DataFrame, folder: str) -> DataFrame:
 
 
 def list_columns(listing: DataFrame, folder: str, file_format: str) -> DataFrame:
-    """Each listed CSV or Parquet file's ``columns``, from its header or footer; null if it has none."""
+    """Each listed CSV or Parquet file's ``columns``, from its header or footer, or else null."""
 
     def columns_of(file_system: FileSystem, root: str, file_name: str) -> list[tuple]:
         with io.BufferedReader(file_system.open_input_file(files.join(root, file_name))) as stream:
@@ -108,7 +111,9 @@ def copy_files(listing: DataFrame, source: str, target: str) -> DataFrame:
     return map_files(listing.select("file_name"), source, copy, "file_name string")
 
 
-def write_whole(file_system: FileSystem, root: str, file_name: str, chunks: Iterable[bytes]) -> None:
+def write_whole(
+    file_system: FileSystem, root: str, file_name: str, chunks: Iterable[bytes]
+) -> None:
     """Write a file under a hidden name and then rename it, so it never exists in part."""
     path = files.join(root, file_name)
     folder = path.rpartition("/")[0]
@@ -161,7 +166,9 @@ def _json_layout(stream: BinaryIO) -> Layout:
         return None, None
     records = document if isinstance(document, list) else [value for _, value in document]
     names = {name for record in records if isinstance(record, tuple) for name, _ in record}
-    return len(records), [(name.encode(errors="replace").decode(), "json") for name in sorted(names)]
+    return len(records), [
+        (name.encode(errors="replace").decode(), "json") for name in sorted(names)
+    ]
 
 
 _LAYOUTS = {"csv": _csv_layout, "json": _json_layout, "parquet": _parquet_layout}

@@ -48,7 +48,7 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply a function to each partition's batches. It yields columns in the order of ``schema``."""
+    """Apply a function to each partition's batches. It yields the columns of ``schema``."""
     ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
