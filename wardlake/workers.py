@@ -11,7 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,15 +89,15 @@ def as_columns(rows: Iterable[tuple], batch_rows: int = _ROWS_PER_BATCH) -> Iter
         yield list(zip(*batch, strict=True))
 
 
-def locate(qualified_path: str) -> tuple[pa.fs.FileSystem, str]:
+def locate(qualified_path: str) -> tuple[FileSystem, str]:
     """The Arrow file system of a path from ``files.qualified``, and the path within it.
 
     Such paths aren't percent-encoded, so only their scheme and authority are parsed as a URI.
     """
     scheme, _, path = qualified_path.partition(":")
     if scheme == "file":
-        return pa.fs.LocalFileSystem(), "/" + path.lstrip("/")
+        return LocalFileSystem(), "/" + path.lstrip("/")
     authority, _, path = path.removeprefix("//").partition("/")
     scheme = "s3" if scheme == "s3a" else scheme
-    file_system, root = pa.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    file_system, root = FileSystem.from_uri(f"{scheme}://{authority}/")
     return file_system, files.join(root, path)
