@@ -71,7 +71,12 @@ def write_archives(
 
 
 def format_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     """One uncompressed record: a revisit of the page ``original``, or else a response."""
     block = _HTTP_HEAD % len(payload) + (payload if original is None else b"")
