@@ -29,7 +29,7 @@ from wardlake.workers import Batches, Columns, map_batches
 _END = np.uint64(1 << 63)
 _MAX_LEVEL = 64
 # Tasks count so much text at a time before anything is shuffled.
-_COUNTING_BYTES = 1 << 23
+_COUNTING_BYTES = 1 << 22
 _SCORING_BYTES = 1 << 20
 
 
@@ -83,8 +83,10 @@ def train_model(documents: DataFrame, settings: ModelSettings = ModelSettings())
     counted = map_batches(
         documents.selectExpr(TEXT), partial(_count_ngrams, settings.order), "key long, count long"
     )
+    # The tasks have summed their counts already; a second map-side table would only cost memory.
     counts = stored(
-        counted.groupBy("key")
+        counted.repartition("key")
+        .groupBy("key")
         .agg(F.expr("sum(count) AS count"))
         .where(f"key & 1 = 0 OR count >= {1 << settings.min_level - 1}")
     ).selectExpr("*", "key & 1 = 0 AS is_word", "length(bin(count)) AS level")
