@@ -4,13 +4,12 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, table
-from wardlake.llm.bloom import LogFrequencyFilter, typical_counts
+from wardlake.llm.bloom import StoredFilter, typical_counts
 from wardlake.llm.language_model import ModelSettings, score_documents, train_model
 
 VOCABULARY = prose(0, 300)
@@ -71,23 +70,30 @@ def test_scores_follow_exact_counts_and_prefer_held_out_order(spark, settings):
 
 
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
-    entries = spark.range(40_000).selectExpr(
-        "xxhash64(id) AS key", "id % 5 AS level", "1 AS lowest"
-    )
-    keys, levels, _ = entries.toPandas().to_numpy().T.copy()
-    found = LogFrequencyFilter.build(entries, 80_000).levels(keys, 1, np.full(len(keys), 64))
+    entries = spark.range(40_000).selectExpr("xxhash64(id) AS key", "id % 5 AS level")
+    keys, levels = entries.toPandas().to_numpy().T.copy()
+    found = StoredFilter.build(entries, 80_000).gather().levels(keys)
     assert (found >= levels).all() and (found > levels).mean() < 0.01
 
 
-def test_the_filter_stays_within_its_bound(spark):
-    model = train_model(
-        table(spark, list(enumerate(TRAINING))), ModelSettings(max_filter_bytes=2000)
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, configure):
+    # Small batches make many bundles, and cut them and a slice's questions apart.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    training = [*TRAINING, " ".join(prose(1, 90_000))]
+    texts = [*training, "unseen words", *(" ".join(_walk(seed, 80)) for seed in range(100, 110))]
+    documents = table(spark, [*enumerate(texts), (None, "one"), (0, texts[0])])
+    near, far = (
+        train_model(table(spark, list(enumerate(training))), settings)
+        for settings in (ModelSettings(3), ModelSettings(3, max_broadcast_bytes=2000))
     )
-    assert 0 < model.estimator.value.filter.words.nbytes <= 2000
+    assert far.estimator.value.filter is None and far.filter.slices > 1
+    assert near.estimator.value.filter.words.nbytes == far.filter.n_bytes
+    assert_same_rows(*(score_documents(documents, model).collect() for model in (far, near)))
 
 
-def test_empty_tables(spark):
-    model = train_model(table(spark, []))
+@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(max_broadcast_bytes=0)])
+def test_empty_tables(spark, settings):
+    model = train_model(table(spark, []), settings)
     assert score_documents(table(spark, []), model).collect() == []
     assert_same_rows(
         score_documents(table(spark, [(1, "a")]), model).collect(), [(1, 2, 0, 0.0, 0.0)]

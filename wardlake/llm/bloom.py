@@ -3,6 +3,9 @@
 A count c is quantised to its level, the number of its binary digits. The key is inserted once for
 each level up to that one, and a lookup probes level after level until one is absent. Levels are
 never too low, and the chance of one being too high falls geometrically with the excess.
+
+The filter is a table of slices and may have any size. A small one is gathered for a broadcast; a
+large one stays where it is and has the keys sent to it. Both give the same levels.
 """
 
 import math
@@ -10,70 +13,146 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.words import GOLDEN, mix
-from wardlake.workers import map_groups
+from wardlake.llm.corpus import stored
+from wardlake.llm.words import GOLDEN, binary_column, flat_bytes, mix, runs_of
+from wardlake.operators.joins import union_all
+from wardlake.workers import Batches, Columns, map_batches, map_groups
+
+MAX_LEVEL = 64
+QUESTIONS = "asker long, slice long, keys binary"
 
 # An entry sets five bits of one word, so a probe is one memory access; about 1 in 200 errs.
-BYTES_PER_ENTRY = 2
+_BYTES_PER_ENTRY = 2
 _BITS_SET = 5
-_MAX_SLICE_WORDS = 1 << 14
+# Within these limits on their words, slices grow rather than exceed the preferred number.
+_SLICE_WORDS = 1 << 14, 1 << 18
+_PREFERRED_SLICES = 1024
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
-    """A row of 64-bit ``words`` per slice. A key belongs to one slice, which one task builds."""
+    """A filter in memory, with a row of 64-bit ``words`` per slice."""
 
     words: np.ndarray
 
-    @classmethod
-    def build(cls, entries: DataFrame, size: int) -> "LogFrequencyFilter":
-        """Insert each ``key`` for the levels ``lowest`` to ``level``, ``size`` entries in all.
+    def levels(self, keys: np.ndarray, at_most: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
+        """Each key's level, or 0 if it is absent. Probing stops at ``at_most``."""
+        slices, width = self.words.shape
+        found, at_most = np.zeros(len(keys), np.int8), np.broadcast_to(at_most, len(keys))
+        origins, words = _slices_of(keys, slices) * width, self.words.ravel()
+        level, rising = 1, np.flatnonzero(at_most > 0)
+        while len(rising):
+            cells, bits = _cells(keys[rising], level, width)
+            rising = rising[words[origins[rising] + cells] & bits == bits]
+            found[rising] = level
+            rising = rising[at_most[rising] > level]
+            level += 1
+        return found
 
-        The driver receives ``BYTES_PER_ENTRY`` times ``size`` bytes, which the caller must bound.
-        """
-        total = max(1, math.ceil(size * BYTES_PER_ENTRY / 8))
-        slices = math.ceil(total / _MAX_SLICE_WORDS)
+
+class Answers:
+    """What a stored filter told one asker. For that asker's keys it stands in for the filter."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        keys, levels = (flat_bytes(rows[name].combine_chunks())[0] for name in ("keys", "levels"))
+        keys, firsts = np.unique(keys.view(np.int64), return_index=True)
+        self._keys = pd.Index(keys)
+        self._levels = np.append(levels.view(np.int8)[firsts], np.int8(0))
+
+    def levels(self, keys: np.ndarray, at_most: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
+        """The same as ``LogFrequencyFilter.levels``."""
+        return np.minimum(self._levels[self._keys.get_indexer(keys)], at_most).clip(0)
+
+
+@dataclass(frozen=True)
+class StoredFilter:
+    """A ``table`` with the ``bits`` of each ``slice`` that has any. A key belongs to one slice."""
+
+    table: DataFrame
+    slices: int
+    width: int
+
+    @classmethod
+    def build(cls, entries: DataFrame, size: int) -> "StoredFilter":
+        """Insert each ``key`` up to its ``level``; ``size`` is the sum of all levels."""
+        total = max(1, math.ceil(size * _BYTES_PER_ENTRY / 8))
+        slices = math.ceil(total / np.clip(total / _PREFERRED_SLICES, *_SLICE_WORDS))
         width = total // slices
 
         def fill(group: pa.Table) -> Iterator[tuple]:
-            keys, lowest, levels = (group[name].to_numpy() for name in ("key", "lowest", "level"))
+            keys, levels = group["key"].to_numpy(), group["level"].to_numpy()
             words = np.zeros(width, np.uint64)
             for level in range(1, levels.max() + 1):
-                chosen = keys[(lowest <= level) & (level <= levels)]
-                np.bitwise_or.at(words, *_cells(chosen, level, width))
+                np.bitwise_or.at(words, *_cells(keys[level <= levels], level, width))
             yield group["slice"][0].as_py(), words.tobytes()
 
         sliced = entries.withColumn("slice", F.expr(f"pmod(shiftright(key, 8), {slices})"))
-        words = np.zeros((slices, width), np.uint64)
-        for number, bits in map_groups(sliced, "slice", fill, "slice long, bits binary").collect():
+        table = stored(map_groups(sliced, "slice", fill, "slice long, bits binary"))
+        return cls(table, slices, width)
+
+    @property
+    def n_bytes(self) -> int:
+        """The size in memory."""
+        return 8 * self.slices * self.width
+
+    def gather(self) -> LogFrequencyFilter:
+        """The whole filter in memory. The caller must have checked ``n_bytes``."""
+        words = np.zeros((self.slices, self.width), np.uint64)
+        for number, bits in self.table.collect():
             words[number] = np.frombuffer(bits, np.uint64)
-        return cls(words)
+        return LogFrequencyFilter(words)
 
-    def levels(self, keys: np.ndarray, lowest: int, at_most: np.ndarray) -> np.ndarray:
-        """Each key's level, or 0 if it is below ``lowest``. Probing stops at ``at_most``."""
-        slices, width = self.words.shape
-        found = np.zeros(len(keys), np.int8)
-        origins, words = (keys >> 8) % slices * width, self.words.ravel()
-        level, rising = lowest, np.flatnonzero(at_most >= lowest)
-        while len(rising):
-            cells, bits = _cells(keys[rising], level, width)
-            rising = rising[words[origins[rising] + cells] & bits == bits]
-            found[rising] = level
-            rising = rising[at_most[rising] > level]
-            level += 1
-        return found
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Per row from ``ask``: the ``asker``, its ``keys`` that are present, and their ``levels``.
+
+        A task holds one slice at a time and streams the questions past it. However frequent a key
+        is, an asker names it once, so all slices get about the same work.
+        """
+        rows = union_all([questions, self.table]).repartition("slice")
+        bits_first = rows.sortWithinPartitions("slice", F.asc_nulls_first("asker"))
+        return map_batches(bits_first, _probe, "asker long, keys binary, levels binary")
+
+
+def ask(asker: int, keys: np.ndarray, slices: int) -> Columns:
+    """The ``QUESTIONS`` that ask a stored filter of so many slices about distinct keys."""
+    numbers = _slices_of(keys, slices)
+    order = np.argsort(numbers)
+    asked, starts = np.unique(numbers[order], return_index=True)
+    packed = binary_column(keys[order], np.append(starts, len(keys)))
+    return np.full(len(asked), asker), asked, packed
 
 
 def typical_counts(levels: np.ndarray) -> np.ndarray:
     """The count that a level stands for: the geometric middle of its range, and 0 for level 0."""
-    least = 2.0 ** np.arange(-1, 64)
+    least = 2.0 ** np.arange(-1, MAX_LEVEL)
     return np.sqrt(least * (2 * least - 1))[levels]
 
 
+def _probe(batches: Batches) -> Iterator[Columns]:
+    held_number = held = None
+    for number, rows in runs_of(batches, "slice"):
+        if bits := rows["bits"][0].as_py():
+            held = LogFrequencyFilter(np.frombuffer(bits, np.uint64)[np.newaxis])
+            held_number, rows = number, rows[1:]
+        if number != held_number or not rows.num_rows:
+            continue
+        data, bounds = flat_bytes(rows["keys"])
+        keys = data.view(np.int64)
+        levels = held.levels(keys)
+        present = np.flatnonzero(levels)
+        offsets = np.searchsorted(present, bounds // keys.itemsize)
+        yield rows["asker"], *(binary_column(part[present], offsets) for part in (keys, levels))
+
+
+def _slices_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    return (keys >> 8) % slices
+
+
 def _cells(keys: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The word within its slice, and the bits of that word, that stand for each key at a level."""
     hashes = mix(keys.view(np.uint64) + np.uint64(level * int(GOLDEN) % 2**64))

@@ -3,7 +3,9 @@
 Tokens are a text's words, with A-Z lower-cased, and then an end mark, which also serves as the
 context of a first word. All n-grams of all training documents are counted, by 64-bit hashes. Their
 quantised counts go into a log-frequency Bloom filter, and every executor derives interpolated
-probabilities from repeated probes, so scoring shuffles no n-gram.
+probabilities from repeated probes, so scoring shuffles no n-gram. The filter grows with the corpus.
+Once it is too large to broadcast, bundles of texts send it their distinct n-grams instead, and get
+the same scores.
 
 An exact unigram score is given beside it. Frequent words are broadcast up to a fixed number, and
 all others are joined, so the vocabulary may have any size and no hot word reaches the join.
@@ -16,21 +18,28 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.bloom import BYTES_PER_ENTRY, LogFrequencyFilter, typical_counts
-from wardlake.llm.corpus import TEXT, stored
-from wardlake.llm.words import GOLDEN, Words, mix, offsets_of, text_slices
+from wardlake.llm import bloom
+from wardlake.llm.bloom import Answers, LogFrequencyFilter, StoredFilter, typical_counts
+from wardlake.llm.corpus import TEXT, stored, stores_result
+from wardlake.llm.words import GOLDEN, Words, mix, offsets_of, runs_of, sorted_set, text_slices
 from wardlake.operators.joins import join_skewed
 from wardlake.workers import Batches, Columns, map_batches
 
 _END = np.uint64(1 << 63)
-_MAX_LEVEL = 64
 # Tasks count so much text at a time before anything is shuffled.
 _COUNTING_BYTES = 1 << 22
 _SCORING_BYTES = 1 << 20
+_SCORES = {
+    "doc_id": "long",
+    "n_tokens": "long",
+    "base_score": "double",
+    "score": "double",
+    "others": "array<long>",
+}
 
 
 @dataclass(frozen=True)
@@ -39,8 +48,8 @@ class ModelSettings:
 
     Words get ``pseudo_count`` added. Each longer context h is mixed in with the weight
     ``context_weight * c(h) / (c(h) + context_prior)``. N-grams of two or more tokens enter the
-    filter from ``min_level`` on, by default from a count of two. If the filter would exceed
-    ``max_filter_bytes``, the lowest levels are left out until it fits; they then back off too.
+    filter from ``min_level`` on, by default from a count of two. The two limits on broadcasts
+    change only how scores are computed, not what they are.
     """
 
     order: int = 2
@@ -48,7 +57,7 @@ class ModelSettings:
     context_weight: float = 0.7
     context_prior: float = 20.0
     min_level: int = 2
-    max_filter_bytes: int = 128 * 1024 * 1024
+    max_broadcast_bytes: int = 128 * 1024 * 1024
     max_broadcast_words: int = 1_000_000
 
 
@@ -57,9 +66,8 @@ class Estimator:
     """The part of a model that is broadcast. Its size is bounded by the settings."""
 
     settings: ModelSettings
-    filter: LogFrequencyFilter
-    lowest_word_level: int
-    lowest_ngram_level: int
+    # None if it is too large.
+    filter: LogFrequencyFilter | None
     # The training tokens plus the pseudo counts of all known tokens and of one unknown.
     total: float
     frequent_words: pd.Series
@@ -74,6 +82,7 @@ class LanguageModel:
     """A trained model. ``rare_words`` has the exact counts that the estimator lacks."""
 
     estimator: Broadcast
+    filter: StoredFilter
     rare_words: DataFrame
     train_tokens: int
 
@@ -98,34 +107,27 @@ def train_model(documents: DataFrame, settings: ModelSettings = ModelSettings())
     )
     words = [row for row in census if row.is_word]
 
-    def entries_from(level: int) -> int:
-        lowest = {True: level, False: max(level, settings.min_level)}
-        return sum(row.types * max(0, row.level - lowest[row.is_word] + 1) for row in census)
-
     def words_from(level: int) -> int:
         return sum(row.types for row in words if row.level >= level)
 
-    levels, capacity = range(1, _MAX_LEVEL + 1), settings.max_filter_bytes // BYTES_PER_ENTRY
-    word_level = next(level for level in levels if entries_from(level) <= capacity)
-    ngram_level = max(word_level, settings.min_level)
-    entries = counts.selectExpr(
-        "key", "level", f"IF(is_word, {word_level}, {ngram_level}) AS lowest"
-    ).where("level >= lowest")
+    skipped, levels = settings.min_level - 1, range(1, bloom.MAX_LEVEL + 1)
+    quantised = StoredFilter.build(
+        counts.selectExpr("key", f"IF(is_word, level, level - {skipped}) AS level"),
+        sum(row.types * (row.level if row.is_word else row.level - skipped) for row in census),
+    )
     frequent = next(level for level in levels if words_from(level) <= settings.max_broadcast_words)
     vocabulary = counts.where("is_word")
     head = vocabulary.where(f"level >= {frequent}").select("key", "count").toArrow()
     tokens = sum(row.tokens for row in words)
     estimator = Estimator(
         settings,
-        LogFrequencyFilter.build(entries, entries_from(word_level)),
-        word_level,
-        ngram_level,
+        quantised.gather() if quantised.n_bytes <= settings.max_broadcast_bytes else None,
         total=tokens + settings.pseudo_count * (words_from(1) + 1),
         frequent_words=pd.Series(head["count"].to_numpy(), head["key"].to_numpy()),
     )
     rare_words = vocabulary.where(f"level < {frequent}").select("key", "count")
     return LanguageModel(
-        documents.sparkSession.sparkContext.broadcast(estimator), rare_words, tokens
+        documents.sparkSession.sparkContext.broadcast(estimator), quantised, rare_words, tokens
     )
 
 
@@ -136,13 +138,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` by the n-gram model. A null text is only an end mark. Ids are only passed on, so they
     may be null or repeated. A model that has seen nothing knows no token and scores 0.
     """
-    scored = stored(
-        map_batches(
-            documents.selectExpr("bigint(doc_id) AS doc_id", TEXT),
-            partial(_score, model.estimator),
-            "doc_id long, n_tokens long, base_score double, score double, others array<long>",
-        ).withColumn("row", F.monotonically_increasing_id())
-    )
+    scored = _scored(documents.selectExpr("bigint(doc_id) AS doc_id", TEXT), model)
     # The other words were scored as unknown; those that the join knows gain the difference.
     pseudo_count = model.estimator.value.settings.pseudo_count
     gains = (
@@ -162,6 +158,23 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+@stores_result
+def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``_SCORES`` of each text, and a number for its ``row``."""
+    estimator, schema = model.estimator, ", ".join(map(" ".join, _SCORES.items()))
+    if estimator.value.filter is not None:
+        scores = map_batches(texts, partial(_score_batches, estimator), schema)
+    else:
+        bundles = stored(map_batches(texts, _bundle, "doc_id long, text string, bundle long"))
+        asking = partial(_ask, estimator.value.settings.order, model.filter.slices)
+        answers = model.filter.answer(map_batches(bundles, asking, bloom.QUESTIONS))
+        answered = bundles.groupBy("bundle").cogroup(answers.groupBy("asker"))
+        scores = answered.applyInArrow(
+            lambda bundle, rows: _score_bundle(estimator.value, bundle, Answers(rows)), schema
+        )
+    return scores.withColumn("row", F.monotonically_increasing_id())
+
+
 class _Tokens:
     """The tokens of some texts in one sequence. It opens with an end mark that isn't scored."""
 
@@ -190,40 +203,61 @@ class _Tokens:
 
 def _count_ngrams(order: int, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches, _COUNTING_BYTES):
-        keys = []
-        for part in text_slices([batch]):
-            tokens = _Tokens(part["text"])
-            keys += [tokens.word_keys()[1:], *(k[fits] for k, fits in tokens.ngram_keys(order))]
-        yield np.unique(np.concatenate(keys), return_counts=True)
+        yield np.unique(_all_keys(order, batch), return_counts=True)
+
+
+def _all_keys(order: int, batch: pa.RecordBatch) -> np.ndarray:
+    """A key for every occurrence of a token or a longer n-gram."""
+    keys = []
+    for part in text_slices([batch]):
+        tokens = _Tokens(part["text"])
+        keys += [tokens.word_keys()[1:], *(k[fits] for k, fits in tokens.ngram_keys(order))]
+    return np.concatenate(keys)
 
 
-def _score(broadcast: Broadcast, batches: Batches) -> Iterator[Columns]:
-    model: Estimator = broadcast.value
-    settings = model.settings
-    frequent_counts = np.append(model.frequent_words.to_numpy(), 0)
+def _bundle(batches: Batches) -> Iterator[Columns]:
+    """Bundles are neighbouring rows, so their size is bounded whatever the ids and texts are."""
+    first = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(text_slices(batches, _SCORING_BYTES), first):
+        yield *batch.columns, np.full(batch.num_rows, number)
+
+
+def _ask(order: int, slices: int, batches: Batches) -> Iterator[Columns]:
+    for bundle, batch in runs_of(batches, "bundle"):
+        yield bloom.ask(bundle, sorted_set(_all_keys(order, batch)), slices)
+
+
+def _score_bundle(model: Estimator, bundle: pa.Table, answers: Answers) -> pa.Table:
+    (batch,) = bundle.combine_chunks().to_batches()
+    return pa.table(dict(zip(_SCORES, _score(model, answers, batch), strict=True)))
+
+
+def _score_batches(estimator: Broadcast, batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches, _SCORING_BYTES):
-        tokens = _Tokens(batch["text"])
-        numbers, words = pd.factorize(tokens.word_keys())
-        unbounded = np.full(len(words), _MAX_LEVEL)
-        levels = model.filter.levels(words, model.lowest_word_level, unbounded)[numbers]
-        chances = model.unigram(typical_counts(levels[1:]))
-        for keys, fits in tokens.ngram_keys(settings.order):
-            # No n-gram is more frequent than its two shorter parts, which spares false positives.
-            contexts = levels[:-1] * fits
-            at_most = np.minimum(contexts, levels[1:])
-            levels[1:] = model.filter.levels(keys, model.lowest_ngram_level, at_most)
-            context_counts = typical_counts(contexts)
-            share = settings.context_weight / (context_counts + settings.context_prior)
-            chances += share * (typical_counts(levels[1:]) - context_counts * chances)
-
-        counts = frequent_counts[model.frequent_words.index.get_indexer(words)][numbers[1:]]
-        others = np.flatnonzero(counts == 0)
-        yield (
-            batch["doc_id"],
-            tokens.counts,
-            tokens.sum_by_text(np.log10(model.unigram(counts))),
-            tokens.sum_by_text(np.log10(np.minimum(chances, 1))),
-            pa.ListArray.from_arrays(
-                np.searchsorted(others, tokens.offsets), words[numbers[others + 1]]
-            ),
-        )
+        yield _score(estimator.value, estimator.value.filter, batch)
+
+
+def _score(model: Estimator, known: LogFrequencyFilter | Answers, batch: pa.RecordBatch) -> Columns:
+    settings, tokens = model.settings, _Tokens(batch["text"])
+    numbers, words = pd.factorize(tokens.word_keys())
+    levels, skipped = known.levels(words)[numbers], settings.min_level - 1
+    chances = model.unigram(typical_counts(levels[1:]))
+    for keys, fits in tokens.ngram_keys(settings.order):
+        # No n-gram is more frequent than its two shorter parts, which spares false positives.
+        contexts = levels[:-1] * fits
+        found = known.levels(keys, np.minimum(contexts, levels[1:]) - skipped)
+        levels[1:] = np.where(found > 0, found + skipped, 0)
+        context_counts = typical_counts(contexts)
+        share = settings.context_weight / (context_counts + settings.context_prior)
+        chances += share * (typical_counts(levels[1:]) - context_counts * chances)
+
+    counts = model.frequent_words.reindex(words, fill_value=0).to_numpy()[numbers[1:]]
+    others = np.flatnonzero(counts == 0)
+    other_offsets = np.searchsorted(others, tokens.offsets)
+    return (
+        batch["doc_id"],
+        tokens.counts,
+        tokens.sum_by_text(np.log10(model.unigram(counts))),
+        tokens.sum_by_text(np.log10(np.minimum(chances, 1))),
+        pa.ListArray.from_arrays(other_offsets, words[numbers[others + 1]]),
+    )

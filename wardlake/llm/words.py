@@ -116,3 +116,12 @@ def text_slices(
         cuts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size)) + 1
         for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
             yield batch[start:end]
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Non-empty batches cut wherever an integer column changes, each part with its value."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield int(keys[start]), batch[start:end]
