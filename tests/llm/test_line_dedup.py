@@ -48,6 +48,15 @@ def test_removals_equal_brute_force(spark, matching):
     assert_same_rows(find_repeated_lines(table(spark, rows), matching).collect(), expected)
 
 
+def test_near_repeats_are_found_in_a_crowd_that_shares_a_template(spark):
+    chance, opening = random.Random(3), sentence(3, 20)[:64]
+    crowd = [opening + "".join(chance.choices("abcdefgh語😀", k=35)) for _ in range(3000)]
+    planted = sorted({_edited(chance, line, 2) for line in crowd[::10]} - set(crowd))
+    found = find_repeated_lines(table(spark, list(enumerate(crowd + planted)))).collect()
+    assert not any(row.n_exact for row in found)
+    assert {row.doc_id - len(crowd) for row in found if row.n_near} == set(range(len(planted)))
+
+
 def test_odd_rows_keep_their_columns_and_emptied_ones_go(spark):
     long = sentence(1, 15_000)
     rows = [(None, "first"), (1, f"first\n{long}"), (1, f"first\n{long}"), (2, f"x{long[:-1]}")]

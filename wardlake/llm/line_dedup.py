@@ -7,8 +7,10 @@ substrings where an intact segment can lie. Banded bit-parallel edit distance ve
 
 Only hashes are shuffled until a line is known to share a segment with another. A line needs just
 one earlier partner, so it first tries the earliest line of each bucket, which settles groups of
-near copies in linear time. The rest try all their buckets' lines, in salted blocks, behind length
-and signature filters. That step is quadratic in lines that share a segment without being close.
+near copies in linear time. For the rest, crowded buckets are divided into cells by a second
+pigeonhole key, which parts lines that merely share a template. Each line then tries all lines of
+its cells, in salted blocks, behind length and signature filters. That last step is quadratic only
+in lines that differ in a few words without being close enough to match.
 """
 
 from dataclasses import dataclass
@@ -28,12 +30,14 @@ from wardlake.llm.corpus import (
 from wardlake.llm.edit_distance import MAX_EDITS, bigram_parities, within_edits
 from wardlake.operators.joins import join_skewed, union_all
 
+_EARLIER = "struct(place, line, length, signature) AS earlier"
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """Lines match if equal, or if both have ``min_length`` characters and are ``max_edits`` apart.
 
-    ``block_lines`` is about the most lines of one bucket that a task holds.
+    ``block_lines`` is about the most lines of one bucket that a task holds; more make it crowded.
     """
 
     max_edits: int = 2
@@ -209,25 +213,54 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 def _near_repeats(suspects: DataFrame, matching: LineMatching) -> DataFrame:
     """The ``place`` of each suspect that is within the limit of an earlier one."""
     entries = suspects.selectExpr("place", "line", "length", "signature", "inline(meetings)")
-    index = entries.where("indexed").selectExpr(
-        "key", "struct(place, line, length, signature) AS earlier"
-    )
+    index = entries.where("indexed").selectExpr("key", _EARLIER)
     buckets = stored(
         index.groupBy("key").agg(F.expr("min(earlier) AS earlier"), F.expr("count(*) AS size"))
     )
     settled = stored(_verified(join_skewed(entries, buckets, "key"), matching))
 
-    shared = buckets.where("size > 1").selectExpr(
-        "key", f"ceil(size / {matching.block_lines}) AS blocks"
+    marked = entries.join(settled.distinct().withColumn("done", F.lit(True)), "place", "left")
+    needed = marked.withColumn("searching", F.isnull("done")).where("indexed OR searching")
+    shared = join_skewed(needed, buckets.where("size > 1").select("key", "size"), "key")
+    return settled.unionByName(_search_cells(stored(_with_cells(shared, matching)), matching))
+
+
+def _with_cells(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the ``cells`` of each line in a bucket of some ``size``. Matching lines share one.
+
+    Characters are dealt to 2k + 1 alphabets. An edit touches at most two of them, so matching lines
+    read the same in at least one, when all other characters are left out. A bucket that isn't
+    crowded is one cell.
+    """
+    alphabets, crowded = 2 * matching.max_edits + 1, f"size > {matching.block_lines}"
+    readings = (
+        f"xxhash64(key, {number}, filter(chars, c -> ascii(c) % {alphabets} = {number}))"
+        for number in range(alphabets)
+    )
+    cells = f"IF({crowded}, array({', '.join(readings)}), array(key)) AS cells"
+    spelled = with_evaluated(entries, chars=f"IF({crowded}, split(line, ''), NULL)")
+    return spelled.selectExpr(*entries.columns, cells)
+
+
+def _search_cells(entries: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``place`` of each line still ``searching`` that matches an ``indexed`` one of a cell."""
+    members = entries.withColumn("cell", F.explode("cells"))
+    blocks = (
+        members.groupBy("cell")
+        .agg(
+            F.expr(f"ceil(count_if(indexed) / {matching.block_lines}) AS blocks"),
+            F.expr("bool_or(searching) AND count(*) > 1 AS is_searched"),
+        )
+        .where("is_searched AND blocks > 0")
     )
-    probes = join_skewed(entries.join(settled, "place", "left_anti"), shared, "key").withColumn(
-        "block", F.expr("explode(sequence(0L, blocks - 1))")
+    members = stored(join_skewed(members.drop("cells"), blocks, "cell"))
+    probes = members.where("searching").withColumn(
+        "tile", F.expr("explode(transform(sequence(0L, blocks - 1), n -> xxhash64(cell, n)))")
     )
-    tiles = join_skewed(index, shared, "key").selectExpr(
-        "xxhash64(key, pmod(xxhash64(earlier.place), blocks)) AS tile", "earlier"
+    tiles = members.where("indexed").selectExpr(
+        "xxhash64(cell, pmod(xxhash64(place), blocks)) AS tile", _EARLIER
     )
-    salted = probes.withColumn("tile", F.xxhash64("key", "block"))
-    return settled.unionByName(_verified(join_skewed(salted, tiles, "tile"), matching))
+    return _verified(join_skewed(probes, tiles, "tile"), matching)
 
 
 def _verified(joined: DataFrame, matching: LineMatching) -> DataFrame:
