@@ -253,22 +253,24 @@ def _search_cells(entries: DataFrame, matching: LineMatching) -> DataFrame:
         )
         .where("is_searched AND blocks > 0")
     )
-    members = stored(join_skewed(members.drop("cells"), blocks, "cell"))
+    members = stored(join_skewed(members, blocks, "cell"))
     probes = members.where("searching").withColumn(
         "tile", F.expr("explode(transform(sequence(0L, blocks - 1), n -> xxhash64(cell, n)))")
     )
     tiles = members.where("indexed").selectExpr(
-        "xxhash64(cell, pmod(xxhash64(place), blocks)) AS tile", _EARLIER
+        "xxhash64(cell, pmod(xxhash64(place), blocks)) AS tile", _EARLIER, "cells AS earlier_cells"
     )
-    return _verified(join_skewed(probes, tiles, "tile"), matching)
+    # A pair may share several cells, and is verified in only one of them.
+    once = "cell = array_min(array_intersect(cells, earlier_cells))"
+    return _verified(join_skewed(probes, tiles, "tile"), matching, once)
 
 
-def _verified(joined: DataFrame, matching: LineMatching) -> DataFrame:
+def _verified(joined: DataFrame, matching: LineMatching, condition: str = "true") -> DataFrame:
     """The cheap filters become part of the join, which therefore emits only likely matches."""
     edits = matching.max_edits
     likely = joined.where(
         f"bit_count(signature ^ earlier.signature) <= {4 * edits}"
-        f" AND abs(length - earlier.length) <= {edits} AND earlier.place < place"
+        f" AND abs(length - earlier.length) <= {edits} AND earlier.place < place AND {condition}"
     )
     spelled = with_evaluated(likely, own="split(line, '')", other="split(earlier.line, '')")
     return spelled.where(within_edits("own", "other", edits)).select("place")
