@@ -69,6 +69,17 @@ def test_scores_follow_exact_counts_and_prefer_held_out_order(spark, settings):
     assert all(scores[n] > scores[n + 1] + 50 for n in range(0, 20, 2))
 
 
+@pytest.mark.parametrize("settings", [ModelSettings(), ModelSettings(max_broadcast_bytes=0)])
+def test_bigrams_seen_once_count(spark, settings):
+    model = train_model(table(spark, [(0, "a b c")]), settings)
+    found = score_documents(table(spark, [(1, "a b c"), (2, "c b a")]), model).collect()
+    # Each of the four tokens, and each of the four bigrams of the first text, was seen once.
+    word, weight = 1.1 / 4.5, 0.7 / 21
+    unseen = (1 - weight) * word
+    expected = {1: 4 * math.log10(weight + unseen), 2: 4 * math.log10(unseen)}
+    assert {row.doc_id: row.score for row in found} == pytest.approx(expected)
+
+
 def test_levels_are_never_too_low_and_seldom_too_high(spark):
     entries = spark.range(40_000).selectExpr("xxhash64(id) AS key", "id % 5 AS level")
     keys, levels = entries.toPandas().to_numpy().T.copy()

@@ -26,13 +26,15 @@ from wardlake.llm import bloom
 from wardlake.llm.bloom import Answers, LogFrequencyFilter, StoredFilter, typical_counts
 from wardlake.llm.corpus import TEXT, stored, stores_result
 from wardlake.llm.words import GOLDEN, Words, mix, offsets_of, runs_of, sorted_set, text_slices
-from wardlake.operators.joins import join_skewed
+from wardlake.operators.joins import join_skewed, union_all
 from wardlake.workers import Batches, Columns, map_batches
 
 _END = np.uint64(1 << 63)
 # Tasks count so much text at a time before anything is shuffled.
 _COUNTING_BYTES = 1 << 22
 _SCORING_BYTES = 1 << 20
+# Questions and answers are several times the size of their texts, so only one wave's are on disk.
+_WAVES = 8
 _SCORES = {
     "doc_id": "long",
     "n_tokens": "long",
@@ -40,6 +42,7 @@ _SCORES = {
     "score": "double",
     "others": "array<long>",
 }
+_SCORES_SCHEMA = ", ".join(map(" ".join, _SCORES.items()))
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,15 @@ class ModelSettings:
 
     Words get ``pseudo_count`` added. Each longer context h is mixed in with the weight
     ``context_weight * c(h) / (c(h) + context_prior)``. N-grams of two or more tokens enter the
-    filter from ``min_level`` on, by default from a count of two. The two limits on broadcasts
-    change only how scores are computed, not what they are.
+    filter from ``min_level`` on; by default all do, even those seen once. The two limits on
+    broadcasts change only how scores are computed, not what they are.
     """
 
     order: int = 2
     pseudo_count: float = 0.1
     context_weight: float = 0.7
     context_prior: float = 20.0
-    min_level: int = 2
+    min_level: int = 1
     max_broadcast_bytes: int = 128 * 1024 * 1024
     max_broadcast_words: int = 1_000_000
 
@@ -161,20 +164,27 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 @stores_result
 def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``_SCORES`` of each text, and a number for its ``row``."""
-    estimator, schema = model.estimator, ", ".join(map(" ".join, _SCORES.items()))
-    if estimator.value.filter is not None:
-        scores = map_batches(texts, partial(_score_batches, estimator), schema)
+    if model.estimator.value.filter is not None:
+        scores = map_batches(texts, partial(_score_batches, model.estimator), _SCORES_SCHEMA)
     else:
-        bundles = stored(map_batches(texts, _bundle, "doc_id long, text string, bundle long"))
-        asking = partial(_ask, estimator.value.settings.order, model.filter.slices)
-        answers = model.filter.answer(map_batches(bundles, asking, bloom.QUESTIONS))
-        answered = bundles.groupBy("bundle").cogroup(answers.groupBy("asker"))
-        scores = answered.applyInArrow(
-            lambda bundle, rows: _score_bundle(estimator.value, bundle, Answers(rows)), schema
-        )
+        bundled = map_batches(texts, _bundle, "doc_id long, text string, bundle long")
+        # A file belongs to one wave, so the other waves skip it.
+        bundles = stored(bundled.withColumn("wave", F.expr(f"shiftright(bundle, 32) % {_WAVES}")))
+        waves = (bundles.where(f"wave = {wave}").drop("wave") for wave in range(_WAVES))
+        scores = union_all(stored(_scored_by_asking(wave, model)) for wave in waves)
     return scores.withColumn("row", F.monotonically_increasing_id())
 
 
+def _scored_by_asking(bundles: DataFrame, model: LanguageModel) -> DataFrame:
+    estimator = model.estimator
+    asking = partial(_ask, estimator.value.settings.order, model.filter.slices)
+    answers = model.filter.answer(map_batches(bundles, asking, bloom.QUESTIONS))
+    answered = bundles.groupBy("bundle").cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(
+        lambda bundle, rows: _score_bundle(estimator.value, bundle, Answers(rows)), _SCORES_SCHEMA
+    )
+
+
 class _Tokens:
     """The tokens of some texts in one sequence. It opens with an end mark that isn't scored."""
 
