@@ -1,6 +1,7 @@
 """Rules worked out by hand on made-up patients, independently of the SQL statements."""
 
 import datetime as dt
+from itertools import combinations
 
 import pytest
 
@@ -115,6 +116,16 @@ def test_a_person_with_many_ids_yields_one_pair_per_id(spark):
     assert rows_of(matches, "patient_id_a", "patient_id_b") == expected
 
 
+@pytest.mark.parametrize("tile_profiles", [3, 256])
+def test_every_pair_of_a_crowded_block_is_scored_once(spark, monkeypatch, tile_profiles):
+    monkeypatch.setattr(linkage, "TILE_PROFILES", tile_profiles, raising=False)
+    # Made-up namesakes, of whom any two differ only in the month of birth.
+    ids = [f"{month:02d}" for month in range(1, 13)]
+    rows = [alpha(month, date_of_birth=f"1980-{month}-20") for month in ids]
+    matches = linkage.probable_matches(registered(spark, rows))
+    assert rows_of(matches, "patient_id_a", "patient_id_b") == list(combinations(ids, 2))
+
+
 def test_namesakes_are_linked_only_with_the_likely_one(spark):
     smith = {"first_name": "Alex", "last_name": "Smith"}
     rows = [

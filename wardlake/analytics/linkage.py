@@ -7,9 +7,9 @@ Registrations become candidates by sharing a block, and each kind of block forgi
 * one of the birth date's year, month and day wrong, day and month swapped, or the next day;
 * the birth date or one name different or missing altogether, if a contact is shared.
 
-Registrations that agree in everything are paired with the least of them and go on as one. Within a
-block, each is compared with the least id and with its nearest neighbours by birth date and name.
-Pairs thus grow linearly, a name has a fixed number of keys, and no block is skipped for its size.
+Registrations that agree in everything are paired with the least of them and go on as one. All
+others that share a block are compared, behind a cheap upper bound of the score. That is quadratic
+in the different profiles of a block, so a crowded one is cut into tiles that many tasks share.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,6 @@ from wardlake.cleaning.recipes import UNKNOWN_SEX
 from wardlake.functions.text import folded_name
 from wardlake.operators.graph import link_to_least
 from wardlake.operators.joins import join_skewed, union_all
-from wardlake.operators.neighbours import sorted_neighbours
 from wardlake.storage.scratch import materialize
 
 # How much each similarity adds to the score. One that can't be judged counts as one half,
@@ -33,10 +32,13 @@ WEIGHTS = {
     "contact_similarity": 0.15,
 }
 MIN_SCORE = 0.7
-NEIGHBOURS = 5
+# About the most profiles on each side of a tile. It changes no result.
+TILE_PROFILES = 256
 # Names further apart than one swap of letters, or two other edits, count as different.
 MAX_NAME_EDITS = 2
 
+_MISTYPED_DATE_SIMILARITY = "0.7D / greatest(abs(year(a.born) - year(b.born)), 1)"
+
 
 def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Pairs of ids, the lesser first, with each similarity and a ``match_score`` from 0 to 1."""
@@ -48,28 +50,57 @@ def probable_matches(patients: DataFrame, min_score: float = MIN_SCORE) -> DataF
             F.expr("date(date_of_birth) AS born"),
             F.expr(f"nullif(sex, '{UNKNOWN_SEX}') AS sex"),
             contacts().alias("contacts"),
-        )
+        ).withColumn("kinds", F.expr("transform(contacts, one -> substring_index(one, ':', 1))"))
     )
     details = F.expr("sha2(to_json(struct(given, family, born, sex, contacts)), 256) AS block")
     twins = materialize(
         link_to_least(profiles.where(F.size(_blocks()) > 0).select("node", details))
     )
+    twin_pairs = join_skewed(
+        twins.join(profiles.selectExpr("node", "struct(*) AS b"), "node"),
+        profiles.selectExpr("node AS lesser", "struct(*) AS a"),
+        "lesser",
+    )
+    block_pairs = _block_pairs(profiles.join(twins, "node", "left_anti"), min_score)
+    ids = ("least(a.node, b.node) AS patient_id_a", "greatest(a.node, b.node) AS patient_id_b")
+    return (
+        union_all([twin_pairs.select("a", "b"), block_pairs])
+        .selectExpr(*ids, *(f"{sql} AS {name}" for name, sql in _similarities().items()))
+        .withColumn("match_score", F.expr(f"round({_score({name: name for name in WEIGHTS})}, 6)"))
+        .where(F.col("match_score") >= min_score)
+    )
+
+
+def _block_pairs(profiles: DataFrame, min_score: float) -> DataFrame:
+    """Each pair of profiles ``a`` and ``b`` that shares a block and may reach the score, once."""
     # Stored, because they are read twice and are far larger than the planner would estimate.
     members = materialize(
-        profiles.join(twins, "node", "left_anti").select(
-            "node", F.expr(
-                "struct(born, family, given) AS order"
-            ), F.explode(_blocks()).alias("block")
-        )
+        profiles.where("node IS NOT NULL")
+        .select(F.expr("struct(*) AS profile"), F.array_distinct(_blocks()).alias("blocks"))
+        .withColumn("block", F.explode("blocks"))
     )
-    pairs = union_all([twins, link_to_least(members), sorted_neighbours(members, NEIGHBOURS)])
-    pairs = pairs.distinct().join(profiles.selectExpr("node", "struct(*) AS b"), "node")
-    pairs = join_skewed(pairs, profiles.selectExpr("node AS lesser", "struct(*) AS a"), "lesser")
-    score = " + ".join(f"{weight}D * coalesce({name}, 0.5D)" for name, weight in WEIGHTS.items())
+    shared = members.groupBy("block").count().where("count > 1")
+    dealt = materialize(
+        join_skewed(members, shared, "block")
+        .withColumn("parts", F.expr(f"ceil(count / {TILE_PROFILES})"))
+        .withColumn("part", F.expr("pmod(xxhash64(profile.node), parts)"))
+    )
+    # A fixed number of tasks, since tiles take far more work than their bytes suggest.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = ["block", "low", "high"]
+    left = dealt.selectExpr(
+        "profile AS a", "blocks", "block", "part AS low", "explode(sequence(part, parts - 1)) high"
+    ).repartition(tasks, *tile)
+    right = dealt.selectExpr(
+        "profile AS b", "blocks AS others", "block", "explode(sequence(0L, part)) low", "part high"
+    ).repartition(tasks, *tile)
+    # The margin covers the rounding of the score.
+    may_match = F.expr(_score(_similarity_bounds())) >= min_score - 1e-6
+    in_least_block = F.expr("block = array_min(array_intersect(blocks, others))")
     return (
-        pairs.selectExpr("lesser AS patient_id_a", "node AS patient_id_b", *_similarities())
-        .withColumn("match_score", F.expr(f"round({score}, 6)"))
-        .where(F.col("match_score") >= min_score)
+        left.join(right.hint("merge"), tile)
+        .where(F.expr("low < high OR a.node < b.node") & may_match & in_least_block)
+        .select("a", "b")
     )
 
 
@@ -110,7 +141,22 @@ def _date_readings(date: str) -> str:
         ' near ' || (unix_date({date}) + 1))"""
 
 
-def _similarities() -> list[str]:
+def _score(similarities: dict[str, str]) -> str:
+    return " + ".join(
+        f"{weight}D * coalesce({similarities[name]}, 0.5D)" for name, weight in WEIGHTS.items()
+    )
+
+
+def _similarity_bounds() -> dict[str, str]:
+    """SQL for the most that each similarity can be, without edit distances or date readings."""
+    return _similarities() | {
+        "first_name_similarity": "1D",
+        "last_name_similarity": "1D",
+        "birth_date_similarity": f"IF(a.born = b.born, 1D, {_MISTYPED_DATE_SIMILARITY})",
+    }
+
+
+def _similarities() -> dict[str, str]:
     def spelling(name: str) -> str:
         edits = f"nullif(levenshtein(a.{name}, b.{name}, {MAX_NAME_EDITS}), -1)"
         return f"""
@@ -120,14 +166,15 @@ def _similarities() -> list[str]:
             END"""
 
     one_error_apart = f"arrays_overlap({_date_readings('a.born')}, {_date_readings('b.born')})"
-    years_apart = "greatest(abs(year(a.born) - year(b.born)), 1)"
-    kinds = [f"transform({side}.contacts, one -> substring_index(one, ':', 1))" for side in "ab"]
-    return [
-        f"{spelling('given')} AS first_name_similarity",
-        f"{spelling('family')} AS last_name_similarity",
-        f"""CASE WHEN a.born = b.born THEN 1D WHEN {one_error_apart} THEN 0.7D / {years_apart}
-                 WHEN a.born != b.born THEN 0D END AS birth_date_similarity""",
-        "CASE WHEN a.sex = b.sex THEN 1D WHEN a.sex != b.sex THEN -1D END AS sex_similarity",
-        f"""CASE WHEN arrays_overlap(a.contacts, b.contacts) THEN 1D
-                 WHEN arrays_overlap({', '.join(kinds)}) THEN -0.25D END AS contact_similarity""",
-    ]
+    return {
+        "first_name_similarity": spelling("given"),
+        "last_name_similarity": spelling("family"),
+        "birth_date_similarity": f"""
+            CASE WHEN a.born = b.born THEN 1D
+                 WHEN {one_error_apart} THEN {_MISTYPED_DATE_SIMILARITY}
+                 WHEN a.born != b.born THEN 0D END""",
+        "sex_similarity": "CASE WHEN a.sex = b.sex THEN 1D WHEN a.sex != b.sex THEN -1D END",
+        "contact_similarity": """
+            CASE WHEN arrays_overlap(a.contacts, b.contacts) THEN 1D
+                 WHEN arrays_overlap(a.kinds, b.kinds) THEN -0.25D END""",
+    }
