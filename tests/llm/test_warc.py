@@ -1,8 +1,10 @@
 """Round trips through WARC files, and salvage. Pages and damage are made up for the tests."""
 
 import gzip
+import hashlib
 import io
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -67,6 +69,43 @@ def test_a_member_may_hold_many_records_up_to_the_size_limit():
     assert [e.problem for e in salvage(io.BytesIO(archive), 100)] == ["gzip member is too large"]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_members_and_records_of_any_size_are_read(pack):
+    huge = b"x" * (129 << 20)
+    record = format_record("2026-01-01T00:00:00Z", 9, "http://a/", huge, "0", None)
+    first, second, third, *_ = _units(bytes)
+    archive = io.BytesIO(pack(first + record + second) + pack(third))
+    expected = [PAYLOADS[0], huge, *PAYLOADS[1:3]]
+    described = [(len(payload), hashlib.sha256(payload).hexdigest()) for payload in expected]
+    found = [entry.payload or b"" for entry in salvage(archive)]
+    assert [(len(payload), hashlib.sha256(payload).hexdigest()) for payload in found] == described
+
+    tracemalloc.start()
+    entries = list(salvage(archive, payloads=False))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [(entry.payload_bytes, entry.payload_digest) for entry in entries] == described
+    assert peak < len(huge) / 3
+
+
+def test_a_large_member_with_a_wrong_checksum_is_one_gap():
+    record = format_record("2026-01-01T00:00:00Z", 9, "http://a/", b"x" * (1 << 20), "0", None)
+    member = bytearray(gzip.compress(record * 20))
+    # Made-up damage to the checksum at the member's end.
+    member[-8] ^= 1
+    gap, after = salvage(io.BytesIO(member + _units(gzip.compress)[1]))
+    assert gap[:3] == (0, len(member), "gzip member is corrupt") and after.payload == PAYLOADS[1]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_an_absurd_length_costs_only_its_record(pack):
+    first, second, *_ = _units(bytes)
+    # Made-up damage to the length.
+    first = first.replace(b"Content-Length: ", b"Content-Length: 999999999999", 1)
+    entries = salvage(io.BytesIO(pack(first) + pack(second)))
+    assert [entry.payload for entry in entries] == [None, PAYLOADS[1]]
+
+
 def test_gaps_are_logged_with_their_byte_ranges(spark, tmp_path):
     first, second, *_ = _units(gzip.compress)
     (tmp_path / "in").mkdir()

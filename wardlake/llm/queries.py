@@ -118,11 +118,8 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     """Write the pages to WARC files and describe each from nothing but what is read back."""
     folder = archive_dir or _new_folder(spark, "archives")
     write_archives(read_table(spark, data_dir, "pages"), files.join(folder, "warc"))
-    entries = read_archives(spark, files.join(folder, "warc")).selectExpr(
-        "* EXCEPT (payload, url)",
-        "bigint(length(payload)) AS payload_bytes",
-        "sha2(payload, 256) AS payload_digest",
-    )
+    entries = read_archives(spark, files.join(folder, "warc"), payloads=False)
+    entries = entries.drop("payload", "url")
     records = quarantine_gaps(stored(entries), files.join(folder, "quarantine"))
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type")
     responses = records.where("record_type = 'response'")

@@ -4,15 +4,17 @@ A record counts only if its gzip checksum, version line, headers, length, closin
 block digest are right. After a failed check the reader searches for the next gzip member or version
 line that passes them all. The bytes in between are reported as a gap, so records and gaps together
 account for every byte of a file. Files are shared among tasks and streamed, never held whole.
+A large member or record is read twice: once to check it, and once to hand out what it holds.
 """
 
 import base64
 import hashlib
 import io
 import logging
+import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import BinaryIO, NamedTuple
 
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 
 from wardlake.workers import Batches, Columns, as_columns, locate, map_batches
 
-MAX_RECORD_BYTES = 128 * 1024 * 1024
-
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _POSSIBLE_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
 _REQUIRED_HEADERS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 22
+# So much of a member or record may be held before it is known to be sound.
+_UNCHECKED_BYTES = 1 << 24
 _READ_BYTES = 1 << 13
 _BATCH_BYTES = 1 << 22
 _TASK_BYTES = 1 << 27
@@ -47,21 +51,29 @@ class Entry(NamedTuple):
     page_id: str | None = None
     refers_to: str | None = None
     payload: bytes | None = None
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
 
 
 class _Damage(Exception):
     """The bytes at some offset aren't a sound record."""
 
 
+class _TooLarge(_Damage):
+    """A member or record exceeds the limit under which it is being read."""
+
+
 def read_archives(
-    spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, folder: str, max_record_bytes: float = math.inf, payloads: bool = True
 ) -> DataFrame:
     """The ``path`` and ``Entry`` fields of all records and gaps in ``*.warc`` and ``*.warc.gz``.
 
-    The payload is a record's block without its HTTP head; a revisit has none of its own. Records
-    that share a gzip member share its byte range. A record or member that would exceed
-    ``max_record_bytes`` is reported as a gap. An empty file or folder gives no rows. An archive
-    quoted inside a damaged, uncompressed record can't be told from the records that follow it.
+    The payload is a record's block without its HTTP head; a revisit has none of its own. It must
+    fit a Spark row, but without ``payloads`` only its size and SHA-256 are kept, and it may have
+    any size. Records that share a gzip member share its byte range. If ``max_record_bytes`` is
+    given, a larger record or member is reported as a gap. An empty file or folder gives no rows.
+    An archive quoted inside a damaged, uncompressed record can't be told from the records that
+    follow it.
     """
     listing = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
@@ -70,9 +82,10 @@ def read_archives(
     tasks = min(count, max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism))
     entries = map_batches(
         listing.select("path").repartition(max(1, tasks)),
-        partial(_read_files, max_record_bytes),
+        partial(_read_files, max_record_bytes, payloads),
         "path string, offset long, length long, problem string, record_type string,"
-        " record_id string, url string, page_id string, refers_to string, payload binary",
+        " record_id string, url string, page_id string, refers_to string, payload binary,"
+        " payload_bytes long, payload_digest string",
     )
     return entries.withColumn("page_id", F.expr("try_cast(page_id AS long)"))
 
@@ -84,35 +97,36 @@ def quarantine_gaps(entries: DataFrame, log_dir: str) -> DataFrame:
     return entries.where("problem IS NULL").drop("problem")
 
 
-def salvage(stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Entry]:
+def salvage(
+    stream: BinaryIO, max_record_bytes: float = math.inf, payloads: bool = True
+) -> Iterator[Entry]:
     """The records and gaps of one seekable archive, in order."""
     size, offset, gap = stream.seek(0, io.SEEK_END), 0, None
     while offset < size:
         try:
-            records = _records_at(stream, offset, max_record_bytes)
+            records, end = _checked_records(stream, offset, max_record_bytes, payloads)
         except _Damage as damage:
             gap = gap or Entry(offset, 0, str(damage))
             offset = _next_possible_start(stream, offset + 1, size)
             continue
         if gap:
             yield gap._replace(length=offset - gap.offset)
-        end, gap = stream.tell(), None
         yield from (Entry(offset, end - offset, None, *record) for record in records)
-        offset = end
+        offset, gap = end, None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
 
-def _read_files(max_record_bytes: int, batches: Batches) -> Iterator[Columns]:
+def _read_files(max_record_bytes: float, payloads: bool, batches: Batches) -> Iterator[Columns]:
     rows, held = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
         file_system, inner_path = locate(path)
         with io.BufferedReader(file_system.open_input_file(inner_path), _BATCH_BYTES) as stream:
-            for entry in salvage(stream, max_record_bytes):
+            for entry in salvage(stream, max_record_bytes, payloads):
                 if entry.problem:
                     _log.warning("%s: quarantined at %d, %d bytes: %s", path, *entry[:3])
                 rows.append((path, *entry))
-                held += entry.length + len(entry.payload or b"")
+                held += sum(len(field) for field in rows[-1] if isinstance(field, str | bytes))
                 if held >= _BATCH_BYTES:
                     yield from as_columns(rows)
                     rows, held = [], 0
@@ -127,37 +141,60 @@ def _next_possible_start(stream: BinaryIO, offset: int, size: int) -> int:
     return size
 
 
-def _records_at(stream: BinaryIO, offset: int, limit: int) -> list[tuple]:
+def _checked_records(
+    stream: BinaryIO, offset: int, limit: float, payloads: bool
+) -> tuple[Iterable[tuple], int]:
+    """The records at an offset, once all of them have proved sound, and where they end."""
+    try:
+        records = list(_records_at(stream, offset, min(limit, _UNCHECKED_BYTES), payloads))
+    except _TooLarge:
+        for _ in _records_at(stream, offset, limit, payloads=False):
+            pass
+        records = _records_at(stream, offset, limit, payloads)
+    return records, stream.tell()
+
+
+def _records_at(stream: BinaryIO, offset: int, limit: float, payloads: bool) -> Iterator[tuple]:
     """The plain record, or all records of the gzip member, at an offset; the stream moves past."""
     stream.seek(offset)
     is_compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(offset)
-    if not is_compressed:
-        return [_read_record(stream, limit)]
-    content = _inflate(stream, limit)
-    member = io.BytesIO(content)
-    records = [_read_record(member, limit)]
-    while member.tell() < len(content):
-        records.append(_read_record(member, limit))
-    return records
-
-
-def _inflate(stream: BinaryIO, limit: int) -> bytearray:
-    inflater, content = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), bytearray()
-    while not inflater.eof:
-        if not (piece := stream.read(_READ_BYTES)):
-            raise _Damage("gzip member is cut off")
-        try:
-            content += inflater.decompress(piece)
-        except zlib.error as error:
-            raise _Damage("gzip member is corrupt") from error
-        if len(content) > limit:
-            raise _Damage("gzip member is too large")
-    stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return content
+    content = io.BufferedReader(_Member(stream, limit)) if is_compressed else stream
+    yield _read_record(content, limit, payloads)
+    while is_compressed and content.peek(1):
+        yield _read_record(content, limit, payloads)
 
 
-def _read_record(stream: BinaryIO, limit: int) -> tuple:
+class _Member(io.RawIOBase):
+    """The content of the gzip member at a stream's position, inflated as it is read."""
+
+    def __init__(self, stream: BinaryIO, limit: float) -> None:
+        self._stream, self._room = stream, limit
+        self._inflater = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, content = self._inflater, b""
+        while not content and not inflater.eof:
+            piece = inflater.unconsumed_tail or self._stream.read(_READ_BYTES)
+            try:
+                content = inflater.decompress(piece, len(buffer))
+            except zlib.error as error:
+                raise _Damage("gzip member is corrupt") from error
+            if inflater.eof:
+                self._stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
+            elif not piece and not content:
+                raise _Damage("gzip member is cut off")
+        self._room -= len(content)
+        if self._room < 0:
+            raise _TooLarge("gzip member is too large")
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def _read_record(stream: BinaryIO, limit: float, payloads: bool) -> tuple:
     if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damage("version line is missing")
     headers = _read_headers(stream)
@@ -166,17 +203,57 @@ def _read_record(stream: BinaryIO, limit: int) -> tuple:
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("length is not a number")
     if (length := int(headers["content-length"])) > limit:
-        raise _Damage("record is too large")
-    block = stream.read(length)
-    if stream.read(4) != b"\r\n\r\n":
-        raise _Damage("record doesn't end where its length says")
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        raise _Damage("block digest differs")
+        raise _TooLarge("record is too large")
+    pieces = _block_pieces(stream, length, headers.get("warc-block-digest", ""))
     if headers.get("content-type", "").startswith("application/http"):
-        block = block.partition(b"\r\n\r\n")[2]
+        pieces = _without_http_head(pieces)
+    kept, size, digest = [], 0, hashlib.sha256()
+    for piece in pieces:
+        size += len(piece)
+        digest.update(piece)
+        if payloads:
+            kept.append(piece)
     names = ("type", "record-id", "target-uri", "page-id", "refers-to")
-    payload = None if headers["warc-type"] == "revisit" else block
-    return *(headers.get(f"warc-{name}") for name in names), payload
+    labels = tuple(headers.get(f"warc-{name}") for name in names)
+    if headers["warc-type"] == "revisit":
+        return labels
+    return *labels, b"".join(kept) if payloads else None, size, digest.hexdigest()
+
+
+def _block_pieces(stream: BinaryIO, length: int, digest_label: str) -> Iterator[bytes]:
+    """A block, checked after its last piece. An absent digest, or one of unknown kind, passes."""
+    algorithm, _, value = digest_label.lower().partition(":")
+    digest = hashlib.new(algorithm) if algorithm in _DIGESTS else None
+    if length > _UNCHECKED_BYTES and stream.seekable() and not _ends_after(stream, length):
+        raise _Damage("record doesn't end where its length says")
+    while piece := stream.read(min(length, _BATCH_BYTES)):
+        length -= len(piece)
+        if digest:
+            digest.update(piece)
+        yield piece
+    if stream.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise _Damage("record doesn't end where its length says")
+    if digest and not _spells(value, digest.digest()):
+        raise _Damage("block digest differs")
+
+
+def _ends_after(stream: BinaryIO, length: int) -> bool:
+    """Look ahead for a block's end, so that a damaged length doesn't cost a long read."""
+    start = stream.tell()
+    stream.seek(min(start + length, stream.seek(0, io.SEEK_END)))
+    ending = stream.read(len(_BLANK_LINE))
+    stream.seek(start)
+    return ending == _BLANK_LINE
+
+
+def _without_http_head(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    head = b""
+    for piece in pieces:
+        # The blank line may begin in the piece before.
+        head, found, body = (head[1 - len(_BLANK_LINE) :] + piece).partition(_BLANK_LINE)
+        if found:
+            yield body
+            yield from pieces
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
@@ -196,12 +273,8 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _has_digest(block: bytes, label: str) -> bool:
-    """Digests come in hexadecimal or base 32. One that is absent or of an unknown kind passes."""
-    algorithm, _, value = label.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
+def _spells(value: str, digest: bytes) -> bool:
+    """Digests come in hexadecimal or base 32."""
     if value == digest.hex():
         return True
     return value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
