@@ -79,6 +79,15 @@ def test_windows_hold_the_targets_and_deficits_carry_across_tasks(spark):
             assert abs(so_far[source] - 128 * share * (number + 1)) < 3
 
 
+def test_each_of_many_sources_has_its_share_of_every_window(spark):
+    # A hundred sources of 40 tokens each, so each is owed 4 tokens of every window.
+    rows = [(n, " the" * 39, f"source {n}") for n in range(100)]
+    shares = Counter()
+    for piece in _pack(spark, rows, replace(SMALL, window=400)):
+        shares[piece.sequence_id, piece.source] += piece.length
+    assert shares == {(number, source): 4 for number in range(10) for _, _, source in rows}
+
+
 def test_repeated_rows_are_packed_each_time(spark):
     assert sum(piece.length for piece in _pack(spark, [(1, "the", "a")] * 3, SMALL)) == 6
 

@@ -41,7 +41,7 @@ class Mixture:
     def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int) -> None:
         self.sizes, self.window, self._phases = sizes, window, []
         first_round, credits = 0, [0] * len(sizes)
-        while live := [q for q, size in enumerate(sizes) if credits[q] < size * TOKEN]:
+        while live := {q for q, size in enumerate(sizes) if credits[q] < size * TOKEN}:
             unit = window * TOKEN / sum(Fraction(weights[q]) for q in live)
             quanta = [math.ceil(unit * Fraction(w)) * (q in live) for q, w in enumerate(weights)]
             self._phases.append(_Phase(first_round, credits, quanta))
@@ -71,9 +71,11 @@ class Mixture:
         """Run some rounds, noting on each document where in the output its pieces lie."""
         given, deficits = self.state_before(rounds.start)
         position, window = sum(given), self.window
+        filled = [q for q, queue in enumerate(queues) if queue]
         for number in rounds:
-            for q, quantum in enumerate(self._phase_of(number).quanta):
-                allowed, deficits[q] = divmod(deficits[q] + quantum, TOKEN)
+            quanta = self._phase_of(number).quanta
+            for q in filled:
+                allowed, deficits[q] = divmod(deficits[q] + quanta[q], TOKEN)
                 queue = queues[q]
                 while allowed and queue:
                     document = queue[0]

@@ -18,7 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import TEXT, stored
@@ -37,15 +37,15 @@ class PackingSettings:
     """The sequences' size and mixture.
 
     ``targets`` gives sources their weights, and all others share one queue of ``other_weight``.
-    Without targets, sources weigh what they hold, and all beyond the ``max_queues`` largest share
-    a queue. A null source is one of the others.
+    Without targets, every source has its own queue and weighs what it holds; only if ``max_queues``
+    is given do all beyond that many largest share a queue. A null source is one of the others.
     """
 
     end_id: int
     window: int = 2048
     targets: Mapping[str, float] | None = None
     other_weight: float = 1.0
-    max_queues: int = 64
+    max_queues: int | None = None
     seed: int = 0
     rounds_per_task: int = 256
 
@@ -76,8 +76,8 @@ def pack_documents(
             "doc_id long, source string, lot long, doc_tokens long, ids binary",
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    queue, mixture = _queues(encoded, settings)
-    queued = _with_tokens_ahead(encoded.select("row", "lot", "doc_tokens", queue.alias("queue")))
+    assigned, mixture = _queues(encoded, settings)
+    queued = _with_tokens_ahead(assigned.select("row", "lot", "doc_tokens", "queue"))
     spans = map_batches(
         queued,
         partial(_assign_spans, mixture, settings.rounds_per_task),
@@ -111,21 +111,23 @@ def _encode(
         yield *labels.columns, counts, binary_column(ids, offsets_of(counts))
 
 
-def _queues(encoded: DataFrame, settings: PackingSettings) -> tuple[Column, Mixture]:
-    """Each document's queue, where 0 is the shared one, and the mixture of the queues."""
+def _queues(encoded: DataFrame, settings: PackingSettings) -> tuple[DataFrame, Mixture]:
+    """The documents with their ``queue``, where 0 is the shared one, and the mixture of the queues."""
     by_source = encoded.groupBy("source").agg(F.expr("sum(doc_tokens) AS size")).dropna()
-    if settings.targets is None:
-        by_source = by_source.orderBy(F.desc("size"), "source").limit(settings.max_queues)
-    else:
+    if settings.targets is not None:
         by_source = by_source.where(F.col("source").isin(*settings.targets))
+    elif settings.max_queues is not None:
+        by_source = by_source.orderBy(F.desc("size"), "source").limit(settings.max_queues)
     named = dict(sorted(by_source.collect()))
     total = encoded.selectExpr("coalesce(sum(doc_tokens), 0)").first()[0]
     weights = sizes = [total - sum(named.values()), *named.values()]
     if settings.targets is not None:
         weights = [settings.other_weight, *(settings.targets[source] for source in named)]
-    names = F.lit(list(named)).cast("array<string>")
-    queue = F.coalesce(F.array_position(names, F.col("source")), F.lit(0))
-    return queue, Mixture(sizes, weights, settings.window)
+    numbers = encoded.sparkSession.createDataFrame(
+        pa.table({"source": pa.array(list(named), pa.string()), "queue": np.arange(len(named)) + 1})
+    )
+    assigned = encoded.join(F.broadcast(numbers), "source", "left").fillna(0, "queue")
+    return assigned, Mixture(sizes, weights, settings.window)
 
 
 def _with_tokens_ahead(queued: DataFrame) -> DataFrame:
