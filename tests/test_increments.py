@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import SqlResults, assert_same_rows, rows_of
 from tests.made_up import LATE, arrow_table, lab, raw_rows, write_sources
+from tests.metrics import stages_of
 from wardlake.cleaning import recipes
 from wardlake.cleaning.cells import clean
 from wardlake.plans import incremental
@@ -15,7 +16,7 @@ from wardlake.plans.lab_store import upsert_lab_results
 from wardlake.plans.refine import build_refined_zone
 from wardlake.sources import catalog
 from wardlake.sources.folder import SourceFolder
-from wardlake.storage import files, versioned
+from wardlake.storage import files, merging, versioned
 from wardlake.storage.lake import LAB_RESULTS, PATIENT_MASTER, PATIENTS, VARIANTS
 from wardlake.storage.merging import Merge, MergeableTable
 from wardlake.storage.table import Table
@@ -91,6 +92,28 @@ def test_one_correction_leaves_the_other_files_of_its_year_alone(spark, lake, co
     assert len(contents(table)) == 80 and ("33", "2024", 900) in contents(table)
 
 
+def test_rows_that_stay_are_not_shuffled_even_if_tasks_share_a_file(spark, tmp_path, configure):
+    def rows(step, value):
+        return spark.range(0, 20_000, step, 1).selectExpr("id", f"{value} AS n", "'a' AS part")
+
+    table = MergeableTable(spark, str(tmp_path / "table"), ("id",), "part")
+    table.replace(rows(1, 0).limit(0))
+    table.writer(rows(1, 0)).mode("append").option("parquet.block.size", 8192).save(table.path)
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
+    changes = rows(1000, 1).selectExpr("id", "false AS is_new")
+    stages = stages_of(spark, lambda: table.replace_keys("id", changes, rows(1000, 1)).settle())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 200
+    expected = [(number, int(number % 1000 == 0), "a") for number in range(20_000)]
+    assert sorted(map(tuple, table.read().collect())) == expected
+
+
+def test_merge_with_too_many_keys_to_broadcast(table, delivery, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(merging, "MAX_BROADCAST_BYTES", 0)
+    merge_lab_results(table, delivery)
+    assert contents(table) == MERGED
+
+
 @pytest.mark.parametrize("step", [(MergeableTable, "_publish"), (Merge, "settle")])
 def test_change_types_survive_a_stop(spark, lake, tmp_path, monkeypatch, step):
     rows = STORED + [row | {"received_at": LATE} for row in DELIVERY]
