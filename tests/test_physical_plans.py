@@ -86,6 +86,15 @@ def test_cleaning_and_its_audit_share_one_unicode_normalization(spark, odd_sourc
     assert plan_of(audited).count("java_method(") == len(recipe.fields)
 
 
+@pytest.mark.parametrize("recipe", [recipes.LAB_RESULTS, recipes.DIAGNOSES, recipes.MEDICATIONS])
+def test_cleaning_generates_methods_short_enough_to_be_compiled(spark, odd_sources, capsys, recipe):
+    raw = SourceFolder(spark, odd_sources).read(recipe.dataset)
+    clean(raw, recipe, count_issues=True).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_a_large_sample_is_thinned_per_task_before_the_final_draw(spark):
     rows = spark.range(10).selectExpr("id", "id < 3 AS rare")
     assert re.search(
