@@ -6,14 +6,18 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.made_up import DIAGNOSES_HEADER, LATE, alpha, diagnosis, raw_rows, write_sources
+from tests.metrics import stages_of
 from wardlake.analytics.master import build_master
 from wardlake.plans.clinic_files import load_deliveries, load_deliveries_into_lake, load_log
 from wardlake.plans.landing import mirror_source_tree
 from wardlake.plans.refresh import verify_zone_manifest
 from wardlake.sources import catalog
+from wardlake.storage.json_output import write_document
+from wardlake.storage.manifest import manifest_entries, write_manifest
 from wardlake.tables import MASTER_INPUTS, open_tables
 
 TREE = {
@@ -99,3 +103,21 @@ def test_clinic_files_merge_in_any_order_and_are_accounted_for(spark, lake, tmp_
     assert quarantined == {"d3/diagnoses_icd10.csv", "d3/medications_log.json"}
     verified = verify_zone_manifest(spark, lake.path("refined"))
     assert set(rows_of(verified, "status")) == {("intact",)}
+
+
+@pytest.mark.parametrize("count", [0, 200])
+def test_manifest_entries_do_not_pass_through_the_driver(spark, tmp_path, configure, count):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    (zone := tmp_path / "zone").mkdir()
+    for number in range(count):
+        (zone / f"{number}.csv").write_text(",".join(f"é{number} {n}" for n in range(200)), "utf-8")
+    stages = stages_of(spark, lambda: write_manifest(spark, str(zone), "now"))
+    assert sum(stage.resultSize() for stage in stages) < 400_000
+
+    entries = manifest_entries(spark, str(zone)).read().orderBy("file_name")
+    members = {"zone": "zone", "generated_at": "now", "files": entries}
+    write_document(spark, str(tmp_path / "expected.json"), members)
+    written = (zone / "manifest.json").read_bytes()
+    assert written == (tmp_path / "expected.json").read_bytes()
+    assert len(json.loads(written)["files"]) == count
+    assert not list(zone.rglob("_draft*"))

@@ -6,10 +6,11 @@ from collections.abc import Iterator, Mapping
 from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.storage import files
+from wardlake.storage import files, tree
 
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -32,11 +33,52 @@ def write_document(spark: SparkSession, path: str, members: Mapping[str, Any]) -
     """Replace a file holding one JSON object.
 
     A member that is a DataFrame becomes an array of records, fetched one partition at a time.
-    That is meant for aggregates and file listings; patient-level lists use ``write_records``.
+    That is meant for aggregates; longer lists use ``write_records`` or ``write_listing``.
     """
     files.write_text(spark, path, _object_pieces(members))
 
 
+def write_listing(
+    path: str, members: Mapping[str, Any], name: str, rows: DataFrame, work_dir: str
+) -> None:
+    """Like ``write_document`` with ``rows`` as the last member, but none reaches the driver.
+
+    Executors write the records as text below ``work_dir``, which must be on the file system of
+    ``path``. One of them then strings the parts together as bytes, a chunk at a time.
+    """
+    spark = rows.sparkSession
+    opening, _, closing = "".join(_object_pieces({**members, name: []})).rpartition("]")
+
+    def pieces(file_system: FileSystem, root: str) -> Iterator[bytes]:
+        found = file_system.get_file_info(FileSelector(root))
+        parts = sorted(one.path for one in found if one.size and one.base_name.startswith("part-"))
+        yield opening.encode()
+        held = b""
+        for part in parts:
+            for chunk in tree.read_chunks(file_system, part):
+                yield held
+                held = chunk
+        yield held.removesuffix(b",") + f"\n  ]{closing}".encode()
+
+    def join(file_system: FileSystem, root: str, file_name: str) -> list[tuple]:
+        tree.write_whole(file_system, root, file_name, pieces(file_system, root))
+        return [(file_name,)]
+
+    draft = files.OwnFolder(spark, work_dir, "_draft")
+    try:
+        records = rows.select(F.concat(F.lit("\n    "), _as_json()))
+        records.write.text(draft.path, compression="none", lineSep=",")
+        request = spark.range(0, 1, 1, 1).selectExpr("'document' AS file_name")
+        ((joined,),) = tree.map_files(request, draft.path, join, "file_name string").collect()
+        files.move(spark, files.join(draft.path, joined), path)
+    finally:
+        draft.remove()
+
+
+def _as_json() -> Column:
+    return F.to_json(F.struct("*"), _JSON_OPTIONS)
+
+
 def _object_pieces(members: Mapping[str, Any]) -> Iterator[str]:
     yield "{"
     for position, (name, value) in enumerate(members.items()):
@@ -49,7 +91,7 @@ def _object_pieces(members: Mapping[str, Any]) -> Iterator[str]:
 
 
 def _array_pieces(rows: DataFrame) -> Iterator[str]:
-    records = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS)).toLocalIterator(True)
+    records = rows.select(_as_json()).toLocalIterator(True)
     yield "["
     separator = ""
     while batch := list(islice(records, _RECORDS_PER_PIECE)):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlake.sources.catalog import SUPPORTED_FORMATS
 from wardlake.storage import files, tree
-from wardlake.storage.json_output import write_document
+from wardlake.storage.json_output import write_listing
 from wardlake.storage.merging import STAGES
 from wardlake.storage.scratch import materialize
 from wardlake.storage.table import Table
@@ -54,8 +54,8 @@ def write_manifest(spark: SparkSession, zone: str, timestamp: str, immutable: bo
         entries = tree.describe_files(present, zone)
     table.replace(entries.withColumn("processing_timestamp", F.lit(timestamp)))
     listing = table.read().orderBy("file_name")
-    members = {"zone": zone.rsplit("/", 1)[-1], "generated_at": timestamp, "files": listing}
-    write_document(spark, files.join(zone, MANIFEST_NAME), members)
+    members = {"zone": zone.rsplit("/", 1)[-1], "generated_at": timestamp}
+    write_listing(files.join(zone, MANIFEST_NAME), members, "files", listing, table.path)
 
 
 def verify_manifest(spark: SparkSession, zone: str) -> DataFrame:
