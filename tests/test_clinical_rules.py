@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.made_up import alpha, raw_rows
+from tests.metrics import stages_of
 from wardlake.analytics import chapters, demographics, linkage
 from wardlake.cleaning import recipes
 from wardlake.cleaning.cells import clean
@@ -137,3 +138,19 @@ def test_namesakes_are_linked_only_with_the_likely_one(spark):
     ]
     matches = linkage.probable_matches(registered(spark, rows))
     assert rows_of(matches, "patient_id_a", "patient_id_b") == [("B", "C"), ("D", "E")]
+
+
+def test_a_profile_is_not_copied_into_blocks_that_nobody_shares(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up people with hashes for names and contacts, so that no two resemble each other.
+    strangers = spark.range(3000).selectExpr(
+        "string(id) AS patient_id",
+        *(f"md5('{name}' || id) AS {name}" for name in ("first_name", "last_name")),
+        *(f"md5('{name}' || id) AS {name}" for name in ("contact_phone", "contact_email")),
+        "TIMESTAMP_NTZ '1980-03-05' AS date_of_birth",
+        "'F' AS sex",
+    )
+    found = []
+    stages = stages_of(spark, lambda: found.extend(linkage.probable_matches(strangers).collect()))
+    assert found == []
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 3000 * 2000
