@@ -4,13 +4,17 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, table
+from tests.metrics import shuffled_bytes
+from wardlake.llm import bloom
 from wardlake.llm.bloom import StoredFilter, typical_counts
 from wardlake.llm.language_model import ModelSettings, score_documents, train_model
+from wardlake.storage.scratch import materialize
 
 VOCABULARY = prose(0, 300)
 
@@ -109,3 +113,22 @@ def test_empty_tables(spark, settings):
     assert_same_rows(
         score_documents(table(spark, [(1, "a")]), model).collect(), [(1, 2, 0, 0.0, 0.0)]
     )
+
+
+def test_texts_are_not_shuffled_to_a_large_filter(spark):
+    rows = [(seed, " ".join(_walk(seed, 5000))) for seed in range(60)]
+    documents = materialize(table(spark, rows))
+    model = train_model(documents, ModelSettings(max_broadcast_bytes=0))
+    shuffled = shuffled_bytes(spark, lambda: score_documents(documents, model).collect())
+    assert 0 < shuffled < sum(len(text) for _, text in rows) / 10
+
+
+@pytest.mark.parametrize("size", [3000, 500_000])
+def test_a_stored_filter_answers_about_any_key_as_a_gathered_one(spark, size):
+    extremes = [-(2**63), -257, -1, 0, 1, 256, 2**63 - 1]
+    keys = np.unique([*extremes, *np.random.default_rng(0).integers(-(2**63), 2**63, 2000)])
+    entries = [(int(key), int(key) % 3 + 1) for key in (*extremes, *keys[::2])]
+    built = StoredFilter.build(spark.createDataFrame(entries, "key long, level long"), size)
+    questions = bloom.Questions(keys, built.slices)
+    rows = built.answer(spark.createDataFrame(questions.rows(asker=7))).toArrow()
+    assert (bloom.Answers(questions, rows).levels(keys) == built.gather().levels(keys)).all()

@@ -9,8 +9,11 @@ large one stays where it is and has the keys sent to it. Both give the same leve
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.corpus import stored
-from wardlake.llm.words import GOLDEN, binary_column, flat_bytes, mix, runs_of
+from wardlake.llm.words import GOLDEN, binary_column, flat_bytes, mix, offsets_of, runs_of
 from wardlake.operators.joins import union_all
 from wardlake.workers import Batches, Columns, map_batches, map_groups
 
 MAX_LEVEL = 64
-QUESTIONS = "asker long, slice long, keys binary"
+QUESTIONS = "asker long, slice long, low_bytes binary, high_bytes binary"
 
 # An entry sets five bits of one word, so a probe is one memory access; about 1 in 200 errs.
 _BYTES_PER_ENTRY = 2
@@ -32,6 +35,7 @@ _BITS_SET = 5
 # Within these limits on their words, slices grow rather than exceed the preferred number.
 _SLICE_WORDS = 1 << 14, 1 << 18
 _PREFERRED_SLICES = 1024
+_LEAST_KEY = -(1 << 63)
 
 
 @dataclass(frozen=True)
@@ -55,14 +59,46 @@ class LogFrequencyFilter:
         return found
 
 
+class Questions:
+    """Distinct, ascending ``keys``, regrouped so that slice i has ``counts[i]`` of them in a row.
+
+    A slice is sent only the gaps between its keys, and answers in their order without naming them.
+    """
+
+    def __init__(self, keys: np.ndarray, slices: int) -> None:
+        numbers = _slices_of(keys, slices).astype(np.min_scalar_type(slices))
+        self.keys = keys[np.argsort(numbers, kind="stable")]
+        self.counts = np.bincount(numbers, minlength=slices)
+
+    def rows(self, asker: int) -> pa.Table:
+        """The ``QUESTIONS``, one row for each slice that is asked."""
+        slices, asked = len(self.counts), np.flatnonzero(self.counts)
+        offsets, ranks = offsets_of(self.counts[asked]), _ranks_in_slice(self.keys, slices)
+        gaps = np.diff(ranks, prepend=np.uint64(0))
+        gaps[offsets[:-1]] = ranks[offsets[:-1]]
+        size = math.ceil(int(gaps.max(initial=1)).bit_length() / 8)
+        # Only a gap's highest byte is regular enough to be compressed.
+        cells = gaps.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
+        return pa.table(
+            {
+                "asker": np.full(len(asked), asker),
+                "slice": asked,
+                "low_bytes": binary_column(cells[:, : size - 1].flatten(), offsets * (size - 1)),
+                "high_bytes": _deflated(cells[:, size - 1], offsets),
+            }
+        )
+
+
 class Answers:
     """What a stored filter told one asker. For that asker's keys it stands in for the filter."""
 
-    def __init__(self, rows: pa.Table) -> None:
-        keys, levels = (flat_bytes(rows[name].combine_chunks())[0] for name in ("keys", "levels"))
-        keys, firsts = np.unique(keys.view(np.int64), return_index=True)
-        self._keys = pd.Index(keys)
-        self._levels = np.append(levels.view(np.int8)[firsts], np.int8(0))
+    def __init__(self, questions: Questions, rows: pa.Table) -> None:
+        rows, counts = rows.sort_by("slice"), questions.counts
+        # A slice without any bits doesn't answer.
+        answered = np.isin(np.arange(len(counts)), rows["slice"].to_numpy())
+        self._keys = pd.Index(questions.keys)
+        self._levels = np.zeros(len(questions.keys) + 1, np.int8)
+        self._levels[:-1][answered.repeat(counts)] = _inflated(rows["levels"])[0]
 
     def levels(self, keys: np.ndarray, at_most: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
         """The same as ``LogFrequencyFilter.levels``."""
@@ -108,23 +144,15 @@ class StoredFilter:
         return LogFrequencyFilter(words)
 
     def answer(self, questions: DataFrame) -> DataFrame:
-        """Per row from ``ask``: the ``asker``, its ``keys`` that are present, and their ``levels``.
+        """Per row of ``QUESTIONS``: the ``asker``, the ``slice`` and the ``levels`` of the keys.
 
         A task holds one slice at a time and streams the questions past it. However frequent a key
         is, an asker names it once, so all slices get about the same work.
         """
         rows = union_all([questions, self.table]).repartition("slice")
         bits_first = rows.sortWithinPartitions("slice", F.asc_nulls_first("asker"))
-        return map_batches(bits_first, _probe, "asker long, keys binary, levels binary")
-
-
-def ask(asker: int, keys: np.ndarray, slices: int) -> Columns:
-    """The ``QUESTIONS`` that ask a stored filter of so many slices about distinct keys."""
-    numbers = _slices_of(keys, slices)
-    order = np.argsort(numbers)
-    asked, starts = np.unique(numbers[order], return_index=True)
-    packed = binary_column(keys[order], np.append(starts, len(keys)))
-    return np.full(len(asked), asker), asked, packed
+        probe = partial(_probe, self.slices)
+        return map_batches(bits_first, probe, "asker long, slice long, levels binary")
 
 
 def typical_counts(levels: np.ndarray) -> np.ndarray:
@@ -133,7 +161,7 @@ def typical_counts(levels: np.ndarray) -> np.ndarray:
     return np.sqrt(least * (2 * least - 1))[levels]
 
 
-def _probe(batches: Batches) -> Iterator[Columns]:
+def _probe(slices: int, batches: Batches) -> Iterator[Columns]:
     held_number = held = None
     for number, rows in runs_of(batches, "slice"):
         if bits := rows["bits"][0].as_py():
@@ -141,18 +169,54 @@ def _probe(batches: Batches) -> Iterator[Columns]:
             held_number, rows = number, rows[1:]
         if number != held_number or not rows.num_rows:
             continue
-        data, bounds = flat_bytes(rows["keys"])
-        keys = data.view(np.int64)
-        levels = held.levels(keys)
-        present = np.flatnonzero(levels)
-        offsets = np.searchsorted(present, bounds // keys.itemsize)
-        yield rows["asker"], *(binary_column(part[present], offsets) for part in (keys, levels))
+        ranks, offsets = _unpack(rows)
+        levels = held.levels(_keys_at(ranks, number, slices))
+        yield rows["asker"], rows["slice"], _deflated(levels, offsets)
+
+
+def _unpack(questions: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks that the rows ask about, and the offsets between the rows."""
+    low, bounds = flat_bytes(questions["low_bytes"])
+    high, offsets = _inflated(questions["high_bytes"])
+    counts = np.diff(offsets)
+    sizes = np.diff(bounds) // counts
+    gaps = np.zeros((len(high) + 1, 8), np.uint8)
+    gaps[1:][(np.arange(8) < sizes[:, np.newaxis]).repeat(counts, axis=0)] = low
+    gaps[1:][np.arange(len(high)), sizes.repeat(counts)] = high
+    sums = gaps.view("<u8").cumsum()
+    return sums[1:] - sums[offsets[:-1]].repeat(counts), offsets
+
+
+def _deflated(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One-byte values cut at ``offsets``, each part coded with few bits for its frequent values."""
+
+    def deflate(part: np.ndarray) -> bytes:
+        coder = zlib.compressobj(strategy=zlib.Z_HUFFMAN_ONLY)
+        return coder.compress(part.tobytes()) + coder.flush()
+
+    return pa.array([deflate(values[start:end]) for start, end in pairwise(offsets)], pa.binary())
+
+
+def _inflated(parts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that ``_deflated`` was given."""
+    return flat_bytes(pa.array([zlib.decompress(part) for part in parts.to_pylist()], pa.binary()))
 
 
 def _slices_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return (keys >> 8) % slices
 
 
+def _ranks_in_slice(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The keys without what their slice tells already, as unsigned numbers in the same order."""
+    return ((keys >> 8) // slices - (_LEAST_KEY >> 8) // slices << 8 | keys & 255).view(np.uint64)
+
+
+def _keys_at(ranks: np.ndarray, number: int, slices: int) -> np.ndarray:
+    """The reverse of ``_ranks_in_slice`` for the slice with this number."""
+    turns = (ranks >> 8).view(np.int64) + (_LEAST_KEY >> 8) // slices
+    return turns * slices + number << 8 | (ranks & 255).view(np.int64)
+
+
 def _cells(keys: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The word within its slice, and the bits of that word, that stand for each key at a level."""
     hashes = mix(keys.view(np.uint64) + np.uint64(level * int(GOLDEN) % 2**64))

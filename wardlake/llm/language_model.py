@@ -5,13 +5,14 @@ context of a first word. All n-grams of all training documents are counted, by 6
 quantised counts go into a log-frequency Bloom filter, and every executor derives interpolated
 probabilities from repeated probes, so scoring shuffles no n-gram. The filter grows with the corpus.
 Once it is too large to broadcast, bundles of texts send it their distinct n-grams instead, and get
-the same scores.
+the same scores. The answers come to the texts, which are never shuffled.
 
 An exact unigram score is given beside it. Frequent words are broadcast up to a fixed number, and
 all others are joined, so the vocabulary may have any size and no hot word reaches the join.
 """
 
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,18 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm import bloom
-from wardlake.llm.bloom import Answers, LogFrequencyFilter, StoredFilter, typical_counts
+from wardlake.llm.bloom import Answers, LogFrequencyFilter, Questions, StoredFilter, typical_counts
 from wardlake.llm.corpus import TEXT, stored, stores_result
-from wardlake.llm.words import GOLDEN, Words, mix, offsets_of, runs_of, sorted_set, text_slices
-from wardlake.operators.joins import join_skewed, union_all
+from wardlake.llm.words import GOLDEN, Words, mix, offsets_of, sorted_set, text_slices
+from wardlake.operators.joins import join_skewed
+from wardlake.storage.scratch import materialize_bucketed, short_lived_scratch
 from wardlake.workers import Batches, Columns, map_batches
 
 _END = np.uint64(1 << 63)
 # Tasks count so much text at a time before anything is shuffled.
 _COUNTING_BYTES = 1 << 22
 _SCORING_BYTES = 1 << 20
-# Questions and answers are several times the size of their texts, so only one wave's are on disk.
-_WAVES = 8
+# The more text a bundle holds, the fewer bundles ask about the same n-gram.
+_BUNDLE_BYTES = 1 << 25
 _SCORES = {
     "doc_id": "long",
     "n_tokens": "long",
@@ -92,16 +94,26 @@ class LanguageModel:
 
 def train_model(documents: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from every row's text, repeated rows each time. A null text is only an end mark."""
+    outside = copy_context()
+    # The exact counts are several times the size of the model, and are removed once it is stored.
+    with short_lived_scratch():
+        return outside.run(_model_of, _ngram_counts(documents, settings), settings)
+
+
+def _ngram_counts(documents: DataFrame, settings: ModelSettings) -> DataFrame:
     counted = map_batches(
         documents.selectExpr(TEXT), partial(_count_ngrams, settings.order), "key long, count long"
     )
     # The tasks have summed their counts already; a second map-side table would only cost memory.
-    counts = stored(
+    return stored(
         counted.repartition("key")
         .groupBy("key")
         .agg(F.expr("sum(count) AS count"))
         .where(f"key & 1 = 0 OR count >= {1 << settings.min_level - 1}")
     ).selectExpr("*", "key & 1 = 0 AS is_word", "length(bin(count)) AS level")
+
+
+def _model_of(counts: DataFrame, settings: ModelSettings) -> LanguageModel:
     # At most two rows for each of the 64 levels.
     census = (
         counts.groupBy("is_word", "level")
@@ -128,9 +140,9 @@ def train_model(documents: DataFrame, settings: ModelSettings = ModelSettings())
         total=tokens + settings.pseudo_count * (words_from(1) + 1),
         frequent_words=pd.Series(head["count"].to_numpy(), head["key"].to_numpy()),
     )
-    rare_words = vocabulary.where(f"level < {frequent}").select("key", "count")
+    rare_words = stored(vocabulary.where(f"level < {frequent}").select("key", "count"))
     return LanguageModel(
-        documents.sparkSession.sparkContext.broadcast(estimator), quantised, rare_words, tokens
+        counts.sparkSession.sparkContext.broadcast(estimator), quantised, rare_words, tokens
     )
 
 
@@ -168,21 +180,24 @@ def _scored(texts: DataFrame, model: LanguageModel) -> DataFrame:
         scores = map_batches(texts, partial(_score_batches, model.estimator), _SCORES_SCHEMA)
     else:
         bundled = map_batches(texts, _bundle, "doc_id long, text string, bundle long")
-        # A file belongs to one wave, so the other waves skip it.
-        bundles = stored(bundled.withColumn("wave", F.expr(f"shiftright(bundle, 32) % {_WAVES}")))
-        waves = (bundles.where(f"wave = {wave}").drop("wave") for wave in range(_WAVES))
-        scores = union_all(stored(_scored_by_asking(wave, model)) for wave in waves)
+        scores = _scored_by_asking(materialize_bucketed(bundled, "bundle"), model)
     return scores.withColumn("row", F.monotonically_increasing_id())
 
 
 def _scored_by_asking(bundles: DataFrame, model: LanguageModel) -> DataFrame:
-    estimator = model.estimator
-    asking = partial(_ask, estimator.value.settings.order, model.filter.slices)
-    answers = model.filter.answer(map_batches(bundles, asking, bloom.QUESTIONS))
+    estimator, slices = model.estimator, model.filter.slices
+    questions_of = partial(_questions, estimator.value.settings.order, slices)
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        return questions_of(bundle).rows(bundle["bundle"][0].as_py())
+
+    def score(bundle: pa.Table, rows: pa.Table) -> pa.Table:
+        return _score_bundle(estimator.value, bundle, Answers(questions_of(bundle), rows))
+
+    questions = bundles.groupBy("bundle").applyInArrow(ask, bloom.QUESTIONS)
+    answers = stored(model.filter.answer(questions))
     answered = bundles.groupBy("bundle").cogroup(answers.groupBy("asker"))
-    return answered.applyInArrow(
-        lambda bundle, rows: _score_bundle(estimator.value, bundle, Answers(rows)), _SCORES_SCHEMA
-    )
+    return answered.applyInArrow(score, _SCORES_SCHEMA)
 
 
 class _Tokens:
@@ -228,18 +243,21 @@ def _all_keys(order: int, batch: pa.RecordBatch) -> np.ndarray:
 def _bundle(batches: Batches) -> Iterator[Columns]:
     """Bundles are neighbouring rows, so their size is bounded whatever the ids and texts are."""
     first = TaskContext.get().partitionId() << 32
-    for number, batch in enumerate(text_slices(batches, _SCORING_BYTES), first):
+    for number, batch in enumerate(text_slices(batches, _BUNDLE_BYTES), first):
         yield *batch.columns, np.full(batch.num_rows, number)
 
 
-def _ask(order: int, slices: int, batches: Batches) -> Iterator[Columns]:
-    for bundle, batch in runs_of(batches, "bundle"):
-        yield bloom.ask(bundle, sorted_set(_all_keys(order, batch)), slices)
+def _questions(order: int, slices: int, bundle: pa.Table) -> Questions:
+    parts = text_slices(bundle.to_batches(), _COUNTING_BYTES)
+    keys = sorted_set(np.concatenate([sorted_set(_all_keys(order, part)) for part in parts]))
+    return Questions(keys, slices)
 
 
 def _score_bundle(model: Estimator, bundle: pa.Table, answers: Answers) -> pa.Table:
-    (batch,) = bundle.combine_chunks().to_batches()
-    return pa.table(dict(zip(_SCORES, _score(model, answers, batch), strict=True)))
+    return pa.concat_tables(
+        pa.table(dict(zip(_SCORES, _score(model, answers, batch), strict=True)))
+        for batch in text_slices(bundle.to_batches(), _SCORING_BYTES)
+    )
 
 
 def _score_batches(estimator: Broadcast, batches: Batches) -> Iterator[Columns]:
