@@ -14,8 +14,10 @@ from tests.metrics import stages_of
 from wardlake.analytics.master import build_master
 from wardlake.plans.clinic_files import load_deliveries, load_deliveries_into_lake, load_log
 from wardlake.plans.landing import mirror_source_tree
+from wardlake.plans.refine import build_refined_zone
 from wardlake.plans.refresh import verify_zone_manifest
 from wardlake.sources import catalog
+from wardlake.sources.folder import SourceFolder
 from wardlake.storage.json_output import write_document
 from wardlake.storage.manifest import manifest_entries, write_manifest
 from wardlake.tables import MASTER_INPUTS, open_tables
@@ -105,6 +107,20 @@ def test_clinic_files_merge_in_any_order_and_are_accounted_for(spark, lake, tmp_
     assert set(rows_of(verified, "status")) == {("intact",)}
 
 
+def test_a_delivery_of_notes_leaves_the_files_of_the_master_alone(spark, lake, tmp_path):
+    rows = {catalog.ALPHA_PATIENTS: [alpha("p1")]}
+    build_refined_zone(SourceFolder(spark, write_sources(tmp_path / "sources", rows)), lake)
+    tables = open_tables(spark, lake.root)
+    before = sorted(tables.patient_master().inputFiles())
+
+    notes = _file(1, "d1/clinical_notes_metadata.csv", ",".join(catalog.NOTES.schema.names), "n,p1")
+    account = load_deliveries(lake, raw_rows(spark, catalog.DELIVERED_FILES, [notes]))
+    assert rows_of(account, "status", "rows_kept") == [("ok", 1)]
+    assert rows_of(tables.notes(), "note_id", "patient_id") == [("n", "p1")]
+    assert not lake.records(catalog.NOTES).stages_without("settled")
+    assert sorted(tables.patient_master().inputFiles()) == before
+
+
 @pytest.mark.parametrize("count", [0, 200])
 def test_manifest_entries_do_not_pass_through_the_driver(spark, tmp_path, configure, count):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

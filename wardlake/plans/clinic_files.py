@@ -58,7 +58,10 @@ def load_deliveries(lake: Lake, versions: DataFrame) -> DataFrame:
     contents = materialize(first_per_key(current, "file_path", order="row_seq"))
     jobs = [partial(_load_dataset, lake, contents, recipe) for recipe in LOADED_RECIPES]
     parsed, merges = zip(*run_concurrently(lake.spark, jobs), strict=True)
-    update_derived_tables(lake, dict(zip(names, merges, strict=True)))
+    by_dataset = dict(zip(names, merges, strict=True))
+    # No table is derived from notes, so they are no reason to recompute a patient.
+    by_dataset.pop(recipes.NOTES.dataset.name).settle()
+    update_derived_tables(lake, by_dataset)
 
     rows = union_all(
         part.select("file_path", "record_no", "problem", ENCODING_FIXES) for part in parsed
